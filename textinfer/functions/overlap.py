@@ -5,7 +5,8 @@ from textinfer.functions.sql import let
 
 def f1(matches: str, left_size: str, right_size: str) -> str:
     """The harmonic mean of precision and recall; 0 if both lists are empty."""
-    return f"(2D * {matches} / greatest({left_size} + {right_size}, 1))"
+    total = f"({left_size} + {right_size})"
+    return f"if({total} = 0, 0D, 2D * {matches} / {total})"
 
 
 def unigram_f1(left: str, right: str) -> str:

@@ -68,6 +68,15 @@ class DailyScores:
         )
 
 
+def load_daily_scores(
+    tweets: DataFrame, model: TopicModel, table_path: str, load_name: str
+) -> DataFrame:
+    """Add tweets to a score table kept by day, rewriting only the days that gain a tweet."""
+    table = DailyScores(tweets.sparkSession, table_path, model)
+    table.load(tweets, load_name)
+    return table.report(load_name)
+
+
 class HourlyTopicCounts:
     """Tweets per hour and top topic, each counted once however late or often it arrives.
 

@@ -1,4 +1,8 @@
-"""Summarizing a whole table: in production, as a tracked run, and before a promotion."""
+"""Summarizing a whole table: in production, as a tracked run, and before a promotion.
+
+The registry holds each version's settings and the name of its base model. Pass ``exports``, a
+folder with one pretrained model per such name, to run those; otherwise sentences are picked.
+"""
 
 from dataclasses import asdict
 from urllib.parse import quote
@@ -6,22 +10,30 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from textinfer.functions.sql import exprs, literal
+from textinfer.models.generation import SummarySettings
 from textinfer.models.registry import RegisteredModel
-from textinfer.models.summarizer import Summarizer, SummarySettings
+from textinfer.models.store import is_saved
+from textinfer.models.summarizer import Summarizer
 from textinfer.operators.inference import summarize, summarize_with_each
 from textinfer.operators.summary_quality import with_unigram_overlap
 from textinfer.partitioning import spread
 from textinfer.sources.corpus import CURRENT_VERSION
 from textinfer.sources.results import write_results
 from textinfer.sources.run_log import log_predictions, read_run_log
-from textinfer.sources.tables import read_table
+from textinfer.sources.tables import read_known, read_table
 
 
 def registered_summarizer(
-    model_versions: DataFrame, name: str = "summarizer", stage: str = "Production", seed: int = 0
+    spark: SparkSession,
+    registry_path: str,
+    name: str = "summarizer",
+    stage: str = "Production",
+    seed: int = 0,
+    exports: str | None = None,
 ) -> Summarizer:
-    """The summarizer with the settings of the newest version in a stage."""
-    return Summarizer.from_version(RegisteredModel(model_versions, name).newest(stage), seed)
+    """The newest version of a summarizer in a stage."""
+    registered = RegisteredModel(read_known(spark, registry_path, "model_versions"), name)
+    return Summarizer.from_version(registered.newest(stage), seed, exports)
 
 
 def summarize_table(
@@ -34,9 +46,10 @@ def summarize_table(
     model_name: str = "summarizer",
     stage: str = "Production",
     seed: int = 0,
+    exports: str | None = None,
 ) -> DataFrame:
     """Store a table with a summary of its ``document`` appended to every row."""
-    model = registered_summarizer(read_table(spark, registry_path), model_name, stage, seed)
+    model = registered_summarizer(spark, registry_path, model_name, stage, seed, exports)
     table = spread(read_table(spark, input_path, table_format))
     summarized = summarize(table, "document", model, "id" if "id" in table.columns else None)
     return write_results(summarized.drop("summary_words"), output_path, table_format=table_format)
@@ -55,13 +68,19 @@ def summarize_split(
     truncation: bool = SummarySettings.truncation,
     do_sample: bool = SummarySettings.do_sample,
     seed: int = 0,
+    export: str | None = None,
 ) -> DataFrame:
     """Summarize one split of a corpus as a logged run, and save the run's model.
 
     A run id may be used again only with the same settings.
     """
-    model = Summarizer(SummarySettings(min_length, max_length, truncation, do_sample), seed)
-    model.save(spark, run_model_path(log_path, run_id))
+    settings = SummarySettings(min_length, max_length, truncation, do_sample)
+    model, model_path = Summarizer(settings, seed, export=export), run_model_path(log_path, run_id)
+    if not is_saved(spark, model_path):
+        model.save(spark, model_path)
+    saved = Summarizer.load(spark, model_path)
+    if (saved.name, saved.settings, saved.seed) != (model.name, settings, seed):
+        raise ValueError(f"run {run_id!r} was started with another model or other settings")
     wanted = f"corpus_version = {literal(corpus_version)} AND split = {literal(split)}"
     articles = spread(read_table(spark, input_path).where(wanted))
     params = {"hf_model_name": model.name, **asdict(model.settings)}
@@ -83,11 +102,12 @@ def validate_staging(
     *,
     model_name: str = "summarizer",
     seed: int = 0,
+    exports: str | None = None,
 ) -> DataFrame:
     """Run the Staging and the Production summarizer side by side against the editors' summaries."""
-    registered = RegisteredModel(read_table(spark, registry_path), model_name)
+    registered = RegisteredModel(read_known(spark, registry_path, "model_versions"), model_name)
     models = [
-        (Summarizer.from_version(registered.newest(stage), seed), {"stage": stage})
+        (Summarizer.from_version(registered.newest(stage), seed, exports), {"stage": stage})
         for stage in ("Staging", "Production")
     ]
     articles = spread(read_table(spark, input_path).select("id", "document", "summary"))

@@ -107,6 +107,7 @@ def update_summaries(
     model_name: str = "summarizer",
     stage: str = "Production",
     seed: int = 0,
+    exports: str | None = None,
 ) -> DataFrame:
     """Apply one load to a summary table.
 
@@ -122,6 +123,6 @@ def update_summaries(
     }
     if action not in actions:
         raise ValueError(f"action must be one of {sorted(actions)}, not {action!r}")
-    model = registered_summarizer(read_table(spark, registry_path), model_name, stage, seed)
+    model = registered_summarizer(spark, registry_path, model_name, stage, seed, exports)
     actions[action](spread(read_table(spark, input_path)), model)
     return table.current()

@@ -1,0 +1,127 @@
+"""Running pretrained transformers that were exported to ONNX.
+
+An export is a folder with ``config.json``, ``tokenizer.json`` and the network: ``model.onnx`` for
+an encoder, or ``encoder_model.onnx`` and ``decoder_model.onnx`` for a sequence-to-sequence model.
+Executors need the optional package onnxruntime.
+"""
+
+import json
+from collections.abc import Callable, Mapping
+from pathlib import Path
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from textinfer.models.custom import CustomModel
+from textinfer.models.encoder import INPUT_LENGTH, activate
+from textinfer.models.generation import INPUT_WINDOW, RESULT_FIELDS, SummarySettings, uniform
+from textinfer.models.signature import Field, Signature
+from textinfer.models.tokenizer import LibraryFile, Markers, to_tensors
+
+# Sampling chooses among this many of the likeliest tokens.
+TOP_K = 50
+
+
+def open_network(path: Path, output: str) -> Callable[..., np.ndarray]:
+    """A function from named tensors to one output. Tensors that the network lacks are ignored."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1  # Spark already runs one task per core.
+    session = onnxruntime.InferenceSession(path, options, ["CPUExecutionProvider"])
+    names = [tensor.name for tensor in session.get_inputs()]
+    return lambda **tensors: session.run([output], {name: tensors[name] for name in names})[0]
+
+
+class PretrainedEncoder(CustomModel):
+    """Embeds text with a transformer, first-token pooling and a dense head.
+
+    Its artifacts are ``export``, and ``head``: an ``.npz`` file with a ``weight`` and a ``bias``.
+    """
+
+    SIGNATURE = Signature((Field("text", "string"),), (Field("vector", "array<double>"),))
+
+    def __init__(self, length: int = INPUT_LENGTH) -> None:
+        self.length = length
+
+    def load(self, artifacts: Mapping[str, Path]) -> None:
+        export = artifacts["export"]
+        config = json.loads((export / "config.json").read_text())
+        self.markers = Markers(*(config[f"{name}_token_id"] for name in ("bos", "pad", "eos")))
+        self.splitter = LibraryFile(export / "tokenizer.json")
+        self.network = open_network(export / "model.onnx", "last_hidden_state")
+        with np.load(artifacts["head"]) as head:
+            self.weight, self.bias = head["weight"].astype(np.float64), head["bias"]
+
+    def prepare(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        return to_tensors(self.splitter, pa.array(texts), self.markers, self.length)
+
+    def predict(self, prepared: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        ids, mask = (tensor.astype(np.int64) for tensor in prepared)
+        states = self.network(input_ids=ids, attention_mask=mask, token_type_ids=np.zeros_like(ids))
+        return activate(states[:, 0] @ self.weight.T + self.bias)
+
+    def format(self, outputs: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"vector": list(outputs)})
+
+
+def generate(
+    next_logits: Callable[[list[int]], np.ndarray], end: int, seed: int, settings: SummarySettings
+) -> list[int]:
+    """Between ``min_length`` and ``max_length`` tokens, chosen one after the other."""
+    draws = uniform(np.array([seed]), np.arange(settings.max_length))
+    tokens: list[int] = []
+    for draw in draws:
+        logits = next_logits(tokens).astype(np.float64)
+        if len(tokens) < settings.min_length:
+            logits[end] = -np.inf
+        choices = min(TOP_K, len(logits)) if settings.do_sample else 1
+        likeliest = np.flatnonzero(logits >= np.partition(logits, -choices)[-choices])
+        mass = np.cumsum(np.exp(logits[likeliest] - logits.max()))
+        token = int(likeliest[np.searchsorted(mass, draw * mass[-1]) if settings.do_sample else 0])
+        if token == end:
+            break
+        tokens.append(token)
+    return tokens
+
+
+class Seq2Seq:
+    """Writes abstractive summaries, one document at a time so that none affects another."""
+
+    def __init__(self, export: Path) -> None:
+        config = json.loads((export / "config.json").read_text())
+        task = (config.get("task_specific_params") or {}).get("summarization", {})
+        self.prefix = task.get("prefix", "")
+        self.start, self.end = config["decoder_start_token_id"], config["eos_token_id"]
+        self.opening = [] if config.get("bos_token_id") is None else [config["bos_token_id"]]
+        self.tokenizer = LibraryFile(export / "tokenizer.json")
+        self.encoder = open_network(export / "encoder_model.onnx", "last_hidden_state")
+        self.decoder = open_network(export / "decoder_model.onnx", "logits")
+
+    def _summarize(self, document: str, seed: int, settings: SummarySettings) -> tuple:
+        if not document.strip():
+            return "", 0, 0
+        room = INPUT_WINDOW - 1 if settings.truncation else None
+        content = (self.opening + self.tokenizer.encode(self.prefix + document))[:room]
+        ids = np.array([[*content, self.end]], np.int64)
+        mask = np.ones_like(ids)
+        states = self.encoder(input_ids=ids, attention_mask=mask)
+
+        def next_logits(tokens: list[int]) -> np.ndarray:
+            so_far = np.array([[self.start, *tokens]], np.int64)
+            return self.decoder(
+                input_ids=so_far, encoder_hidden_states=states, encoder_attention_mask=mask
+            )[0, -1]
+
+        tokens = generate(next_logits, self.end, seed, settings)
+        return self.tokenizer.decode(tokens), ids.size, len(tokens)
+
+    def __call__(
+        self, documents: pa.Array, seeds: np.ndarray, settings: SummarySettings
+    ) -> pa.Array:
+        results = [
+            None if document is None else self._summarize(document, seed, settings)
+            for document, seed in zip(documents.to_pylist(), seeds)
+        ]
+        return pa.array(results, pa.struct(zip(RESULT_FIELDS, [pa.string(), pa.int32(), pa.int32()])))

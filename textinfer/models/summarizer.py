@@ -1,82 +1,89 @@
-"""A summarizer that needs no weights: it picks the sentences with the most frequent words.
-
-Sentences are scored after Luhn (1958). With sampling on, they are drawn without replacement in
-proportion to their scores (Efraimidis and Spirakis, 2006), from a hash of the seed and the row's
-key, so a summary never depends on partitioning, batching or retries.
-"""
+"""A summarizer with its inference settings, either pretrained or working without weights."""
 
+import posixpath
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
-from textinfer.models.batches import as_lists, batch_udf, list_sizes, split_words
+from textinfer.models.batches import batch_udf
+from textinfer.models.extractive import pick_sentences
+from textinfer.models.generation import RESULT_TYPE, SummarySettings
+from textinfer.models.pretrained import Seq2Seq
+from textinfer.models.sharing import share_files
 from textinfer.models.signature import Field, Signature
 from textinfer.models.store import Manifest, read_manifest, save_model
+from textinfer.sources import files
 
-INPUT_WINDOW = 512
+EXTRACTIVE_NAME = "frequent-sentences"
 
-RESULT_TYPE = "struct<summary_text: string, words_read: int, summary_words: int>"
 SIGNATURE = Signature((Field("document", "string"),), (Field("generated_summary", "string"),))
 INPUT_EXAMPLE = "The harbour reopened on Monday. Ferries had been idle since the storm."
 
 
-@dataclass(frozen=True)
-class SummarySettings:
-    """Bounds on a summary's length, whether input is cut to the window, and whether to sample."""
-
-    min_length: int = 20
-    max_length: int = 40
-    truncation: bool = True
-    do_sample: bool = True
-
-    def __post_init__(self) -> None:
-        if None in asdict(self).values() or not 0 < self.min_length <= self.max_length:
-            raise ValueError(f"need all settings, and 0 < min_length <= max_length: {self}")
-
-
 @dataclass(frozen=True)
 class Summarizer:
-    """Summary lengths count words. A document under ``min_length`` words comes back whole."""
+    """``export`` is the folder of a pretrained sequence-to-sequence model (see ``pretrained``).
+
+    With one, summaries are abstractive and lengths count its tokens. Without one, they are picked
+    from the document (see ``extractive``) and lengths count words.
+    """
 
     KIND = "summarizer"
 
     settings: SummarySettings = SummarySettings()
     seed: int = 0
-    name: str = "frequent-sentences"
     version: int | None = None
+    export: str | None = None
 
     @classmethod
-    def from_version(cls, version: Row, seed: int = 0) -> "Summarizer":
-        """The summarizer with the settings of a registered version."""
+    def from_version(cls, version: Row, seed: int = 0, exports: str | None = None) -> "Summarizer":
+        """A registered version. ``exports`` is a folder with one export per base model name."""
         settings = SummarySettings(
             version.min_length, version.max_length, version.truncation, version.do_sample
         )
-        return cls(settings, seed, version=version.model_version)
+        export = exports and f"{exports}/{version.hf_model_name}"
+        return cls(settings, seed, version.model_version, export)
+
+    @property
+    def name(self) -> str:
+        """The name of the model that actually writes the summaries."""
+        return posixpath.basename(self.export.rstrip("/")) if self.export else EXTRACTIVE_NAME
 
     def save(self, spark: SparkSession, path: str) -> None:
-        save_model(spark, path, Manifest(self.KIND, SIGNATURE, asdict(self), INPUT_EXAMPLE))
+        def copy_export(folder: str) -> None:
+            files.copy(spark, self.export, f"{folder}/{self.name}")
+
+        stored = {**asdict(self), "export": self.export and self.name}
+        manifest = Manifest(self.KIND, SIGNATURE, stored, INPUT_EXAMPLE)
+        save_model(spark, path, manifest, copy_export if self.export else None)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Summarizer":
-        stored = read_manifest(spark, path, cls.KIND).settings
-        return cls(**{**stored, "settings": SummarySettings(**stored["settings"])})
+        manifest = read_manifest(spark, path, cls.KIND)
+        stored = manifest.settings
+        export = stored["export"] and f"{path}/{manifest.folder}/{stored['export']}"
+        return cls(SummarySettings(**stored["settings"]), stored["seed"], stored["version"], export)
+
+    def _udf(self) -> Callable[..., Column]:
+        settings = self.settings
+        network = self.export and share_files(SparkSession.active(), self.export, Seq2Seq)
+
+        def summarize(documents: pa.Array, seeds: pa.Array) -> pa.Array:
+            write = network.value if network else pick_sentences
+            return write(documents, seeds.to_numpy(), settings)
+
+        return batch_udf(summarize, RESULT_TYPE)
 
     def result(self, document: str, key: str | None = None) -> Column:
-        """A record of ``summary_text``, ``words_read`` and ``summary_words``.
+        """A record of ``summary_text``, ``input_length`` and ``summary_length``.
 
         Sampling follows ``key``. Without one, equal documents get equal summaries.
         """
-        settings = self.settings
-
-        def summarize(documents: pa.Array, row_seeds: pa.Array) -> pa.Array:
-            return _summarize(documents, row_seeds.to_numpy(), settings)
-
-        row_seed = f"xxhash64({self.seed}L, {key or document})" if settings.do_sample else "0L"
-        return batch_udf(summarize, RESULT_TYPE)(F.expr(document), F.expr(row_seed))
+        row_seed = f"xxhash64({self.seed}L, {key or document})" if self.settings.do_sample else "0L"
+        return self._udf()(F.expr(document), F.expr(row_seed))
 
     def predict(self, document: str, key: str | None = None) -> Column:
         """The summary alone."""
@@ -84,50 +91,3 @@ class Summarizer:
 
 
 EXTRACTIVE = Summarizer(SummarySettings(do_sample=False))
-
-
-def _summarize(documents: pa.Array, row_seeds: np.ndarray, settings: SummarySettings) -> pa.Array:
-    """Summarize a whole batch at once, on flat arrays with one entry per word or sentence."""
-    read = split_words(documents, INPUT_WINDOW if settings.truncation else None)
-    words, first_word = read.flatten(), read.offsets.to_numpy()
-    row_of_word = pc.list_parent_indices(read).to_numpy()
-
-    folded = pc.ascii_lower(words).dictionary_encode()
-    codes = folded.indices.to_numpy()
-    _, occurrence, counts = np.unique(
-        row_of_word * len(folded.dictionary) + codes, return_inverse=True, return_counts=True
-    )
-
-    closing = pc.match_substring_regex(folded.dictionary, "[.!?]$").to_numpy(zero_copy_only=False)
-    bounds = np.union1d(first_word, np.flatnonzero(closing[codes]) + 1)
-    if settings.do_sample:
-        # Parts of an overlong sentence are drawn separately, or only its opening could appear.
-        place_in_sentence = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-        bounds = np.union1d(bounds, np.flatnonzero(place_in_sentence % settings.max_length == 0))
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    rows = row_of_word[starts]
-
-    priority = np.add.reduceat(counts[occurrence], starts) / sizes
-    if settings.do_sample:
-        priority = np.log(_uniform(row_seeds[rows], starts - first_word[rows])) / priority
-    order = np.lexsort((-priority, rows))
-    words_before = np.cumsum(sizes[order]) - sizes[order] - first_word[rows]
-    taken = np.empty(len(order), bool)
-    taken[order] = words_before < settings.min_length
-
-    chosen = np.repeat(taken, sizes)
-    chosen_per_row = np.bincount(row_of_word[chosen], minlength=len(documents))
-    summaries = pc.list_slice(as_lists(words.filter(chosen), chosen_per_row), 0, settings.max_length)
-    return pa.StructArray.from_arrays(
-        [pc.binary_join(summaries, " "), list_sizes(read), list_sizes(summaries)],
-        names=["summary_text", "words_read", "summary_words"],
-        mask=documents.is_null(),
-    )
-
-
-def _uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Values in (0, 1] at the given places of each seed's SplitMix64 stream."""
-    state = seeds.astype(np.uint64) + places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((state ^ (state >> np.uint64(31))) + 1.0) / 2.0**64

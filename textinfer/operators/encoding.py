@@ -9,8 +9,8 @@ from textinfer.functions.encoding import pad_and_mask, truncate_ids
 from textinfer.functions.sql import exprs, identifier, literal
 from textinfer.functions.text import word_count
 from textinfer.models.encoder import INPUT_LENGTH
+from textinfer.models.generation import INPUT_WINDOW
 from textinfer.models.signature import text_column
-from textinfer.models.summarizer import INPUT_WINDOW
 from textinfer.models.tokenizer import Tokenizer
 
 LENGTH_PERCENTILES = (50, 75, 90, 95, 99)

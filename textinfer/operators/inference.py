@@ -9,7 +9,7 @@ from textinfer.functions.sql import identifier, literal, records
 from textinfer.functions.text import extract_output
 from textinfer.functions.topics import TWEET_CLASSES, ClassList
 from textinfer.models.custom import CustomModel, PackagedModel, save_custom_model
-from textinfer.models.encoder import Encoder
+from textinfer.models.encoder import VECTOR_BATCH_ROWS, Encoder
 from textinfer.models.signature import Signature, text_column
 from textinfer.models.store import read_manifest
 from textinfer.models.summarizer import Summarizer
@@ -58,7 +58,10 @@ def batch_inference(
 def summarize(
     df: DataFrame, text: str | None, model: Summarizer, key: str | None = None
 ) -> DataFrame:
-    """Append ``model_version``, ``words_read``, ``generated_summary`` and ``summary_words``."""
+    """Append ``model_version``, ``words_read``, ``generated_summary`` and ``summary_words``.
+
+    For a pretrained model the two counts are of its tokens.
+    """
     result = model.result(identifier(text_column(df, text)), key and identifier(key))
     columns = _summary_columns("_result", model)
     return df.withColumn("_result", result).selectExpr(
@@ -91,9 +94,9 @@ def summarize_with_each(
 def _summary_columns(result: str, model: Summarizer) -> dict[str, str]:
     return {
         "model_version": f"int({literal(model.version)})",
-        "words_read": f"{result}.words_read",
+        "words_read": f"{result}.input_length",
         "generated_summary": extract_output(result),
-        "summary_words": f"{result}.summary_words",
+        "summary_words": f"{result}.summary_length",
     }
 
 
@@ -111,7 +114,7 @@ def embed_text(
 ) -> DataFrame:
     """Append each text's ``vector``."""
     column = identifier(text_column(df, text))
-    return df.withColumn("vector", encoder.embed_text(column, tokenizer))
+    return df.withColumn("vector", encoder.embed_text(column, tokenizer, VECTOR_BATCH_ROWS))
 
 
 def score_vectors(df: DataFrame, vector: str, classes: ClassList = TWEET_CLASSES) -> DataFrame:
@@ -119,6 +122,18 @@ def score_vectors(df: DataFrame, vector: str, classes: ClassList = TWEET_CLASSES
     return with_fields(df, F.expr(classes.scores(identifier(vector))))
 
 
+def score_with_pretrained_encoder(
+    df: DataFrame,
+    text: str | None,
+    encoder: ModelUdf,
+    emoji_names: Mapping[str, str],
+    classes: ClassList = TWEET_CLASSES,
+) -> DataFrame:
+    """Append ``normalized``, its ``vector`` from a saved ``PretrainedEncoder``, and its scores."""
+    embedded = batch_inference(normalize_tweets(df, text, emoji_names), encoder, "normalized")
+    return score_vectors(embedded, "vector", classes)
+
+
 def score_topics(df: DataFrame, text: str | None, model: TopicModel) -> DataFrame:
     """Append one independent score per topic."""
     return batch_inference(df, model.predict, text)

@@ -8,7 +8,8 @@ from textinfer.functions.overlap import bigram_f1, f1, unigram_f1
 from textinfer.functions.sql import exprs, records
 from textinfer.functions.text import terms, truncate_input, word_count, words
 from textinfer.models.batches import batch_udf
-from textinfer.models.summarizer import EXTRACTIVE, INPUT_WINDOW, Summarizer
+from textinfer.models.generation import INPUT_WINDOW
+from textinfer.models.summarizer import EXTRACTIVE, Summarizer
 from textinfer.operators.inference import summarize
 
 MEASURES = ("unigram_f1", "bigram_f1", "lcs_f1")

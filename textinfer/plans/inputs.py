@@ -58,7 +58,7 @@ class Inputs:
         return RegisteredModel(self.table("model_versions"), model_name)
 
     def production_summarizer(self) -> Summarizer:
-        return registered_summarizer(self.table("model_versions"))
+        return registered_summarizer(self.spark, self.path("model_versions"))
 
     def tweets(self) -> DataFrame:
         """Each tweet that has a text, once."""
