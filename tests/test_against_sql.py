@@ -40,6 +40,8 @@ STATEMENTS = {
     normalization.respace_contractions: normalization_sql.RESPACED_TWEETS,
     normalization.normalize_tweets: normalization_sql.NORMALIZED_TWEETS,
     normalization.normalization_audit: normalization_sql.NORMALIZATION_COUNTS,
+    normalization.normalization_step_counts: normalization_sql.CHANGES_BY_STEP,
+    normalization.unnamed_emoji: normalization_sql.UNNAMED_SYMBOLS,
     encoding.subword_ids: encoding_sql.TWEET_IDS,
     encoding.encode_fixed_length: encoding_sql.FIXED_LENGTH_TWEETS,
     encoding.truncate_article_ids: encoding_sql.ARTICLE_WINDOWS,
@@ -54,6 +56,7 @@ STATEMENTS = {
     scoring.rewrite_late_tweet_days: scoring_sql.SCORES_BY_DAY,
     scoring.encoder_token_states: scoring_sql.TOKEN_STATES,
     scoring.apply_dense_head: scoring_sql.DENSE_HEAD_OUTPUTS,
+    scoring.score_stored_states: scoring_sql.STORED_STATE_SCORES,
     scoring.score_stored_vectors: scoring_sql.STORED_VECTOR_SCORES,
     scoring.score_with_custom_model: scoring_sql.DOCUMENT_SCORES,
     scoring.unpack_request_texts: scoring_sql.REQUEST_ITEMS,

@@ -53,10 +53,11 @@ def test_one_packaged_model_serves_batch_and_stream(spark, run, awkward, tmp_pat
         emoji_path=awkward.path("emoji_names"),
         model_path=model,
     )
-    batch, stream, again = (str(tmp_path / name) for name in ("batch", "stream", "again"))
+    batch, stream, again, state = (str(tmp_path / f"folder-{number}") for number in range(4))
     run("score-table", input_path=inbox, model_path=model, output_path=batch)
-    run("follow-tweets", inbox=inbox, model=model, output_path=stream, checkpoint=tmp_path / "state")
-    run("apply-model", input_path=batch, model_path=model, output_path=again, text_column="normalized")
+    run("follow-tweets", inbox=inbox, model=model, output_path=stream, checkpoint=state)
+    paths = {"input_path": batch, "model_path": model, "output_path": again}
+    run("apply-model", text_column="normalized", **paths)
 
     assert_same_rows(read_table(spark, stream), read_table(spark, batch))
     rescored = read_table(spark, again).select("tweet_id", "normalized", "prediction.*")

@@ -115,6 +115,16 @@ def test_calibration_finds_the_optimum(spark, medium_dir, tweets):
         assert_is_optimum(curve, scores, labelled.labelled_topic == curve.topic)
 
 
+def test_probabilities_average_to_each_topic_s_share_of_the_labels(spark, medium_dir, tweets):
+    rows = topic_reports.topic_probabilities(spark, medium_dir).toPandas()
+    labelled = rows.merge(tweets, on="tweet_id", validate="1:1").dropna(subset="labelled_topic")
+
+    assert len(rows) == len(tweets)
+    for topic, column in TWEET_CLASSES.columns.items():
+        share = (labelled.labelled_topic == topic).mean()
+        assert labelled[f"{column}_probability"].mean() == pytest.approx(share, abs=0.005)
+
+
 def test_calibration_of_separable_and_of_constant_scores(spark):
     rows = [("A", 0.698, 0.6)] * 500 + [("other", 0.458, 0.6)] * 3
     scored = table(spark, rows, LABELLED_SCORES)
@@ -144,7 +154,7 @@ def test_the_trained_head_beats_the_stored_one_on_held_out_tweets(predictions, t
     accuracy = (test.predicted_topic == test.labelled_topic).mean()
 
     assert len(rows) == len(tweets)
-    assert set(test.tweet_id) == {n for n in tweets.dropna(subset="labelled_topic").tweet_id if n % 5 == 0}
+    assert (rows.role == "test").equals(rows.labelled_topic.notna() & (rows.tweet_id % 5 == 0))
     assert accuracy > test.labelled_topic.value_counts(normalize=True).max() + 0.3
     assert accuracy >= (test.topic == test.labelled_topic).mean()
     assert test.confidence.mean() == pytest.approx(accuracy, abs=0.15)

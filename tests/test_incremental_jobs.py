@@ -71,7 +71,7 @@ def test_hourly_counts_survive_a_stop_between_their_two_tables(
 
     tweets(spark, (1, 0), (3, 0), (4, -400)).write.parquet(f"{inbox}/second")
     with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
-        stopped.setattr(hourly.counts, "overwrite_partitions", None)
+        stopped.setattr(hourly.counts, "overwrite", None)
         catch_up()
     assert catch_up() == {-400: 1, 0: 2, 1: 1}
 

@@ -109,7 +109,8 @@ def test_a_small_table_is_dealt_out_to_all_cores(spark, awkward):
 def test_a_lookup_splits_a_dominant_key(spark, large_inputs, how):
     facts = spark.range(9000).selectExpr("id", "if(id % 3 < 2, 7, nullif(id % 500, 5)) AS key")
     dimension = spark.range(400).selectExpr("id AS key", "-id AS value")
-    joined = lookup_join(facts, dimension, "key", "id", how, max_broadcast_bytes=0, rows_per_salt=50)
+    limits = {"max_broadcast_bytes": 0, "rows_per_salt": 50}
+    joined = lookup_join(facts, dimension, "key", "id", how, **limits)
 
     assert_same_rows(joined, facts.join(dimension, "key", how))
     with setting(spark, "spark.sql.adaptive.enabled", "false"):

@@ -22,7 +22,7 @@ def test_an_inferred_signature_fixes_only_the_shapes_that_never_vary(spark):
         (Field("text", "string"), Field("ids", "array<int>", 2)),
         (Field("tokens", "array<string>"), Field("score", "double")),
     )
-    later = table(spark, [("c", [5], [], 0.0), (None, [5, 6], [], 0.0), ("", [5, 6], None, None)], SCHEMA)
+    later = table(spark, [("c", [5]), (None, [5, 6]), ("", [5, 6])], "text string, ids array<int>")
     problems = [row.problem for row in check_signature(later, signature.inputs).collect()]
     assert problems == ["wrong_length", "missing", None]
 

@@ -107,7 +107,7 @@ def test_seeds_give_varied_candidates(spark, awkward_dir, articles):
         assert_valid_summary(row, articles[row.id]["document"])
         candidates.setdefault(row.id, {})[row.seed] = row.generated_summary
 
-    assert {key: set(seeds) for key, seeds in candidates.items()} == dict.fromkeys(articles, {1, 2, 3})
+    assert all(candidates[key].keys() == {1, 2, 3} for key in articles)
     long = [key for key, row in articles.items() if len((row["document"] or "").split()) > 200]
     assert sum(len(set(candidates[key].values())) > 1 for key in long) > 0.8 * len(long)
 
@@ -220,7 +220,8 @@ def test_staging_validation_stores_a_report(spark, awkward, tmp_path):
     for line in report:
         stage = rows.get_group(line.stage)
         assert line.unigram_f1 == pytest.approx(stage.unigram_f1.mean())
-        assert line.mean_words == pytest.approx(stage.generated_summary.str.split().str.len().mean())
+        words = stage.generated_summary.str.split().str.len()
+        assert line.mean_words == pytest.approx(words.mean())
 
 
 def test_overlap_measures_match_the_slow_versions(spark):

@@ -81,7 +81,8 @@ def test_tokens_are_the_longest_match_of_the_first_kind(spark):
 
 @pytest.mark.parametrize("tokenize", [tweets.tokenize_tweets, tokenize_social_text])
 def test_very_long_tokens_do_not_overflow_the_stack(spark, tokenize):
-    tokens = ["a-" * 50_000 + "a", "1." * 50_000 + "1", "a@b" + ".c" * 50_000, "www" + ".a" * 50_000]
+    repeats = {"a": "-a", "1": ".1", "a@b": ".c", "www": ".a"}
+    tokens = [start + part * 50_000 for start, part in repeats.items()]
     assert evaluate(spark, tokenize("value"), tokens) == [[token] for token in tokens]
 
 

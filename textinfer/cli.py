@@ -67,10 +67,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("textinfer", description="Text inference jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        name, text = job.__name__.replace("_", "-"), inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is not SparkSession:

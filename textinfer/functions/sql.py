@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | bool | int | float | Iterable | None) -> str:
+def literal(value: str | bool | int | float | date | Iterable | None) -> str:
     """Quote a constant; an iterable becomes an array."""
     if value is None:
         return "NULL"
@@ -25,6 +26,8 @@ def literal(value: str | bool | int | float | Iterable | None) -> str:
         return f"{float(value)!r}D"
     if isinstance(value, int):
         return str(value)
+    if isinstance(value, date):
+        return f"{'TIMESTAMP_NTZ' if isinstance(value, datetime) else 'DATE'} '{value}'"
     return f"array({', '.join(map(literal, value))})"
 
 

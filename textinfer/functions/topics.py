@@ -7,6 +7,11 @@ from textinfer.functions.sql import identifier, literal, records
 from textinfer.functions.vectors import label_scores, sigmoid_scores
 
 
+def six_decimals(score: str) -> str:
+    """Scores that agree this far count as tied. It avoids the decimal arithmetic of ``round``."""
+    return f"(rint({score} * 1e6) / 1e6)"
+
+
 @dataclass(frozen=True)
 class ClassList:
     """The names of a model's leading outputs. A name that repeats is still one topic."""

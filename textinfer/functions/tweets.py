@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from textinfer.functions.sql import literal, look_up
+from textinfer.functions.sql import let, literal, look_up
 from textinfer.functions.text import WHITE_SPACE, collapse_whitespace, replace_all
 
 # The placeholders that the topic model's vocabulary expects.
@@ -23,7 +23,14 @@ NEGATION_RULES = (
     ("ca n't", "can't"),
     ("ai n't", "ain't"),
 )
-CLITICS = ("'m", "'re", "'s", "'ll", "'d", "'ve")
+CLITIC_RULES = (
+    ("'m ", " 'm "),
+    ("'re ", " 're "),
+    ("'s ", " 's "),
+    ("'ll ", " 'll "),
+    ("'d ", " 'd "),
+    ("'ve ", " 've "),
+)
 MERIDIEM_RULES = (
     (" p . m .", "  p.m."),
     (" p . m ", " p.m "),
@@ -131,7 +138,7 @@ def split_negations(text: str) -> str:
 
 def split_clitics(text: str) -> str:
     """Detach ``'s``, ``'ll`` and the like where a space follows."""
-    return replace_all(text, [(f"{clitic} ", f" {clitic} ") for clitic in CLITICS], needs="'")
+    return replace_all(text, CLITIC_RULES, needs="'")
 
 
 def join_meridiem(text: str) -> str:
@@ -139,15 +146,22 @@ def join_meridiem(text: str) -> str:
     return replace_all(text, MERIDIEM_RULES, needs=". m ")
 
 
+def _apply_spacing_rules(text: str) -> str:
+    return join_meridiem(split_clitics(split_negations(text)))
+
+
 def respace(text: str) -> str:
     """Split negations and clitics, rejoin times and collapse white space."""
-    return collapse_whitespace(join_meridiem(split_clitics(split_negations(text))))
+    return collapse_whitespace(_apply_spacing_rules(text))
 
 
 def normalize_tokens(tokens: str, emoji_names: Mapping[str, str]) -> str:
     """The normalized text of a tweet that is already tokenized."""
     masked = f"transform({tokens}, token -> {mask_token('token', emoji_names)})"
-    return respace(f"array_join({masked}, ' ')")
+    spaced = _apply_spacing_rules(f"array_join({masked}, ' ')")
+    # Joined tokens hold only plain spaces, and few have a double one.
+    tidy = f"if(contains(spaced, '  '), {collapse_whitespace('spaced')}, trim(spaced))"
+    return let("spaced", spaced, tidy)
 
 
 def normalize_tweet(text: str, emoji_names: Mapping[str, str]) -> str:

@@ -18,11 +18,16 @@ def pool_first_token(states: str) -> str:
 
 
 def dense_layer(vector: str, weights: Sequence[Sequence[float]], bias: Sequence[float]) -> str:
-    """An affine map with a few outputs. ``Encoder.apply_head`` is faster for a wide one."""
+    """An affine map with a few outputs; null unless the vector is whole and finite.
+
+    ``Encoder.apply_head`` is faster for a wide layer.
+    """
+    width = len(weights[0])
+    finite = "forall(inputs, input -> abs(input) < double('inf'))"
     products = "zip_with(inputs, coefficients, (input, weight) -> input * weight)"
     output = f"aggregate({products}, {literal(bias)}[place], (total, product) -> total + product)"
     outputs = f"transform({literal(weights)}, (coefficients, place) -> {output})"
-    return let("inputs", vector, f"if(array_size(inputs) = {len(weights[0])}, {outputs}, NULL)")
+    return let("inputs", vector, f"if(array_size(inputs) = {width} AND {finite}, {outputs}, NULL)")
 
 
 def tanh_gelu(vector: str) -> str:

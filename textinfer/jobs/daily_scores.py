@@ -10,7 +10,7 @@ from textinfer.models.topic_model import TopicModel
 from textinfer.operators.inference import score_topics
 from textinfer.operators.rows import distinct_tweets
 from textinfer.operators.topic_reports import hourly_counts
-from textinfer.partitioning import persisted
+from textinfer.partitioning import narrow_to, persisted
 from textinfer.sources.results import ResultTable
 
 MAX_DAYS_PER_LOAD = 100_000
@@ -27,6 +27,14 @@ def _days(rows: DataFrame) -> list[date]:
     return [row.day for row in days]
 
 
+def _not_stored(arrived: DataFrame, table: ResultTable, days: list[date]) -> DataFrame:
+    """The distinct tweets that a table lacks. Copies share their day, so other days go unread."""
+    if not table.exists():
+        return distinct_tweets(arrived)
+    stored = table.read(days, narrow_to(arrived, "tweet_id"))
+    return distinct_tweets(arrived).join(stored, "tweet_id", "left_anti")
+
+
 def _few_files_per_day(rows: DataFrame) -> DataFrame:
     """A busy day is split over several tasks, and a quiet one becomes a single file."""
     return rows.hint("rebalance", "day")
@@ -44,8 +52,7 @@ class DailyScores:
     def load(self, tweets: DataFrame, name: str) -> None:
         """Score the tweets that are not stored yet, and rewrite only the days they belong to."""
         arrived = _with_day(tweets)
-        stored = self.storage.read(_days(arrived))
-        with persisted(distinct_tweets(arrived).join(stored, "tweet_id", "left_anti")) as new:
+        with persisted(_not_stored(arrived, self.storage, _days(arrived))) as new:
             if days := _days(new):
                 scored = score_topics(new, "text", self.model).withColumn("load", F.lit(name))
                 whole_days = self.storage.read(days).unionByName(scored.drop("created_at", "text"))
@@ -85,12 +92,9 @@ class HourlyTopicCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str, model: TopicModel) -> None:
-        def table(name: str, columns: str) -> ResultTable:
-            schema = f"day date, hour int, topic string, {columns}"
-            return ResultTable(spark, f"{path}/{name}", partition_by="day", schema=schema)
-
-        self.seen = table("tweets", "score double, tweet_id bigint")
-        self.counts = table("counts", "tweets bigint, mean_score double")
+        schema = "day date, hour int, topic string, tweets bigint, mean_score double"
+        self.counts = ResultTable(spark, f"{path}/counts", schema=schema)
+        self.seen = ResultTable(spark, f"{path}/tweets", partition_by="day")
         self.model = model
 
     def add(self, tweets: DataFrame) -> None:
@@ -98,7 +102,7 @@ class HourlyTopicCounts:
         arrived, classes = _with_day(tweets), self.model.classes
         if not (days := _days(arrived)):
             return
-        new = distinct_tweets(arrived).join(self.seen.read(days), "tweet_id", "left_anti")
+        new = _not_stored(arrived, self.seen, days)
         tagged = score_topics(new, "text", self.model).selectExpr(
             "day",
             "hour(created_at) AS hour",
@@ -107,4 +111,6 @@ class HourlyTopicCounts:
             "tweet_id",
         )
         self.seen.append(_few_files_per_day(tagged))
-        self.counts.overwrite_partitions(_few_files_per_day(hourly_counts(self.seen.read(days))))
+        other_days = self.counts.read().where(f"NOT array_contains({literal(days)}, day)")
+        recounted = hourly_counts(self.seen.read(days))
+        self.counts.overwrite(other_days.union(recounted).hint("rebalance"))

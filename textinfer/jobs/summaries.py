@@ -75,7 +75,9 @@ def summarize_split(
     A run id may be used again only with the same settings.
     """
     settings = SummarySettings(min_length, max_length, truncation, do_sample)
-    model, model_path = Summarizer(settings, seed, export=export), run_model_path(log_path, run_id)
+    model, model_path = Summarizer(settings, seed), run_model_path(log_path, run_id)
+    if export:
+        model = model.pretrained(export)
     if not is_saved(spark, model_path):
         model.save(spark, model_path)
     saved = Summarizer.load(spark, model_path)

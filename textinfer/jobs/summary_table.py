@@ -9,7 +9,7 @@ from textinfer.jobs.summaries import registered_summarizer
 from textinfer.models.summarizer import Summarizer
 from textinfer.operators.inference import summarize
 from textinfer.operators.revisions import as_updates, first_arrivals, latest_updates
-from textinfer.partitioning import spread
+from textinfer.partitioning import narrow_to, spread
 from textinfer.sources.results import ResultTable
 from textinfer.sources.tables import read_table
 
@@ -48,7 +48,7 @@ class SummaryTable:
 
         An edit that leaves the document as it was keeps its summary without running the model.
         """
-        stored = self.read().selectExpr("id", "struct(*) AS stored")
+        stored = self._rows_for(updates).selectExpr("id", "struct(*) AS stored")
         unchanged = f"""document_digest = stored.document_digest
                         AND stored.model_version <=> {literal(model.version)}"""
         changes = (
@@ -78,16 +78,21 @@ class SummaryTable:
         outdated = (
             self.current()
             .where(f"NOT model_version <=> {literal(model.version)}")
-            .withColumnRenamed("previous_version", "_earlier")
+            .drop("previous_version", "words_read", "generated_summary")
             .withColumnRenamed("model_version", "previous_version")
-            .drop("_earlier", "words_read", "generated_summary")
         )
-        rows = documents.select("id", "document").join(outdated, "id")
+        rows = narrow_to(outdated, "id")(documents.select("id", "document")).join(outdated, "id")
         same_text = rows.where(f"{digest('document')} <=> document_digest")
         self.storage.upsert(_summarized(same_text, model))
 
+    def _rows_for(self, load: DataFrame) -> DataFrame:
+        """At least the stored rows whose ids occur in a load."""
+        if not self.storage.exists():
+            return self.read()
+        return self.storage.read(key_filter=narrow_to(load, "id"))
+
     def _append_missing(self, candidates: DataFrame, model: Summarizer) -> None:
-        missing = candidates.join(self.read(), "id", "left_anti").selectExpr(
+        missing = candidates.join(self._rows_for(candidates), "id", "left_anti").selectExpr(
             "*", f"{digest('document')} AS document_digest", "int(NULL) AS previous_version"
         )
         self.storage.append(_summarized(missing, model))

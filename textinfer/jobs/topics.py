@@ -77,7 +77,9 @@ def answer_requests(
         return write_results(score_topics(texts, "text", model).drop("text"), output_path)
 
 
-def calibrate(tweets: DataFrame, labels: DataFrame, model: TopicModel, curves_path: str) -> DataFrame:
+def calibrate(
+    tweets: DataFrame, labels: DataFrame, model: TopicModel, curves_path: str
+) -> DataFrame:
     """Fit and store, per topic, the curve that turns scores into probabilities."""
     labelled = attach_topics(distinct_tweets(tweets), labels, "tweet_id", "inner", model.classes)
     curves = fit_curves(score_topics(labelled, "text", model), model.classes)

@@ -52,15 +52,18 @@ def build_batches(
     tokenizer = tweet_tokenizer(spark, vocabulary_path, emoji_path)
     tweets = distinct_tweets(read_table(spark, tweets_path).select("tweet_id", "text"))
     labels = read_known(spark, labels_path, "tweet_labels") if labels_path else None
+    labelled = attach_labels(tweets, labels, "tweet_id")
     # Texts are several times smaller than their tensors, so they are shuffled first.
-    shuffled = shuffle_batches(attach_labels(tweets, labels, "tweet_id"), "tweet_id", batch_size, seed)
+    shuffled = shuffle_batches(labelled, "tweet_id", batch_size, seed)
     examples = encode_fixed_length(shuffled, "text", tokenizer, max_length).select(
         "tweet_id", "batch_id", "input_ids", "attention_mask", "labels", "has_label"
     )
     return write_results(examples, output_path)
 
 
-def publish_encoder(spark: SparkSession, weights_path: str, model_uri: str, model_path: str) -> None:
+def publish_encoder(
+    spark: SparkSession, weights_path: str, model_uri: str, model_path: str
+) -> None:
     """Save an encoder as a model of its own, with its tensor signature."""
     weights = read_known(spark, weights_path, "model_weights")
     Encoder.from_table(weights, model_uri).save(spark, model_path)

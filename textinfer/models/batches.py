@@ -1,6 +1,6 @@
 """Running a function over Arrow batches, and converting those batches to and from numpy."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +13,31 @@ from textinfer.models.sharing import ship_package
 
 
 def batch_udf(
-    function: Callable[..., pa.Array], result_type: str | DataType, max_rows: int | None = None
+    function: Callable[..., pa.Array],
+    result_type: str | DataType,
+    max_rows: int = 10_000,
+    *,
+    wide: bool = False,
 ) -> Callable[..., Column]:
     """A column function that maps one Arrow array per argument to one array of results.
 
-    Set ``max_rows`` if results are far larger than inputs: they are then produced and sent back
-    in slices of that many rows.
+    ``function`` gets at most ``max_rows`` rows at a time. Results that are ``wide``, far larger
+    than their inputs, are sent back slice by slice; such a column needs a worker of its own.
     """
     ship_package(SparkSession.active())
 
-    def whole(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+    def results(columns: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        for start in range(0, len(columns[0]), max_rows):
+            yield function(*(column.slice(start, max_rows) for column in columns))
 
-    def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def together(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays(results(columns))
+
+    def one_by_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            for start in range(0, len(columns[0]), max_rows):
-                yield function(*(column.slice(start, max_rows) for column in columns))
+            yield from results(batch if isinstance(batch, tuple) else [batch])
 
-    wrapper = whole if max_rows is None else sliced
+    wrapper = one_by_one if wide else together
     wrapper.__name__ = function.__name__
     return F.arrow_udf(wrapper, result_type)
 

@@ -110,4 +110,4 @@ class PackagedModel:
             missing = texts.is_null().to_numpy(zero_copy_only=False)
             return results.take(pa.array((~missing).cumsum() - 1, mask=missing))
 
-        return batch_udf(run_custom_model, result_type, batch_size)(F.expr(text))
+        return batch_udf(run_custom_model, result_type, batch_size, wide=True)(F.expr(text))

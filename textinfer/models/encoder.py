@@ -29,7 +29,8 @@ INPUT_LENGTH = 64
 
 WEIGHTS_SCHEMA = "tensor string, row_index bigint, weights array<float>"
 
-# Rows per slice where every row yields a full-width vector, or one for each of its tokens.
+# Rows per slice where a row yields a few scores, a full-width vector, or one for each token.
+SCORE_BATCH_ROWS = 5000
 VECTOR_BATCH_ROWS = 1024
 STATE_BATCH_ROWS = 64
 
@@ -52,7 +53,11 @@ def activate(outputs: np.ndarray) -> np.ndarray:
     result = np.empty(outputs.shape)
     for block in _blocks(*outputs.shape):
         t = np.tanh(outputs[block])
-        result[block] = t * (0.5 + t * np.polynomial.polynomial.polyval(t * t, NORMAL_CDF_SERIES))
+        squared, series = t * t, np.zeros(t.shape)
+        for coefficient in reversed(NORMAL_CDF_SERIES):
+            series += coefficient
+            series *= squared
+        result[block] = t / 2 + series
     return result
 
 
@@ -103,12 +108,16 @@ def fold_layer(weights: pa.Table, layer: tuple[np.ndarray, np.ndarray] | None =
 
 @dataclass(frozen=True)
 class Encoder:
-    """``weights`` has one row per matrix row of the tensors ``token``, ``dense`` and ``bias``."""
+    """``weights`` has one row per matrix row of the tensors ``token``, ``dense`` and ``bias``.
+
+    With ``outputs``, only that many leading elements of the output vector are computed.
+    """
 
     KIND = "encoder"
 
     weights: DataFrame
     length: int = INPUT_LENGTH
+    outputs: int | None = None
 
     @classmethod
     def from_table(cls, model_weights: DataFrame, model_uri: str) -> "Encoder":
@@ -131,14 +140,17 @@ class Encoder:
         weights = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{path}/{manifest.folder}")
         return cls(weights, manifest.signature.inputs[0].length)
 
-    def leading(self, outputs: int) -> "Encoder":
-        """The same encoder with only the first elements of its output."""
-        kept = self.weights.where(f"tensor != 'dense' OR row_index < {outputs}")
-        return Encoder(kept, self.length)
-
     @functools.cached_property
     def _folded(self) -> Shared:
-        return share_table(self.weights, fold_layer)
+        if self.outputs is None:
+            return share_table(self.weights, fold_layer)
+        needed = self.weights.where(f"tensor != 'dense' OR row_index < {self.outputs}")
+        return share_table(needed, fold_layer)
+
+    def leading_layer(self, outputs: int) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and biases of the dense layer's first few outputs."""
+        rows = self.weights.where(f"tensor IN ('dense', 'bias') AND row_index < {outputs}")
+        return _dense_layer(rows.toArrow())
 
     def share_tokens(self) -> Shared:
         """The plain token table, which pools to the first position's state."""
@@ -152,12 +164,12 @@ class Encoder:
             pooled = table.value.pool(to_matrix(id_lists, length), to_matrix(masks, length) == 1)
             return from_matrix(activate(pooled), id_lists)
 
-        embed = batch_udf(embed_tensors, "array<double>", VECTOR_BATCH_ROWS)
+        embed = batch_udf(embed_tensors, "array<double>", VECTOR_BATCH_ROWS, wide=True)
         return embed(F.expr(ids), F.expr(mask))
 
-    def embed_text(self, text: str, tokenizer: Tokenizer, max_rows: int | None = None) -> Column:
-        """The output vector of a text. For ``max_rows``, see ``batch_udf``."""
-        return self._pool_text(text, tokenizer, self._folded, activate, max_rows)
+    def embed_text(self, text: str, tokenizer: Tokenizer) -> Column:
+        """The output vector of a text."""
+        return self._pool_text(text, tokenizer, self._folded, activate, wide=self.outputs is None)
 
     def project_text(
         self, text: str, tokenizer: Tokenizer, matrix: np.ndarray, bias: np.ndarray
@@ -165,7 +177,7 @@ class Encoder:
         """A text's pooled state under another linear layer, in place of the encoder's head."""
         fold = functools.partial(fold_layer, layer=(matrix, bias))
         table = share_table(self.weights.where("tensor = 'token'"), fold)
-        return self._pool_text(text, tokenizer, table, np.asarray)
+        return self._pool_text(text, tokenizer, table, np.asarray, wide=False)
 
     def _pool_text(
         self,
@@ -173,14 +185,15 @@ class Encoder:
         tokenizer: Tokenizer,
         table: Shared,
         finish: Callable[[np.ndarray], np.ndarray],
-        max_rows: int | None = None,
+        wide: bool,
     ) -> Column:
         length = self.length
 
         def encode_text(texts: pa.Array) -> pa.Array:
             return from_matrix(finish(table.value.pool(*tokenizer.tensors(texts, length))), texts)
 
-        return batch_udf(encode_text, "array<double>", max_rows)(tokenizer.prepared(text))
+        rows = VECTOR_BATCH_ROWS if wide else SCORE_BATCH_ROWS
+        return batch_udf(encode_text, "array<double>", rows, wide=wide)(tokenizer.prepared(text))
 
     def token_states(self, ids: str = "input_ids", mask: str = "attention_mask") -> Column:
         """For sound tensors: position, id and state of the first and of every unmasked token."""
@@ -199,10 +212,11 @@ class Encoder:
             return as_lists(records, exported.sum(axis=1))
 
         result_type = "array<struct<position: int, input_id: int, state: array<double>>>"
-        return batch_udf(encode_tokens, result_type, STATE_BATCH_ROWS)(F.expr(ids), F.expr(mask))
+        encode = batch_udf(encode_tokens, result_type, STATE_BATCH_ROWS, wide=True)
+        return encode(F.expr(ids), F.expr(mask))
 
     def apply_head(self, vector: str) -> Column:
-        """``dense_output`` and ``activated`` of a pooled state; null unless it is whole and finite."""
+        """``dense_output`` and ``activated`` of a pooled state, if it is whole and finite."""
         layer = share_table(self.weights.where("tensor != 'token'"), _dense_layer)
 
         def dense_head(vectors: pa.Array) -> pa.Array:
@@ -221,4 +235,4 @@ class Encoder:
             )
 
         result_type = "struct<dense_output: array<double>, activated: array<double>>"
-        return batch_udf(dense_head, result_type, VECTOR_BATCH_ROWS)(F.expr(vector))
+        return batch_udf(dense_head, result_type, VECTOR_BATCH_ROWS, wide=True)(F.expr(vector))

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from textinfer.models.batches import as_lists, list_sizes, split_words
-from textinfer.models.generation import INPUT_WINDOW, RESULT_FIELDS, SummarySettings, uniform
+from textinfer.models.generation import INPUT_WINDOW, RESULT, SummarySettings, uniform
 
 SENTENCE_END = "[.!?]$"
 
@@ -61,4 +61,4 @@ def pick_sentences(documents: pa.Array, seeds: np.ndarray, settings: SummarySett
     per_document = np.bincount(row_of_word[chosen], minlength=len(documents))
     summaries = pc.list_slice(as_lists(words.filter(chosen), per_document), 0, settings.max_length)
     fields = [pc.binary_join(summaries, " "), list_sizes(read), list_sizes(summaries)]
-    return pa.StructArray.from_arrays(fields, RESULT_FIELDS, mask=documents.is_null())
+    return pa.StructArray.from_arrays(fields, RESULT.names, mask=documents.is_null())

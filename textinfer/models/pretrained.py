@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from textinfer.models.custom import CustomModel
 from textinfer.models.encoder import INPUT_LENGTH, activate
-from textinfer.models.generation import INPUT_WINDOW, RESULT_FIELDS, SummarySettings, uniform
+from textinfer.models.generation import INPUT_WINDOW, RESULT, SummarySettings, uniform
 from textinfer.models.signature import Field, Signature
 from textinfer.models.tokenizer import LibraryFile, Markers, to_tensors
 
@@ -124,4 +124,4 @@ class Seq2Seq:
             None if document is None else self._summarize(document, seed, settings)
             for document, seed in zip(documents.to_pylist(), seeds)
         ]
-        return pa.array(results, pa.struct(zip(RESULT_FIELDS, [pa.string(), pa.int32(), pa.int32()])))
+        return pa.array(results, RESULT)

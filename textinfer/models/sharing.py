@@ -1,7 +1,7 @@
 """Getting code and model data to the executors, once per worker process."""
 
 import functools
-import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable
@@ -79,11 +79,10 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _contexts_with_package or not _PACKAGE.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    # Spark serves this folder to the executors, and removes it when the application ends.
+    path = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{work_folder(spark, _PACKAGE.name)}.zip"
-    files.publish_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.qualified(spark, path))
+    context.addPyFile(path.as_uri())
     _contexts_with_package.add(context)

@@ -1,16 +1,18 @@
 """A summarizer with its inference settings, either pretrained or working without weights."""
 
-import posixpath
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from textinfer.models.batches import batch_udf
 from textinfer.models.extractive import pick_sentences
-from textinfer.models.generation import RESULT_TYPE, SummarySettings
+from textinfer.models.generation import RESULT, SummarySettings
 from textinfer.models.pretrained import Seq2Seq
 from textinfer.models.sharing import share_files
 from textinfer.models.signature import Field, Signature
@@ -18,6 +20,7 @@ from textinfer.models.store import Manifest, read_manifest, save_model
 from textinfer.sources import files
 
 EXTRACTIVE_NAME = "frequent-sentences"
+BATCH_ROWS = 512
 
 SIGNATURE = Signature((Field("document", "string"),), (Field("generated_summary", "string"),))
 INPUT_EXAMPLE = "The harbour reopened on Monday. Ferries had been idle since the storm."
@@ -36,6 +39,7 @@ class Summarizer:
     settings: SummarySettings = SummarySettings()
     seed: int = 0
     version: int | None = None
+    name: str = EXTRACTIVE_NAME
     export: str | None = None
 
     @classmethod
@@ -44,28 +48,24 @@ class Summarizer:
         settings = SummarySettings(
             version.min_length, version.max_length, version.truncation, version.do_sample
         )
-        export = exports and f"{exports}/{version.hf_model_name}"
-        return cls(settings, seed, version.model_version, export)
+        model = cls(settings, seed, version.model_version)
+        return model.pretrained(f"{exports}/{version.hf_model_name}") if exports else model
 
-    @property
-    def name(self) -> str:
-        """The name of the model that actually writes the summaries."""
-        return posixpath.basename(self.export.rstrip("/")) if self.export else EXTRACTIVE_NAME
+    def pretrained(self, export: str) -> "Summarizer":
+        """The same settings on a pretrained model, which is named after its folder."""
+        return replace(self, name=PurePosixPath(export).name, export=export)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        def copy_export(folder: str) -> None:
-            files.copy(spark, self.export, f"{folder}/{self.name}")
-
-        stored = {**asdict(self), "export": self.export and self.name}
-        manifest = Manifest(self.KIND, SIGNATURE, stored, INPUT_EXAMPLE)
-        save_model(spark, path, manifest, copy_export if self.export else None)
+        stored = asdict(self)
+        export = stored.pop("export")
+        copy_export = partial(files.copy, spark, export) if export else None
+        save_model(spark, path, Manifest(self.KIND, SIGNATURE, stored, INPUT_EXAMPLE), copy_export)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Summarizer":
         manifest = read_manifest(spark, path, cls.KIND)
-        stored = manifest.settings
-        export = stored["export"] and f"{path}/{manifest.folder}/{stored['export']}"
-        return cls(SummarySettings(**stored["settings"]), stored["seed"], stored["version"], export)
+        stored = {**manifest.settings, "settings": SummarySettings(**manifest.settings["settings"])}
+        return cls(**stored, export=f"{path}/{manifest.folder}" if manifest.folder else None)
 
     def _udf(self) -> Callable[..., Column]:
         settings = self.settings
@@ -75,7 +75,7 @@ class Summarizer:
             write = network.value if network else pick_sentences
             return write(documents, seeds.to_numpy(), settings)
 
-        return batch_udf(summarize, RESULT_TYPE)
+        return batch_udf(summarize, from_arrow_type(RESULT), BATCH_ROWS)
 
     def result(self, document: str, key: str | None = None) -> Column:
         """A record of ``summary_text``, ``input_length`` and ``summary_length``.

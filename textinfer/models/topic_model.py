@@ -2,7 +2,7 @@
 
 import functools
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -40,7 +40,7 @@ class TopicModel:
 
     @functools.cached_property
     def _scorer(self) -> Encoder:
-        return self.encoder.leading(len(self.classes.names))
+        return replace(self.encoder, outputs=len(self.classes.names))
 
     def predict(self, text: str, normalize: bool = True) -> Column:
         """A struct of independent scores, one per topic; all null for null text."""

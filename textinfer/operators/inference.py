@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from textinfer.functions.sql import identifier, literal, records
 from textinfer.functions.text import extract_output
 from textinfer.functions.topics import TWEET_CLASSES, ClassList
+from textinfer.functions.vectors import dense_layer, tanh_gelu
 from textinfer.models.custom import CustomModel, PackagedModel, save_custom_model
-from textinfer.models.encoder import VECTOR_BATCH_ROWS, Encoder
+from textinfer.models.encoder import Encoder
 from textinfer.models.signature import Signature, text_column
 from textinfer.models.store import read_manifest
 from textinfer.models.summarizer import Summarizer
@@ -63,10 +64,8 @@ def summarize(
     For a pretrained model the two counts are of its tokens.
     """
     result = model.result(identifier(text_column(df, text)), key and identifier(key))
-    columns = _summary_columns("_result", model)
-    return df.withColumn("_result", result).selectExpr(
-        "* EXCEPT (_result)", *(f"{sql} AS {name}" for name, sql in columns.items())
-    )
+    columns = {name: F.expr(sql) for name, sql in _summary_columns("_result", model).items()}
+    return df.withColumn("_result", result).withColumns(columns).drop("_result")
 
 
 def summarize_with_each(
@@ -114,7 +113,7 @@ def embed_text(
 ) -> DataFrame:
     """Append each text's ``vector``."""
     column = identifier(text_column(df, text))
-    return df.withColumn("vector", encoder.embed_text(column, tokenizer, VECTOR_BATCH_ROWS))
+    return df.withColumn("vector", encoder.embed_text(column, tokenizer))
 
 
 def score_vectors(df: DataFrame, vector: str, classes: ClassList = TWEET_CLASSES) -> DataFrame:
@@ -122,6 +121,14 @@ def score_vectors(df: DataFrame, vector: str, classes: ClassList = TWEET_CLASSES
     return with_fields(df, F.expr(classes.scores(identifier(vector))))
 
 
+def score_states(
+    df: DataFrame, state: str, encoder: Encoder, classes: ClassList = TWEET_CLASSES
+) -> DataFrame:
+    """Append one score per topic, from a column of pooled states. Runs wholly in the JVM."""
+    outputs = dense_layer(identifier(state), *encoder.leading_layer(len(classes.names)))
+    return with_fields(df, F.expr(classes.scores(tanh_gelu(outputs))))
+
+
 def score_with_pretrained_encoder(
     df: DataFrame,
     text: str | None,

@@ -1,16 +1,25 @@
 """Normalizing tweets, and auditing what normalization does to them."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textinfer.functions.sql import exprs, identifier
+from textinfer.functions.sql import exprs, identifier, literal, records
+from textinfer.functions.text import collapse_whitespace
 from textinfer.functions.tweets import (
+    fold_punctuation,
     is_false_mask,
+    join_meridiem,
+    mask_mentions,
     mask_token,
+    mask_urls,
+    name_emoji,
     normalize_tokens,
     normalize_tweet,
+    split_clitics,
+    split_negations,
     token_kind,
     tokenize_tweets,
 )
@@ -66,6 +75,47 @@ def audit_normalization(tweets: DataFrame, emoji_names: Mapping[str, str]) -> Da
     )
 
 
+def changes_by_step(tweets: DataFrame, emoji_names: Mapping[str, str]) -> DataFrame:
+    """How many tweets each step of normalization changes, with the lowest id as an example."""
+    steps = {
+        "fold_punctuation": fold_punctuation,
+        "tokenize": tokenize_tweets,
+        "mask_mentions": mask_mentions,
+        "mask_urls": mask_urls,
+        "name_emoji": lambda tokens: name_emoji(tokens, emoji_names),
+        "split_negations": lambda tokens: split_negations(f"array_join({tokens}, ' ')"),
+        "split_clitics": split_clitics,
+        "join_meridiem": join_meridiem,
+        "collapse_whitespace": collapse_whitespace,
+    }
+    flags, counts = [], []
+    for number, (before, step) in enumerate(pairwise(["text", *steps]), start=1):
+        tweets = tweets.selectExpr("*", f"{steps[step](before)} AS {step}")
+        flags.append(f"concat_ws(' ', {before}) != concat_ws(' ', {step}) AS changed_{number}")
+        counts.append(
+            {
+                "position": literal(number),
+                "step": literal(step),
+                "changed": f"count_if(changed_{number})",
+                "first_tweet_id": f"min(if(changed_{number}, tweet_id, NULL))",
+            }
+        )
+    totals = tweets.selectExpr("tweet_id", *flags).selectExpr(f"{records(counts)} AS steps")
+    return totals.selectExpr("inline_outer(steps)")
+
+
+def unnamed_symbols(tweets: DataFrame, emoji_names: Mapping[str, str]) -> DataFrame:
+    """The symbols that tweets use but the emoji list lacks, with the number of those tweets."""
+    is_symbol = f"token > '~' AND token RLIKE {literal(r'^\p{So}$')}"
+    unnamed = f"{is_symbol} AND {token_kind('token', emoji_names)} = 'plain'"
+    symbols = f"array_distinct(filter({tokenize_tweets('text')}, token -> {unnamed}))"
+    return (
+        tweets.selectExpr("tweet_id", f"explode({symbols}) AS symbol")
+        .groupBy("symbol")
+        .agg(*exprs("count(*) AS tweets", "min(tweet_id) AS first_tweet_id"))
+    )
+
+
 def unstable_tweets(tweets: DataFrame, emoji_names: Mapping[str, str]) -> DataFrame:
     """The tweets that a second normalization changes, with both of their forms."""
     once, twice = normalize_tweet("text", emoji_names), normalize_tweet("once", emoji_names)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textinfer.functions.sql import identifier
 from textinfer.models.signature import text_column
+from textinfer.partitioning import MAX_BROADCAST_KEYS
 
 
 def select_text(df: DataFrame, column: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,6 +46,12 @@ def first_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, n: int, key: str, seed: int = 0) -> DataFrame:
-    """A uniform sample of ``n`` rows that depends only on the seed and the unique ``key``."""
+    """One row for each of ``n`` keys, drawn uniformly. The draw depends only on seed and keys.
+
+    Only the keys are shuffled to make the draw; the other columns are then fetched for those drawn.
+    """
     draw = F.expr(f"xxhash64({seed}L, {identifier(key)})")
-    return limit_rows(df.orderBy(draw, identifier(key)), n)
+    drawn = df.select(key).distinct().orderBy(draw, key).limit(n)
+    if n <= MAX_BROADCAST_KEYS:
+        drawn = F.broadcast(drawn)
+    return without_repeats(df.join(drawn, key, "left_semi"), key)

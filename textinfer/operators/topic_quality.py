@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textinfer.functions.sql import exprs, literal
-from textinfer.functions.topics import TWEET_CLASSES, ClassList
+from textinfer.functions.topics import TWEET_CLASSES, ClassList, six_decimals
 from textinfer.models.topic_model import TopicModel
-
-SCORE_DECIMALS = 6
+from textinfer.operators.normalization import normalize_tweets
 
 
 def confusion_matrix(labelled: DataFrame, classes: ClassList = TWEET_CLASSES) -> DataFrame:
@@ -16,8 +15,9 @@ def confusion_matrix(labelled: DataFrame, classes: ClassList = TWEET_CLASSES) ->
     every_cell = labelled.sparkSession.sql(f"SELECT explode({topics})").selectExpr(
         "*", f"explode({topics})", "0L"
     )
+    predicted = f"{classes.top_topic()} AS predicted_topic"
     return (
-        labelled.selectExpr("labelled_topic", f"{classes.top_topic()} AS predicted_topic", "1L AS n")
+        labelled.selectExpr("labelled_topic", predicted, "1L AS n")
         .union(every_cell)
         .groupBy("labelled_topic", "predicted_topic")
         .agg(F.expr("sum(n) AS tweets"))
@@ -39,7 +39,7 @@ def _score_histogram(labelled: DataFrame, classes: ClassList) -> DataFrame:
     """
     return (
         labelled.selectExpr("labelled_topic", classes.score_rows())
-        .groupBy("topic", F.expr(f"round(score, {SCORE_DECIMALS}) AS score"))
+        .groupBy("topic", F.expr(f"{six_decimals('score')} AS score"))
         .agg(
             *exprs(
                 "count_if(labelled_topic = topic) AS positives",
@@ -93,9 +93,12 @@ def best_thresholds(labelled: DataFrame, classes: ClassList = TWEET_CLASSES) ->
 
 def compare_models(tweets: DataFrame, production: TopicModel, staging: TopicModel) -> DataFrame:
     """Where two models disagree, and how often each is right on the tweets that have a label."""
+    normalize_apart = production.emoji_names != staging.emoji_names
+    if not normalize_apart:
+        tweets = normalize_tweets(tweets, "text", production.emoji_names, output="text")
     topics = {
-        "production_topic": production.top_topic("text"),
-        "staging_topic": staging.top_topic("text"),
+        "production_topic": production.top_topic("text", normalize_apart),
+        "staging_topic": staging.top_topic("text", normalize_apart),
     }
     return (
         tweets.withColumns(topics)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textinfer.functions.sql import exprs, literal, records
 from textinfer.functions.text import ascii_lower
-from textinfer.functions.topics import TWEET_CLASSES, ClassList
+from textinfer.functions.topics import TWEET_CLASSES, ClassList, six_decimals
 from textinfer.functions.tweets import tokenize_tweets
 
 WEEK_DAYS = 7
@@ -36,7 +36,8 @@ def _wins(topic: str) -> str:
 
 def top_tweets(scored: DataFrame, n: int = 20, classes: ClassList = TWEET_CLASSES) -> DataFrame:
     """The ``n`` highest-scoring tweets per topic. Each task passes on only its own best ``n``."""
-    place = "row_number() OVER (PARTITION BY topic ORDER BY round(score, 6) DESC, tweet_id)"
+    best_first = f"{six_decimals('score')} DESC, tweet_id"
+    place = f"row_number() OVER (PARTITION BY topic ORDER BY {best_first})"
     return (
         scored.selectExpr("tweet_id", "text", classes.score_rows())
         .selectExpr("topic", f"{place} AS place", "tweet_id", "text", "score")

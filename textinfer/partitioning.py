@@ -1,6 +1,6 @@
-"""Keeping every core busy when an input is small or one key dominates it."""
+"""Choices that depend on the size of the data: spreading, caching, broadcasting and salting."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ MEGABYTE = 1024 * 1024
 ROW_GROUP_BYTES = 128 * MEGABYTE
 
 MAX_BROADCAST_JOIN_BYTES = 10 * MEGABYTE
+MAX_BROADCAST_KEYS = 2_000_000
 ROWS_PER_SALT = 50_000
 
 # A key outside the busiest 10,000 has under 0.01% of the rows, and is joined without salt.
@@ -50,6 +51,18 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def narrow_to(load: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that spares a large table the shuffle of rows that a small load cannot match.
+
+    If the load's keys are few enough to broadcast, the table keeps only those. Otherwise it is
+    left whole, and the join that follows does the work.
+    """
+    keys = load.select(key).distinct()
+    if input_bytes(load) > MAX_BROADCAST_JOIN_BYTES and keys.count() > MAX_BROADCAST_KEYS:
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(keys), key, "left_semi")
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textinfer.functions import social_grammar, tweets
 from textinfer.jobs.tweets import normalize_table
-from textinfer.operators.normalization import audit_normalization, list_masked_tokens
+from textinfer.operators.normalization import (
+    audit_normalization,
+    changes_by_step,
+    list_masked_tokens,
+    unnamed_symbols,
+)
 from textinfer.operators.rows import without_repeats
 from textinfer.plans.inputs import Inputs
 from textinfer.session import work_folder
@@ -46,3 +51,15 @@ def normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     each_once = without_repeats(inputs.table("tweets"), "tweet_id")
     return audit_normalization(each_once, inputs.emoji_names())
+
+
+def normalization_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tweets each step of normalization changes, to see which rules matter."""
+    inputs = Inputs(spark, data_dir)
+    return changes_by_step(inputs.tweets(), inputs.emoji_names())
+
+
+def unnamed_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emoji that tweets use but the normalizer cannot name, to keep its list up to date."""
+    inputs = Inputs(spark, data_dir)
+    return unnamed_symbols(inputs.tweets(), inputs.emoji_names())

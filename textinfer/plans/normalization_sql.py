@@ -31,15 +31,17 @@ def tokens_of(text: str) -> str:
         .replace('&amp;', '&').regexp_extract_all('{_TOKEN}')"""
 
 
+_NEGATIONS = """replace('cannot ', 'can not ').replace('n''t ', ' n''t ')
+    .replace('n ''t ', ' n''t ').replace('ca n''t', 'can''t').replace('ai n''t', 'ain''t')"""
+_CLITICS = """replace('''m ', ' ''m ').replace('''re ', ' ''re ').replace('''s ', ' ''s ')
+    .replace('''ll ', ' ''ll ').replace('''d ', ' ''d ').replace('''ve ', ' ''ve ')"""
+_TIMES = """replace(' p . m .', '  p.m.').replace(' p . m ', ' p.m ')
+    .replace(' a . m .', ' a.m.').replace(' a . m ', ' a.m ')"""
+_SINGLE_SPACES = f"regexp_replace('[{SPACE}]+', ' ', 'g').trim(' ')"
+
+
 def respaced_of(text: str) -> str:
-    return f"""({text}).replace('cannot ', 'can not ')
-        .replace('n''t ', ' n''t ').replace('n ''t ', ' n''t ')
-        .replace('ca n''t', 'can''t').replace('ai n''t', 'ain''t')
-        .replace('''m ', ' ''m ').replace('''re ', ' ''re ').replace('''s ', ' ''s ')
-        .replace('''ll ', ' ''ll ').replace('''d ', ' ''d ').replace('''ve ', ' ''ve ')
-        .replace(' p . m .', '  p.m.').replace(' p . m ', ' p.m ')
-        .replace(' a . m .', ' a.m.').replace(' a . m ', ' a.m ')
-        .regexp_replace('[{SPACE}]+', ' ', 'g').trim(' ')"""
+    return f"({text}).{_NEGATIONS}.{_CLITICS}.{_TIMES}.{_SINGLE_SPACES}"
 
 
 # ``normalized_of`` reads the column ``emoji`` that this adds to a row.
@@ -91,3 +93,40 @@ JOIN (SELECT DISTINCT * FROM ({NORMALIZED_TWEETS})) USING (tweet_id)
 LEFT JOIN per_tweet USING (tweet_id)
 GROUP BY lang
 """
+
+CHANGES_BY_STEP = f"""
+WITH tokenized AS (
+    SELECT tweet_id, string_agg(token, ' ' ORDER BY position) AS joined,
+           string_agg(masked, ' ' ORDER BY position) AS masked, list(kind) AS kinds
+    FROM ({MASKED_TOKENS}) GROUP BY tweet_id
+),
+stages AS (
+    SELECT *, text.replace('’', '''').replace('…', '...') AS folded,
+           (masked).{_NEGATIONS} AS negations, (negations).{_CLITICS} AS clitics,
+           (clitics).{_TIMES} AS times
+    FROM (SELECT DISTINCT * FROM tweets) LEFT JOIN tokenized USING (tweet_id)
+),
+changes AS (
+    SELECT tweet_id, unnest(range(1, 10))::INT AS position, unnest([
+        folded <> text, coalesce(joined, '') <> folded,
+        'mention' IN kinds, 'link' IN kinds, 'emoji' IN kinds,
+        negations <> masked, clitics <> negations, times <> clitics,
+        (times).{_SINGLE_SPACES} <> times
+    ]) AS changed
+    FROM stages
+)
+SELECT position, step, count(*) FILTER (changed) AS changed,
+       min(tweet_id) FILTER (changed) AS first_tweet_id
+FROM (
+    SELECT unnest(range(1, 10))::INT AS position, unnest([
+        'fold_punctuation', 'tokenize', 'mask_mentions', 'mask_urls', 'name_emoji',
+        'split_negations', 'split_clitics', 'join_meridiem', 'collapse_whitespace'
+    ]) AS step
+)
+LEFT JOIN changes USING (position) GROUP BY position, step
+"""
+
+UNNAMED_SYMBOLS = rf"""
+SELECT token AS symbol, count(DISTINCT tweet_id) AS tweets, min(tweet_id) AS first_tweet_id
+FROM ({MASKED_TOKENS}) WHERE kind = 'plain' AND regexp_full_match(token, '\p{{So}}') GROUP BY token
+"""

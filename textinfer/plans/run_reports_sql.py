@@ -64,7 +64,8 @@ SELECT run_id, count(prediction_id) AS predictions, count(prediction_id) - count
        if(max_length IS NULL, NULL, count(*) FILTER (words > max_length)) AS too_long,
        avg(words) AS mean_words, max(words)::INT AS most_words
 FROM inference_runs
-LEFT JOIN (SELECT *, len({words_of("generated_summary")}) AS words FROM {_PREDICTIONS}) USING (run_id)
+LEFT JOIN (SELECT *, len({words_of("generated_summary")}) AS words FROM {_PREDICTIONS})
+USING (run_id)
 GROUP BY run_id, min_length, max_length
 """
 
@@ -118,7 +119,9 @@ WITH winners AS (
     SELECT id, update_id, if(withdrawn, NULL, document) AS document FROM article_updates
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY edited_at DESC, update_id DESC) = 1
 ),
-present AS (FROM winners UNION ALL SELECT id, NULL, document FROM articles ANTI JOIN winners USING (id))
+present AS (
+    FROM winners UNION ALL SELECT id, NULL, document FROM articles ANTI JOIN winners USING (id)
+)
 SELECT id, update_id, count(prediction_id) AS attempts,
        CASE WHEN attempts = 0 THEN 'never'
             WHEN bool_or(generated_summary <> '') THEN 'stale' ELSE 'failed' END AS reason

@@ -16,7 +16,8 @@ TOP_TOPIC = f"if(technology IS NULL, NULL, {TOPICS}[list_position([{SCORES}], gr
 
 def _gelu(t: str) -> str:
     """t · Φ(t), by the series of Φ(t) around the normal density, which suits |t| <= 1."""
-    terms = f"[pow({t}, 2 * n + 1) * pow(2, n) * gamma(n + 1) / gamma(2 * n + 2) FOR n IN range(16)]"
+    odd_factorial = "(gamma(2 * n + 2) / gamma(n + 1) / pow(2, n))"
+    terms = f"[pow({t}, 2 * n + 1) / {odd_factorial} FOR n IN range(16)]"
     return f"{t} * (0.5 + exp(-{t} * {t} / 2) / sqrt(2 * pi()) * list_sum({terms}))"
 
 
@@ -113,7 +114,8 @@ WITH cells AS (
 )
 SELECT example_id, position, input_id, position = 0 AS pooled, list(state ORDER BY element) AS state
 FROM (
-    SELECT *, weight + avg(if(mask = 1, weight, NULL)) OVER (PARTITION BY example_id, element) AS state
+    SELECT *,
+           weight + avg(if(mask = 1, weight, NULL)) OVER (PARTITION BY example_id, element) AS state
     FROM cells
 )
 GROUP BY example_id, position, input_id
@@ -134,6 +136,12 @@ FROM embeddings LEFT JOIN (
 ) USING (vec_id)
 """
 
+STORED_STATE_SCORES = f"""
+SELECT vec_id, s[1] AS technology, s[5] AS environment, s[3] AS politics, s[4] AS entertainment,
+       s[6] AS health_wellness
+FROM (SELECT vec_id, [1 / (1 + exp(-x)) FOR x IN activated] AS s FROM ({DENSE_HEAD_OUTPUTS}))
+"""
+
 STORED_VECTOR_SCORES = """
 SELECT vec_id, s[1] AS technology, if(len(s) > 4, s[5], s[2]) AS environment, s[3] AS politics,
        s[4] AS entertainment, s[6] AS health_wellness
@@ -151,14 +159,17 @@ WITH shaped AS (
                 WHEN json_type(value, '$.data') = 'ARRAY' THEN 'frame' END AS form,
            CASE form WHEN 'string' THEN [value]
                      WHEN 'list' THEN json_extract(value, '$[*]')
-                     WHEN 'frame' THEN [json_extract(r, '$[0]') FOR r IN json_extract(value, '$.data[*]')]
+                     WHEN 'frame'
+                     THEN [json_extract(r, '$[0]') FOR r IN json_extract(value, '$.data[*]')]
            END AS items
     FROM (SELECT DISTINCT request_id, try_cast(body AS JSON) AS value FROM scoring_requests)
 )
 SELECT request_id, position, form,
        if(json_type(item) = 'VARCHAR', json_extract_string(item, '$'), NULL) AS text,
        if(text IS NULL, 'not_text', NULL) AS problem
-FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1)::INT - 1 AS position FROM shaped)
+FROM (
+    SELECT *, unnest(items) AS item, generate_subscripts(items, 1)::INT - 1 AS position FROM shaped
+)
 UNION ALL
 SELECT request_id, -1, form, NULL,
        CASE WHEN value IS NULL THEN 'bad_json' WHEN form IS NULL THEN 'bad_form' ELSE 'no_items' END

@@ -31,7 +31,8 @@ taken AS (
     QUALIFY sum(count(*)) OVER (PARTITION BY id ORDER BY sum(weight) / count(*) DESC, sentence)
             - count(*) < 20
 )
-SELECT id, if(document IS NULL, NULL, coalesce(array_to_string(words, ' '), '')) AS generated_summary,
+SELECT id,
+       if(document IS NULL, NULL, coalesce(array_to_string(words, ' '), '')) AS generated_summary,
        if(document IS NULL, NULL, coalesce(len(words), 0))::INT AS summary_words
 FROM articles
 LEFT JOIN (SELECT id, flatten(list(words ORDER BY sentence))[:40] AS words FROM taken GROUP BY id)
@@ -80,7 +81,8 @@ measured AS (
     ]), 0) AS lost
     FROM parts
 )
-SELECT corpus_version, split, count(*) AS documents, count(*) FILTER (len(words) > 512) AS truncated,
+SELECT corpus_version, split, count(*) AS documents,
+       count(*) FILTER (len(words) > 512) AS truncated,
        sum(len(words))::BIGINT AS total_words, sum(len(words[513:]))::BIGINT AS dropped_words,
        sum(lost)::BIGINT AS lost_terms, count(*) FILTER (lost > 0) AS harmed
 FROM measured GROUP BY corpus_version, split

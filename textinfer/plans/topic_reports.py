@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textinfer.jobs.topics import calibrate, train_and_predict
 from textinfer.operators import topic_quality, topic_reports
+from textinfer.operators.calibration import apply_curves
+from textinfer.operators.inference import score_topics
 from textinfer.operators.rows import distinct_tweets, sample_rows
 from textinfer.plans.inputs import Inputs
 from textinfer.session import work_folder
@@ -56,9 +58,10 @@ def topic_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic mix of all tweets, estimated by scoring only a random sample."""
     inputs = Inputs(spark, data_dir)
-    tweets = inputs.tweets()
+    tweets = inputs.table("tweets").where("text IS NOT NULL")
+    population = tweets.selectExpr("count(DISTINCT tweet_id)").scalar()
     shares = topic_reports.topic_shares(inputs.scored(sample_rows(tweets, SAMPLE_SIZE, "tweet_id")))
-    return shares.withColumn("population", tweets.selectExpr("count(*)").scalar()).selectExpr(
+    return shares.withColumn("population", population).selectExpr(
         "topic", "population", "tweets AS sampled", "share"
     )
 
@@ -97,6 +100,15 @@ def calibrate_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibrate(tweets, labels, inputs.topic_model(), work_folder(spark, "curves"))
 
 
+def topic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tweet's probability of each topic, by curves fitted to the labelled tweets."""
+    inputs = Inputs(spark, data_dir)
+    model, labels = inputs.topic_model(), inputs.table("tweet_labels")
+    curves = calibrate(inputs.table("tweets"), labels, model, work_folder(spark, "curves"))
+    scored = score_topics(inputs.tweets().select("tweet_id", "text"), "text", model)
+    return apply_curves(scored, curves).drop("text", *model.classes.columns.values())
+
+
 def train_topic_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's topic according to a head trained on the labelled tweets."""
     inputs = Inputs(spark, data_dir)

@@ -12,7 +12,8 @@ from textinfer.plans.scoring_sql import (
 )
 
 _LABELLED_TOPICS = f"""(
-    SELECT tweet_id, {TOPICS}[[1, 2, 3, 4, 2, 5][label + 1]] AS labelled_topic FROM ({LATEST_LABELS})
+    SELECT tweet_id, {TOPICS}[[1, 2, 3, 4, 2, 5][label + 1]] AS labelled_topic
+    FROM ({LATEST_LABELS})
 )"""
 
 # ``scored`` has one row per tweet, and ``by_topic`` one per tweet and topic.
@@ -69,7 +70,9 @@ GROUP BY hashtag
 
 SCORE_DRIFT = f"""
 WITH {_SCORED},
-binned AS (SELECT day, topic, floor(100 * score)::INT AS bin, count(*) AS n FROM by_topic GROUP BY ALL),
+binned AS (
+    SELECT day, topic, floor(100 * score)::INT AS bin, count(*) AS n FROM by_topic GROUP BY ALL
+),
 cells AS (
     SELECT day, topic, tweets,
            coalesce(sum(tweets) OVER earlier, 0)::BIGINT AS earlier_tweets,
@@ -80,7 +83,9 @@ cells AS (
         FROM binned GROUP BY day, topic
     )
     LEFT JOIN binned USING (day, topic, bin)
-    WINDOW earlier AS (PARTITION BY topic, bin ORDER BY day ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW)
+    WINDOW earlier AS (
+        PARTITION BY topic, bin ORDER BY day ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW
+    )
 )
 SELECT day, topic, tweets, earlier_tweets,
        if(earlier_tweets > 0, sum((p - q) * ln(p / q)), NULL) AS drift

@@ -6,17 +6,18 @@ folders make up the table::
 
     scores/
       _snapshots/00000002.json
-      _write=00000001-<random>/day=2025-03-03/
-      _write=00000002-<random>/day=2025-03-03/
+      _data/_write=00000001-<random>/day=2025-03-03/
+      _data/_write=00000002-<random>/day=2025-03-03/
 
 A stopped write leaves a folder that no snapshot names, so it is simply run again. Nothing is ever
 deleted; ``unused_folders`` lists what a retention policy may remove. Use one writer at a time.
+Plain readers skip ``_data``, so they cannot mistake superseded rows for the table.
 """
 
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
@@ -75,14 +76,19 @@ class ResultTable:
             raise ValueError("a table is revised either by partition or by key, not both")
         self.spark = spark
         self.path = path.rstrip("/")
+        self._data = f"{self.path}/_data"
         declared = StructType.fromDDL(schema).jsonValue() if schema else None
         self._blank = _Snapshot(0, file_format, partition_by, key, declared)
 
     def exists(self) -> bool:
         return self._snapshot().number > 0
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions. Later writes do not affect it."""
+    def read(
+        self,
+        partitions: Iterable[object] | None = None,
+        key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or those of some partitions or keys. Later writes do not show."""
         snapshot = self._snapshot()
         if snapshot.schema is None:
             raise FileNotFoundError(f"no result table at {self.path}")
@@ -91,11 +97,11 @@ class ResultTable:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         columns = [identifier(field["name"]) for field in snapshot.schema["fields"]]
-        rows = self._scan(snapshot, folders).selectExpr(*columns)
+        rows = key_filter(self._scan(snapshot, folders)).selectExpr(*columns)
         if not snapshot.revisions:
             return rows
         # Only the revisions are grouped by key; the bulk of the table is merely filtered.
-        revisions = self._scan(snapshot, snapshot.revisions)
+        revisions = key_filter(self._scan(snapshot, snapshot.revisions))
         newest = F.expr(f"max_by(struct({', '.join(columns)}), {_WRITE}) AS newest")
         revised = revisions.groupBy(snapshot.key).agg(newest).selectExpr("newest.*")
         return revised.unionByName(rows.join(revisions, snapshot.key, "left_anti"))
@@ -141,8 +147,8 @@ class ResultTable:
         snapshot = self._snapshot()
         used = {folder.partition("/")[0] for folder in [*snapshot.folders, *snapshot.revisions]}
         pending = f"{_WRITE}={snapshot.number + 1:08d}"
-        names = files.list_names(self.spark, self.path, prefix=f"{_WRITE}=")
-        return [f"{self.path}/{name}" for name in names if name not in used and name < pending]
+        names = files.list_names(self.spark, self._data, prefix=f"{_WRITE}=")
+        return [f"{self._data}/{name}" for name in names if name not in used and name < pending]
 
     def _snapshot(self) -> _Snapshot:
         latest = files.last_match(self.spark, f"{self.path}/_snapshots/*.json")
@@ -154,8 +160,8 @@ class ResultTable:
         schema = StructType.fromJson(snapshot.schema).add(_WRITE, StringType())
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, snapshot.file_format, schema, basePath=self.path)
+        paths = [f"{self._data}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, snapshot.file_format, schema, basePath=self._data)
 
     def _write(self, rows: DataFrame, current: _Snapshot) -> tuple[_Snapshot, list[str]]:
         """Write rows where no reader looks yet; return the next snapshot and the new folders."""
@@ -164,7 +170,7 @@ class ResultTable:
             raise ValueError(f"{rows.schema.simpleString()} does not match the table {self.path}")
         snapshot = replace(current, number=current.number + 1, schema=schema)
         folder = f"{_WRITE}={snapshot.number:08d}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/{folder}"
+        target = f"{self._data}/{folder}"
         column = snapshot.partition_by
         rows.write.save(target, snapshot.file_format, partitionBy=column)
         if not column:

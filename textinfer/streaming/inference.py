@@ -9,7 +9,8 @@ from textinfer.jobs.daily_scores import HourlyTopicCounts
 from textinfer.jobs.summary_table import SummaryTable
 from textinfer.models.summarizer import Summarizer
 from textinfer.models.topic_model import TopicModel
-from textinfer.operators.inference import ModelUdf, batch_inference, normalize_and_score, summarize
+from textinfer.operators.inference import ModelUdf, batch_inference, summarize
+from textinfer.operators.normalization import normalize_tweets
 from textinfer.operators.signatures import check_encoder_inputs
 from textinfer.streaming.folders import append_to_folder, apply_each_batch
 
@@ -43,8 +44,8 @@ def score_tweets(
     tweets: DataFrame, model: TopicModel, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every arriving tweet's id, normalized text and topic scores to a folder."""
-    scored = normalize_and_score(tweets.select("tweet_id", "text"), "text", model).drop("text")
-    return append_to_folder(scored, output, checkpoint, every)
+    texts = normalize_tweets(tweets, "text", model.emoji_names).select("tweet_id", "normalized")
+    return stream_inference(texts, model.predict, "normalized", None, output, checkpoint, every)
 
 
 def merge_summaries(

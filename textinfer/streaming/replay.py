@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textinfer.functions.sql import identifier
+from textinfer.functions.sql import identifier, literal
 from textinfer.partitioning import spread
 from textinfer.session import work_folder
 from textinfer.sources import files
@@ -20,7 +20,7 @@ def loads_in_arrival_order(feed: DataFrame, loads: int = 2) -> list[DataFrame]:
     if first is None:
         return []
     cuts = [first + (last - first) * load / loads for load in range(1, loads)]
-    reached = ["true", *(f"received_at > TIMESTAMP_NTZ '{cut}'" for cut in cuts), "false"]
+    reached = ["true", *(f"received_at > {literal(cut)}" for cut in cuts), "false"]
     return [feed.where(f"{start} AND NOT {end}") for start, end in pairwise(reached)]
 
 
