@@ -2,8 +2,8 @@ import pytest
 
 from tests.helpers import assert_same_rows
 from textinfer import cli
+from textinfer.jobs.summaries import read_summary_log
 from textinfer.plans import summaries
-from textinfer.sources.run_log import read_run_log
 from textinfer.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def test_options_are_typed(spark, run, awkward, tmp_path):
     paths = {"input_path": awkward.path("articles"), "log_path": tmp_path}
     run("summarize-split", "--no-do-sample", run_id="short", min_length=2, max_length=4, **paths)
 
-    row = read_run_log(spark, str(tmp_path)).first()
+    row = read_summary_log(spark, str(tmp_path)).first()
     assert (row.min_length, row.max_length, row.truncation, row.do_sample) == (2, 4, True, False)
 
 

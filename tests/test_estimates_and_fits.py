@@ -180,3 +180,9 @@ def test_training_on_a_few_tweets_that_lack_one_topic(spark, awkward_dir):
     assert len(rows) == 60
     assert all(0.2 <= row.confidence <= 1 for row in rows)
     assert {row.predicted_topic for row in rows} <= set(TOPICS) - {"Politics"}
+
+
+def test_training_without_labels_gives_even_odds(awkward, topic_model, tmp_path):
+    tweets, no_labels = awkward.table("tweets"), awkward.table("tweet_labels").limit(0)
+    rows = train_and_predict(tweets, no_labels, topic_model, str(tmp_path)).collect()
+    assert {row[1:] for row in rows} == {("unlabelled", None, "Technology", 0.2)}

@@ -1,6 +1,8 @@
 """Streams and day-by-day loads, with restarts, repeats and late rows."""
 
+import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,6 +48,8 @@ def test_restarts_lose_and_double_no_row(spark, topic_model, folders):
     tweets(spark, (1, 0), (2, 0)).write.parquet(f"{inbox}/first")
     catch_up()
     tweets(spark, (2, 0), (3, -400)).write.parquet(f"{inbox}/second")
+    for written_long_ago in data_files(Path(inbox, "second")):
+        os.utime(written_long_ago, (1e9, 1e9))
     catch_up()
     catch_up()
 

@@ -7,6 +7,7 @@ from tests.helpers import assert_same_rows, data_files, table
 from textinfer.sources import files
 from textinfer.sources.corpus import read_corpus, write_corpus
 from textinfer.sources.results import ResultTable, write_results
+from textinfer.sources.run_log import log_predictions, read_run_log
 from textinfer.sources.tables import read_table
 
 SCHEMA = "id int, part string"
@@ -114,6 +115,18 @@ def test_misuse_is_refused(spark, tmp_path):
         write_results(rows(spark), str(tmp_path), "ignore")
 
 
+def test_runs_with_other_columns_and_settings_share_a_log(spark, tmp_path):
+    calls = table(spark, [(1, "in", None, "Shorten:")], "n int, a string, b string, c string")
+    columns = {"key": "n", "input_column": "a", "output_column": "b"}
+    log_predictions(calls, str(tmp_path), "plain", {}, **columns)
+    log_predictions(calls, str(tmp_path), "prompted", {"top_p": 0.9}, prompt_column="c", **columns)
+
+    assert read_run_log(spark, str(tmp_path)).orderBy("run_id").collect() == [
+        ("plain", "1", "in", None, "", {}),
+        ("prompted", "1", "in", None, "Shorten:", {"top_p": "0.9"}),
+    ]
+
+
 def test_a_corpus_split_is_read_from_its_own_files_only(spark, awkward, tmp_path):
     articles, path = awkward.table("articles"), str(tmp_path / "corpus")
     write_corpus(articles, path)

@@ -10,12 +10,13 @@ from tests import brute_force
 from tests.awkward_tables import prose
 from tests.helpers import assert_same_rows, plan_of, setting, table
 from textinfer.jobs.summaries import (
+    read_summary_log,
     run_model_path,
     summarize_split,
     summarize_table,
     validate_staging,
 )
-from textinfer.models.extractive import pick_sentences
+from textinfer.models.extractive import WeighedWords
 from textinfer.models.generation import SummarySettings
 from textinfer.models.pretrained import generate
 from textinfer.models.signature import SignatureError
@@ -24,7 +25,6 @@ from textinfer.models.summarizer import Summarizer
 from textinfer.operators.inference import batch_inference, model_udf, summarize
 from textinfer.operators.summary_quality import with_overlap
 from textinfer.plans import summaries
-from textinfer.sources.run_log import read_run_log
 from textinfer.sources.tables import read_table
 
 
@@ -54,7 +54,8 @@ def assert_valid_summary(row, document: str | None, bounds=SummarySettings()) ->
 @given(st.lists(st.none() | st.text("aAbÉé.!? \n ", max_size=80), max_size=5))
 def test_sentence_picking_matches_the_slow_version(documents):
     bounds = SummarySettings(3, 6, truncation=True, do_sample=False)
-    results = pick_sentences(pa.array(documents, pa.string()), np.zeros(len(documents)), bounds)
+    words = WeighedWords(pa.array(documents, pa.string()), truncation=True)
+    results = words.summarize(np.zeros(len(documents)), bounds)
     assert [result and result["summary_text"] for result in results.to_pylist()] == [
         document and brute_force.extractive_summary(document, 3, 6) for document in documents
     ]
@@ -62,7 +63,7 @@ def test_sentence_picking_matches_the_slow_version(documents):
 
 def test_sentences_are_drawn_in_proportion_to_their_scores():
     documents = pa.array(["a. b. b. b."] * 20_000)
-    results = pick_sentences(documents, np.arange(len(documents)), SummarySettings(1, 1))
+    results = WeighedWords(documents, True).summarize(np.arange(20_000), SummarySettings(1, 1))
     drawn = results.field("summary_text").to_pylist()
     assert drawn.count("a.") / len(drawn) == pytest.approx(1 / 10, abs=0.01)
 
@@ -184,7 +185,7 @@ def test_runs_share_a_log_without_disturbing_each_other(spark, awkward, tmp_path
     summarize_split(spark, *paths, "007")
 
     assert first and second
-    assert_same_rows(read_run_log(spark, str(tmp_path)), first + second)
+    assert_same_rows(read_summary_log(spark, str(tmp_path)), first + second)
     manifest = read_manifest(spark, run_model_path(str(tmp_path), "a/b=c *"))
     assert manifest.settings["settings"]["max_length"] == 25 and manifest.input_example
     assert [field.data_type for field in manifest.signature.outputs] == ["string"]

@@ -17,7 +17,7 @@ from textinfer.jobs.topics import score_table
 from textinfer.jobs.tweets import embed_tensors
 from textinfer.models import sharing
 from textinfer.models.custom import CustomModel, save_custom_model
-from textinfer.models.encoder import activate
+from textinfer.models.encoder import TokenTable, activate
 from textinfer.models.pretrained import open_network
 from textinfer.models.signature import Field, Signature, SignatureError
 from textinfer.models.store import read_manifest
@@ -156,6 +156,11 @@ def test_missing_weights_are_reported(awkward, texts):
         score_topics(texts, None, awkward.topic_model("topic_model/99"))
 
 
+def test_a_vocabulary_larger_than_the_token_table_is_reported():
+    with pytest.raises(ValueError, match="3 token rows"):
+        TokenTable(np.ones((3, 2))).pool(np.array([[0, 3]]), np.array([[True, True]]))
+
+
 def test_a_custom_model_brings_its_files_and_loads_once(spark, tmp_path, remote_folder):
     class Scaled(CustomModel):
         loads = 0

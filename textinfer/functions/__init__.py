@@ -5,5 +5,6 @@ text, so functions nest freely and fit ``selectExpr``, ``F.expr`` and ``spark.sq
 
     tweets.selectExpr("tweet_id", f"{split_clitics(fold_punctuation('text'))} AS text")
 
-Spark parses such an expression in one call, however large it is.
+Spark parses such an expression in one call, however large it is. To apply a function to a
+``Column`` instead, use ``sql.on_column``.
 """

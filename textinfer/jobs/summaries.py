@@ -87,7 +87,19 @@ def summarize_split(
     articles = spread(read_table(spark, input_path).where(wanted))
     params = {"hf_model_name": model.name, **asdict(model.settings)}
     log_predictions(summarize(articles, "document", model, "id"), log_path, run_id, params)
-    return read_run_log(spark, log_path).where(f"run_id = {literal(run_id)}")
+    return read_summary_log(spark, log_path).where(f"run_id = {literal(run_id)}")
+
+
+def read_summary_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The log that ``summarize_split`` writes, with each setting as a column of its own type."""
+    return read_run_log(spark, log_path).selectExpr(
+        "* EXCEPT (params)",
+        "params.hf_model_name",
+        "int(params.min_length) AS min_length",
+        "int(params.max_length) AS max_length",
+        "boolean(params.truncation) AS truncation",
+        "boolean(params.do_sample) AS do_sample",
+    )
 
 
 def run_model_path(log_path: str, run_id: str) -> str:

@@ -71,8 +71,11 @@ class TokenTable:
 
     def mean(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Sums run in position order, so a text's result does not depend on its batch."""
+        zero_row = len(self.rows) - 1
+        if np.any((ids < 0) | (ids >= zero_row)):
+            raise ValueError(f"ids must fit the encoder's {zero_row} token rows")
         total = np.zeros((len(ids), self.rows.shape[1]))
-        counted = np.where(mask, ids, len(self.rows) - 1)
+        counted = np.where(mask, ids, zero_row)
         for block in _blocks(*total.shape):
             for position in counted[block].T:
                 total[block] += self.rows.take(position, axis=0)
@@ -123,6 +126,11 @@ class Encoder:
     def from_table(cls, model_weights: DataFrame, model_uri: str) -> "Encoder":
         return cls(model_weights.where(f"model_uri = {literal(model_uri)}").drop("model_uri"))
 
+    @functools.cached_property
+    def width(self) -> int:
+        """The number of elements in a state."""
+        return self.weights.selectExpr("array_size(weights)").first()[0]
+
     @functools.cached_property
     def signature(self) -> Signature:
         outputs = self.weights.where("tensor = 'dense'").count()

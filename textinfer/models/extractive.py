@@ -35,30 +35,41 @@ def _subdivide(bounds: np.ndarray, longest: int) -> np.ndarray:
     return np.append(np.flatnonzero(place_in_part % longest == 0), bounds[-1])
 
 
-def pick_sentences(documents: pa.Array, seeds: np.ndarray, settings: SummarySettings) -> pa.Array:
-    """One result record per document. A document under ``min_length`` words comes back whole."""
-    read = split_words(documents, INPUT_WINDOW if settings.truncation else None)
-    words, first_word = read.flatten(), read.offsets.to_numpy()
-    row_of_word = pc.list_parent_indices(read).to_numpy()
-    folded = pc.ascii_lower(words).dictionary_encode()
-
-    bounds = _sentence_bounds(folded, first_word)
-    if settings.do_sample:
-        # Otherwise only the opening of an overlong sentence could ever be drawn.
-        bounds = _subdivide(bounds, settings.max_length)
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    rows = row_of_word[starts]
-
-    priority = np.add.reduceat(_frequencies(folded, row_of_word), starts) / sizes
-    if settings.do_sample:
-        priority = np.log(uniform(seeds[rows], starts - first_word[rows])) / priority
-    order = np.lexsort((-priority, rows))
-    words_in_better_sentences = np.cumsum(sizes[order]) - sizes[order] - first_word[rows]
-    taken = np.empty(len(order), bool)
-    taken[order] = words_in_better_sentences < settings.min_length
-
-    chosen = np.repeat(taken, sizes)
-    per_document = np.bincount(row_of_word[chosen], minlength=len(documents))
-    summaries = pc.list_slice(as_lists(words.filter(chosen), per_document), 0, settings.max_length)
-    fields = [pc.binary_join(summaries, " "), list_sizes(read), list_sizes(summaries)]
-    return pa.StructArray.from_arrays(fields, RESULT.names, mask=documents.is_null())
+class WeighedWords:
+    """The words of a batch of documents, from which any number of summaries can be picked."""
+
+    def __init__(self, documents: pa.Array, truncation: bool) -> None:
+        read = split_words(documents, INPUT_WINDOW if truncation else None)
+        self.nulls = documents.is_null()
+        self.words, self.first_word = read.flatten(), read.offsets.to_numpy()
+        self.row_of_word = pc.list_parent_indices(read).to_numpy()
+        folded = pc.ascii_lower(self.words).dictionary_encode()
+        self.weights = _frequencies(folded, self.row_of_word)
+        self.sentence_bounds = _sentence_bounds(folded, self.first_word)
+
+    def _choose(self, seeds: np.ndarray, settings: SummarySettings) -> np.ndarray:
+        """Which words lie in the best sentences that together reach ``min_length``."""
+        bounds = self.sentence_bounds
+        if settings.do_sample:
+            # Otherwise only the opening of an overlong sentence could ever be drawn.
+            bounds = _subdivide(bounds, settings.max_length)
+        starts, sizes = bounds[:-1], np.diff(bounds)
+        rows = self.row_of_word[starts]
+
+        priority = np.add.reduceat(self.weights, starts) / sizes
+        if settings.do_sample:
+            priority = np.log(uniform(seeds[rows], starts - self.first_word[rows])) / priority
+        order = np.lexsort((-priority, rows))
+        words_in_better_sentences = np.cumsum(sizes[order]) - sizes[order] - self.first_word[rows]
+        taken = np.empty(len(order), bool)
+        taken[order] = words_in_better_sentences < settings.min_length
+        return np.repeat(taken, sizes)
+
+    def summarize(self, seeds: np.ndarray, settings: SummarySettings) -> pa.Array:
+        """One result record per document. One under ``min_length`` words comes back whole."""
+        chosen = self._choose(seeds, settings)
+        per_document = np.bincount(self.row_of_word[chosen], minlength=len(self.nulls))
+        picked = as_lists(self.words.filter(chosen), per_document)
+        summaries = pc.list_slice(picked, 0, settings.max_length)
+        fields = [pc.binary_join(summaries, " "), np.diff(self.first_word), list_sizes(summaries)]
+        return pa.StructArray.from_arrays(fields, RESULT.names, mask=self.nulls)

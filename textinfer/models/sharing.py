@@ -8,7 +8,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any, Protocol
-from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,11 +52,11 @@ def share_files(spark: SparkSession, path: str, load: Callable[[Path], Any]) ->
 
     A ``file:`` path is taken to be mounted everywhere; anything else is fetched per executor.
     """
-    location = urlparse(files.qualified(spark, path))
-    if location.scheme == "file":
-        return _SharedFiles(location.path, False, load)
-    spark.sparkContext.addFile(location.geturl(), recursive=True)
-    return _SharedFiles(Path(location.path).name, True, load)
+    location = files.qualified(spark, path)
+    if location.startswith("file:"):
+        return _SharedFiles(location.removeprefix("file:"), False, load)
+    spark.sparkContext.addFile(location, recursive=True)
+    return _SharedFiles(Path(location).name, True, load)
 
 
 def share_table(table: DataFrame, build: Callable[[pa.Table], Any]) -> Shared:

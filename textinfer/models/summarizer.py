@@ -1,17 +1,17 @@
 """A summarizer with its inference settings, either pretrained or working without weights."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cache, partial
 from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import Column, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from textinfer.functions.sql import exprs
 from textinfer.models.batches import batch_udf
-from textinfer.models.extractive import pick_sentences
+from textinfer.models.extractive import WeighedWords
 from textinfer.models.generation import RESULT, SummarySettings
 from textinfer.models.pretrained import Seq2Seq
 from textinfer.models.sharing import share_files
@@ -67,23 +67,12 @@ class Summarizer:
         stored = {**manifest.settings, "settings": SummarySettings(**manifest.settings["settings"])}
         return cls(**stored, export=f"{path}/{manifest.folder}" if manifest.folder else None)
 
-    def _udf(self) -> Callable[..., Column]:
-        settings = self.settings
-        network = self.export and share_files(SparkSession.active(), self.export, Seq2Seq)
-
-        def summarize(documents: pa.Array, seeds: pa.Array) -> pa.Array:
-            write = network.value if network else pick_sentences
-            return write(documents, seeds.to_numpy(), settings)
-
-        return batch_udf(summarize, from_arrow_type(RESULT), BATCH_ROWS)
-
     def result(self, document: str, key: str | None = None) -> Column:
         """A record of ``summary_text``, ``input_length`` and ``summary_length``.
 
         Sampling follows ``key``. Without one, equal documents get equal summaries.
         """
-        row_seed = f"xxhash64({self.seed}L, {key or document})" if self.settings.do_sample else "0L"
-        return self._udf()(F.expr(document), F.expr(row_seed))
+        return results_of([self], document, key)["model_0"]
 
     def predict(self, document: str, key: str | None = None) -> Column:
         """The summary alone."""
@@ -91,3 +80,30 @@ class Summarizer:
 
 
 EXTRACTIVE = Summarizer(SummarySettings(do_sample=False))
+
+
+def results_of(models: Sequence[Summarizer], document: str, key: str | None = None) -> Column:
+    """A struct of each model's ``result``, as ``model_0``, ``model_1`` and so on.
+
+    A document is sent to Python and split into words once, however many models summarize it.
+    """
+    spark = SparkSession.active()
+    networks = [model.export and share_files(spark, model.export, Seq2Seq) for model in models]
+    all_settings = [model.settings for model in models]
+    result_type = pa.struct({f"model_{place}": RESULT for place in range(len(models))})
+
+    def summarize(documents: pa.Array, *row_seeds: pa.Array) -> pa.Array:
+        words = cache(partial(WeighedWords, documents))
+        results = [
+            network.value(documents, seeds.to_numpy(), settings)
+            if network
+            else words(settings.truncation).summarize(seeds.to_numpy(), settings)
+            for network, settings, seeds in zip(networks, all_settings, row_seeds)
+        ]
+        return pa.StructArray.from_arrays(results, result_type.names)
+
+    seeds = (
+        f"xxhash64({model.seed}L, {key or document})" if model.settings.do_sample else "0L"
+        for model in models
+    )
+    return batch_udf(summarize, from_arrow_type(result_type), BATCH_ROWS)(*exprs(document, *seeds))

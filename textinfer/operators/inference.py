@@ -13,7 +13,7 @@ from textinfer.models.custom import CustomModel, PackagedModel, save_custom_mode
 from textinfer.models.encoder import Encoder
 from textinfer.models.signature import Signature, text_column
 from textinfer.models.store import read_manifest
-from textinfer.models.summarizer import Summarizer
+from textinfer.models.summarizer import Summarizer, results_of
 from textinfer.models.tokenizer import Tokenizer
 from textinfer.models.topic_model import TopicModel
 from textinfer.operators.normalization import normalize_tweets
@@ -79,15 +79,13 @@ def summarize_with_each(
     Each model comes with the constant columns that tell its rows apart.
     """
     document, row_key = identifier(text_column(df, text)), key and identifier(key)
-    results, rows = {}, []
-    for place, (model, constants) in enumerate(models):
-        name = f"_result_{place}"
-        results[name] = model.result(document, row_key)
-        labels = {column: literal(value) for column, value in constants.items()}
-        rows.append(labels | _summary_columns(name, model))
-    return df.withColumns(results).selectExpr(
-        f"* EXCEPT ({', '.join(results)})", f"inline({records(rows)})"
+    results = results_of([model for model, _ in models], document, row_key)
+    rows = records(
+        {column: literal(value) for column, value in constants.items()}
+        | _summary_columns(f"_results.model_{place}", model)
+        for place, (model, constants) in enumerate(models)
     )
+    return df.withColumn("_results", results).selectExpr("* EXCEPT (_results)", f"inline({rows})")
 
 
 def _summary_columns(result: str, model: Summarizer) -> dict[str, str]:

@@ -5,6 +5,7 @@ pass sums second moments of the pooled states; the states themselves never leave
 second pass picks the temperature that makes the head's probabilities honest (Guo et al., 2017).
 """
 
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from textinfer.models.tokenizer import Tokenizer
 from textinfer.models.topic_head import TopicHead
 from textinfer.partitioning import persisted
 
+logger = logging.getLogger(__name__)
+
 MIN_SHRINKAGE = 0.1
 TEMPERATURES = tuple(2 ** (step / 2) for step in range(-1, 9))
 
@@ -31,7 +34,7 @@ _TINY = 1e-9
 
 
 def _sum_matrices(rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """The sum of ``matrix_of`` over all batches, added up per task and then row by row."""
+    """The sum of a square matrix over all batches, added up per task and then row by row."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(
@@ -52,9 +55,7 @@ def _sum_matrices(rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndar
         .sort_by("place")["sums"]
         .combine_chunks()
     )
-    if not len(summed):
-        raise ValueError("there are no examples to train on")
-    return to_matrix(summed, len(summed[0]))
+    return to_matrix(summed, len(summed))
 
 
 def _discriminant(moments: np.ndarray, topics: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +103,11 @@ def train_head(
     with persisted(prepared) as examples:
         # Every task sends one full matrix, so there should be no more tasks than cores.
         cores = labelled.sparkSession.sparkContext.defaultParallelism
-        matrix, bias = _discriminant(_sum_matrices(examples.coalesce(cores), moments), topics)
+        summed = _sum_matrices(examples.coalesce(cores), moments)
+        if not summed.size:
+            logger.warning("no labelled examples; the head finds all topics equally likely")
+            return TopicHead(classes, np.zeros((topics, encoder.width)), np.zeros(topics))
+        matrix, bias = _discriminant(summed, topics)
         logits = encoder.project_text("text", as_is, matrix, bias)
         temperature = _best_temperature(examples.withColumn("logits", logits))
     return TopicHead(classes, matrix / temperature, bias / temperature)

@@ -15,7 +15,8 @@ ROW_GROUP_BYTES = 128 * MEGABYTE
 
 MAX_BROADCAST_JOIN_BYTES = 10 * MEGABYTE
 MAX_BROADCAST_KEYS = 2_000_000
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 500
+MAX_SALTS = 50_000
 
 # A key outside the busiest 10,000 has under 0.01% of the rows, and is joined without salt.
 MAX_SALTED_KEYS = 10_000
@@ -76,7 +77,8 @@ def lookup_join(
     """Join facts, in which any key may be very frequent, to a table with one row per key.
 
     A small dimension is broadcast. Otherwise the facts of each busy key are split by ``row_id``
-    into groups of about ``rows_per_salt``, and its dimension row is repeated once per group.
+    into groups of about ``rows_per_salt``, or larger ones for the very busiest keys, and the key's
+    dimension row is repeated once per group.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
@@ -84,10 +86,11 @@ def lookup_join(
         return facts.join(F.broadcast(dimension), key, how)
     busy_keys = F.broadcast(
         facts.groupBy(key)
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), key)
+        .agg(F.expr("count(*) AS _rows"))
+        .where(f"_rows > {rows_per_salt}")
+        .orderBy(F.desc("_rows"), key)
         .limit(MAX_SALTED_KEYS)
+        .select(key, F.expr(f"int(least(ceil(_rows / {rows_per_salt}), {MAX_SALTS})) AS _salts"))
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:

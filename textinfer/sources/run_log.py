@@ -1,5 +1,6 @@
 """The log of inference runs: each run's settings once, and every input, output and prompt."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,13 @@ def log_predictions(
         f"{identifier(output_column)} AS output_text",
         f"{identifier(prompt_column) if prompt_column else literal('')} AS prompt",
     )
-    values = (f"{literal(value)} AS {identifier(name)}" for name, value in params.items())
-    settings = spark.sql(f"SELECT {', '.join([run, *values])}")
+    as_map = f"from_json({literal(json.dumps(dict(params)))}, 'map<string, string>')"
+    settings = spark.sql(f"SELECT {run}, {as_map} AS params")
     _table(spark, path, "predictions").overwrite_partitions(rows)
     _table(spark, path, "runs").overwrite_partitions(settings)
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
-    """Every prediction of the completely logged runs, with its run's settings."""
+    """Every prediction of the completely logged runs, with its run's settings as ``params``."""
     predictions, runs = (_table(spark, path, name).read() for name in ("predictions", "runs"))
     return lookup_join(predictions, runs, "run_id", "id")

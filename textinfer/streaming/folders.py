@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 MAX_BYTES_PER_BATCH = 2**40
 
+# By default Spark skips a file that was written a week before the newest one it has seen.
+ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -18,7 +21,12 @@ def read_arrivals(
 ) -> DataFrame:
     """The files that arrive anywhere under a folder. A backlog is worked off in bounded batches."""
     return spark.readStream.load(
-        inbox, file_format, schema, recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch
+        inbox,
+        file_format,
+        schema,
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=max_bytes_per_batch,
+        maxFileAge=ANY_AGE,
     )
 
 
