@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, expressions_of, plan_of, setting
 from textinfer import partitioning
-from textinfer.partitioning import lookup_join, spread
+from textinfer.partitioning import lookup_join, narrow_to, spread, without_keys
 from textinfer.plans import encoding, normalization, run_reports, scoring, summaries, topic_reports
 from textinfer.session import shared_folder, work_folder
 
@@ -118,6 +118,29 @@ def test_a_lookup_splits_a_dominant_key(spark, large_inputs, how):
     assert tasks.value_counts(normalize=True).max() < 0.25
 
 
+def test_a_small_load_narrows_a_table_without_shuffling_it(spark, large_inputs, tmp_path):
+    spark.range(100).write.parquet(path := str(tmp_path / "table"))
+    stored, load = spark.read.parquet(path), spark.range(10, 31, 10)
+    narrowed, rest = narrow_to(load, "id")(stored), without_keys(stored, load, "id")
+
+    assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,30)" in plan_of(narrowed)
+    assert "SortMergeJoin" not in plan_of(narrowed) + plan_of(rest)
+    assert_same_rows(narrowed, load)
+    assert_same_rows(narrowed.union(rest), stored)
+    assert narrow_to(load.limit(0), "id")(stored).isEmpty()
+
+
+def test_the_keys_of_a_large_load_are_not_broadcast(spark, large_inputs, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_JOIN_BYTES", 0)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 2)
+    stored, load = spark.range(100), spark.range(10, 31, 10)
+    narrowed, rest = narrow_to(load, "id")(stored), without_keys(stored, load, "id")
+
+    assert "Broadcast" not in plan_of(narrowed) + plan_of(rest)
+    assert_same_rows(narrowed, spark.range(10, 31))
+    assert_same_rows(rest.union(load), stored)
+
+
 def test_working_data_goes_to_the_shared_folder(spark):
     first, second = work_folder(spark, "job"), work_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -1,3 +1,4 @@
+import importlib
 import math
 import shutil
 
@@ -36,6 +37,17 @@ from textinfer.sources.tables import read_table
 
 TEXT_TO_VALUE = Signature((Field("text", "string"),), (Field("value", "double"),))
 
+PRIVATE_MODULE = """
+from textinfer.models.custom import CustomModel
+
+def measure(text):
+    return float(len(text))
+
+class Lengths(CustomModel):
+    def predict(self, texts):
+        return texts.map(measure).to_frame("value")
+"""
+
 
 @pytest.fixture(scope="module")
 def texts(spark):
@@ -189,6 +201,15 @@ def test_a_custom_model_brings_its_files_and_loads_once(spark, tmp_path, remote_
     assert_same_rows(values, [(text, None if text is None else 1.5 * len(text)) for text in inputs])
 
 
+def test_a_custom_model_brings_the_code_of_its_module(spark, tmp_path, monkeypatch):
+    (tmp_path / "private_model.py").write_text(PRIVATE_MODULE)
+    monkeypatch.syspath_prepend(tmp_path)
+    model = importlib.import_module("private_model").Lengths()
+
+    udf = custom_model_udf(spark, model, TEXT_TO_VALUE)
+    assert batch_inference(table(spark, [("abc",)], "text string"), udf).collect() == [("abc", 3.0)]
+
+
 def test_a_custom_model_must_answer_every_row(spark, texts):
     class Forgetful(CustomModel):
         def predict(self, texts):

@@ -27,11 +27,11 @@ def _days(rows: DataFrame) -> list[date]:
     return [row.day for row in days]
 
 
-def _not_stored(arrived: DataFrame, table: ResultTable, days: list[date]) -> DataFrame:
+def _not_stored(arrived: DataFrame, table: ResultTable) -> DataFrame:
     """The distinct tweets that a table lacks. Copies share their day, so other days go unread."""
     if not table.exists():
         return distinct_tweets(arrived)
-    stored = table.read(days, narrow_to(arrived, "tweet_id"))
+    stored = table.read(_days(arrived), narrow_to(arrived, "tweet_id"))
     return distinct_tweets(arrived).join(stored, "tweet_id", "left_anti")
 
 
@@ -52,7 +52,7 @@ class DailyScores:
     def load(self, tweets: DataFrame, name: str) -> None:
         """Score the tweets that are not stored yet, and rewrite only the days they belong to."""
         arrived = _with_day(tweets)
-        with persisted(_not_stored(arrived, self.storage, _days(arrived))) as new:
+        with persisted(_not_stored(arrived, self.storage)) as new:
             if days := _days(new):
                 scored = score_topics(new, "text", self.model).withColumn("load", F.lit(name))
                 whole_days = self.storage.read(days).unionByName(scored.drop("created_at", "text"))
@@ -102,7 +102,7 @@ class HourlyTopicCounts:
         arrived, classes = _with_day(tweets), self.model.classes
         if not (days := _days(arrived)):
             return
-        new = _not_stored(arrived, self.seen, days)
+        new = _not_stored(arrived, self.seen)
         tagged = score_topics(new, "text", self.model).selectExpr(
             "day",
             "hour(created_at) AS hour",

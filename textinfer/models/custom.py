@@ -2,6 +2,7 @@
 
 import abc
 import functools
+import inspect
 from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -45,6 +46,16 @@ class CustomModel(abc.ABC):
         return outputs
 
 
+def _pickled(model: CustomModel) -> bytes:
+    """The model with the code of its own module, which executors then do not need to have."""
+    module = inspect.getmodule(type(model))
+    cloudpickle.register_pickle_by_value(module)
+    try:
+        return cloudpickle.dumps(model)
+    finally:
+        cloudpickle.unregister_pickle_by_value(module)
+
+
 def save_custom_model(
     spark: SparkSession,
     path: str,
@@ -57,7 +68,7 @@ def save_custom_model(
     artifacts = artifacts or {}
 
     def write_files(folder: str) -> None:
-        files.publish_bytes(spark, f"{folder}/{_CODE_FILE}", cloudpickle.dumps(model))
+        files.publish_bytes(spark, f"{folder}/{_CODE_FILE}", _pickled(model))
         for name, source in artifacts.items():
             files.copy(spark, source, f"{folder}/{_ARTIFACTS_FOLDER}/{name}")
 

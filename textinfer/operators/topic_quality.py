@@ -1,4 +1,4 @@
-"""Judging topic scores by the annotators' ``labelled_topic``."""
+"""Evaluating topic scores against the annotators' ``labelled_topic``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -26,6 +26,9 @@ from textinfer.partitioning import persisted
 
 logger = logging.getLogger(__name__)
 
+# Each task sends one full matrix into the shuffle, however few rows it had.
+MAX_SUMMING_TASKS = 10_000
+
 MIN_SHRINKAGE = 0.1
 TEMPERATURES = tuple(2 ** (step / 2) for step in range(-1, 9))
 
@@ -48,7 +51,8 @@ def _sum_matrices(rows: DataFrame, matrix_of: Callable[[pa.RecordBatch], np.ndar
 
     ship_package(rows.sparkSession)
     summed = (
-        rows.mapInArrow(task_sum, "place int, sums array<double>")
+        rows.coalesce(MAX_SUMMING_TASKS)
+        .mapInArrow(task_sum, "place int, sums array<double>")
         .groupBy("place")
         .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"))
         .toArrow()
@@ -101,9 +105,7 @@ def train_head(
         .withColumn("text", tokenizer.prepared("text"))
     )
     with persisted(prepared) as examples:
-        # Every task sends one full matrix, so there should be no more tasks than cores.
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        summed = _sum_matrices(examples.coalesce(cores), moments)
+        summed = _sum_matrices(examples, moments)
         if not summed.size:
             logger.warning("no labelled examples; the head finds all topics equally likely")
             return TopicHead(classes, np.zeros((topics, encoder.width)), np.zeros(topics))

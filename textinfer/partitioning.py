@@ -53,15 +53,28 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def narrow_to(load: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter that spares a large table the shuffle of rows that a small load cannot match.
+    """A filter that drops rows of a large table which a load cannot match, ahead of a join.
 
-    If the load's keys are few enough to broadcast, the table keeps only those. Otherwise it is
-    left whole, and the join that follows does the work.
+    The range of the load's keys reaches the scan, which skips whole row groups. If the keys are
+    few enough to broadcast, only their own rows are left, and the join has little to shuffle.
     """
     keys = load.select(key).distinct()
-    if input_bytes(load) > MAX_BROADCAST_JOIN_BYTES and keys.count() > MAX_BROADCAST_KEYS:
-        return lambda table: table
-    return lambda table: table.join(F.broadcast(keys), key, "left_semi")
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+
+    def narrow(table: DataFrame) -> DataFrame:
+        in_range = table.where(F.col(key).between(lowest, highest))
+        if count > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(keys), key, "left_semi")
+
+    return narrow
+
+
+def without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in ``unwanted``. The table is shuffled only if those are many."""
+    keys = unwanted.select(key)
+    few = input_bytes(unwanted) <= MAX_BROADCAST_JOIN_BYTES or keys.count() <= MAX_BROADCAST_KEYS
+    return table.join(F.broadcast(keys) if few else keys.distinct(), key, "left_anti")
 
 
 def lookup_join(

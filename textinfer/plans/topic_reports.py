@@ -1,4 +1,4 @@
-"""Queries that report on topic scores and judge them by the annotators' labels.
+"""Queries that report on topic scores and compare them with the annotators' labels.
 
 All of them count a repeated tweet once and leave out tweets without text.
 """

@@ -13,6 +13,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Errors in SQL text already quote it, so the costly tracking of Python call sites adds little.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A megabyte of text is seconds of model time, so small shuffle partitions are worth keeping.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }

@@ -9,9 +9,11 @@ folders make up the table::
       _data/_write=00000001-<random>/day=2025-03-03/
       _data/_write=00000002-<random>/day=2025-03-03/
 
-A stopped write leaves a folder that no snapshot names, so it is simply run again. Nothing is ever
-deleted; ``unused_folders`` lists what a retention policy may remove. Use one writer at a time.
-Plain readers skip ``_data``, so they cannot mistake superseded rows for the table.
+A stopped write leaves a folder that no snapshot names, so it is simply run again. Plain readers
+skip ``_data``, so they cannot mistake superseded rows for the table. Use one writer at a time.
+
+Nothing is ever deleted. A retention policy may remove the ``unused_folders`` and all snapshot
+files but the last.
 """
 
 import json
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from textinfer.functions.sql import identifier
+from textinfer.partitioning import without_keys
 from textinfer.sources import files
 
 # Formats that bring their own transaction log, and are therefore written directly.
@@ -94,6 +97,8 @@ class ResultTable:
             raise FileNotFoundError(f"no result table at {self.path}")
         folders = snapshot.folders
         if partitions is not None:
+            if not snapshot.partition_by:
+                raise ValueError(f"{self.path} is not partitioned")
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
         columns = [identifier(field["name"]) for field in snapshot.schema["fields"]]
@@ -104,7 +109,7 @@ class ResultTable:
         revisions = key_filter(self._scan(snapshot, snapshot.revisions))
         newest = F.expr(f"max_by(struct({', '.join(columns)}), {_WRITE}) AS newest")
         revised = revisions.groupBy(snapshot.key).agg(newest).selectExpr("newest.*")
-        return revised.unionByName(rows.join(revisions, snapshot.key, "left_anti"))
+        return revised.unionByName(without_keys(rows, revisions, snapshot.key))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; stored files stay as they are."""
@@ -118,18 +123,20 @@ class ResultTable:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others untouched."""
-        if not self._snapshot().partition_by:
+        current = self._snapshot()
+        if not current.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
-        snapshot, written = self._write(rows, self._snapshot())
+        snapshot, written = self._write(rows, current)
         replaced = set(map(_partition_of, written))
         kept = [folder for folder in snapshot.folders if _partition_of(folder) not in replaced]
         self._publish(replace(snapshot, folders=[*kept, *written]))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace by key, writing only ``rows``, which must be unique in the key."""
-        if not self._snapshot().key:
+        current = self._snapshot()
+        if not current.key:
             raise ValueError(f"{self.path} has no key")
-        snapshot, written = self._write(rows, self._snapshot())
+        snapshot, written = self._write(rows, current)
         self._publish(replace(snapshot, revisions=[*snapshot.revisions, *written]))
 
     def compact(self, max_folders: int = 1) -> None:
