@@ -18,13 +18,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            # Hundreds of tiny jobs finish sooner with small pages and the quick compiler alone.
+            # Hundreds of tiny jobs finish sooner with small memory pages and cached code.
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.sql.codegen.cache.maxEntries": "500",
             # Days and hours must come out in UTC whatever the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

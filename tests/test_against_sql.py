@@ -1,5 +1,8 @@
 """Every query with an exact result, against an independent statement of it in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -75,25 +78,26 @@ STATEMENTS = {
     streams.stream_signature_violations: streams_sql.OUTCOME_COUNTS,
 }
 
-CASES = [
-    pytest.param(folder, query, id=f"{folder}-{query.__name__}")
-    for folder in ("awkward_dir", "small_dir", "empty_dir")
-    for query in STATEMENTS
-    if (folder, query) != ("empty_dir", summaries.read_corpus_split)
-]
-
-
-def test_an_empty_corpus_has_no_training_split(spark, empty_dir):
-    with pytest.raises(LookupError, match="unknown corpus_version"):
-        summaries.read_corpus_split(spark, empty_dir)
-
 
-@pytest.mark.parametrize(("folder", "query"), CASES)
-def test_query_matches_its_sql(spark, request, folder, query):
-    data_dir = request.getfixturevalue(folder)
+def assert_matches_sql(spark, query, data_dir: str) -> None:
     expected = run_sql(STATEMENTS[query], data_dir)
     actual = query(spark, data_dir)
 
     types = {field.name: from_arrow_type(field.type).simpleString() for field in expected.schema}
     assert dict(actual.dtypes) == types
     assert_same_rows(actual, zip(*expected.select(actual.columns).to_pydict().values()))
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(spark, awkward_dir, small_dir, empty_dir, query):
+    folders = [awkward_dir, small_dir]
+    if query is not summaries.read_corpus_split:
+        folders.append(empty_dir)
+    # Jobs this small mostly wait, so the folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(assert_matches_sql, spark, query), folders))
+
+
+def test_an_empty_corpus_has_no_training_split(spark, empty_dir):
+    with pytest.raises(LookupError, match="unknown corpus_version"):
+        summaries.read_corpus_split(spark, empty_dir)
