@@ -1,15 +1,18 @@
 """The properties of the query plans that matter on large data."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests.helpers import assert_same_rows, expressions_of, plan_of, setting
 from textinfer import partitioning
+from textinfer.operators.inference import score_topics
 from textinfer.partitioning import lookup_join, narrow_to, spread, without_keys
 from textinfer.plans import encoding, normalization, run_reports, scoring, summaries, topic_reports
 from textinfer.session import shared_folder, work_folder
+from textinfer.sources.files import scratch_table
 
 
 def name_of(query) -> str:
@@ -83,6 +86,19 @@ def test_inference_is_one_scan_and_no_shuffle(spark, awkward_dir, large_inputs,
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
+def test_chained_models_run_once_per_text(spark, awkward_dir):
+    plan = expressions_of(summaries.summarize_and_tag_articles(spark, awkward_dir))
+    assert (plan.count("summarize("), plan.count("encode_text(")) == (1, 2)
+
+
+def test_filters_after_scoring_do_not_score_again(awkward, topic_model):
+    scored = score_topics(awkward.table("tweets"), "text", topic_model)
+    wanted = scored.where("politics > 0.5 AND technology < 0.6 AND lang = 'en'")
+
+    assert expressions_of(wanted).count("encode_text(") == 1
+    assert "EqualTo(lang,en)" in plan_of(wanted)
+
+
 def test_scoring_reads_only_the_id_and_the_text(spark, awkward_dir):
     plan = plan_of(scoring.score_topics(spark, awkward_dir))
     assert "ReadSchema: struct<tweet_id:bigint,text:string>" in plan
@@ -146,6 +162,14 @@ def test_working_data_goes_to_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_table_takes_only_itself_away(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with scratch_table(spark.range(5)) as rows:
+        assert rows.count() == 5 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,7 +10,7 @@ from textinfer.models.topic_model import TopicModel
 from textinfer.operators.inference import score_topics
 from textinfer.operators.rows import distinct_tweets
 from textinfer.operators.topic_reports import hourly_counts
-from textinfer.partitioning import narrow_to, persisted
+from textinfer.partitioning import narrow_to
 from textinfer.sources.results import ResultTable
 
 MAX_DAYS_PER_LOAD = 100_000
@@ -51,12 +51,14 @@ class DailyScores:
 
     def load(self, tweets: DataFrame, name: str) -> None:
         """Score the tweets that are not stored yet, and rewrite only the days they belong to."""
-        arrived = _with_day(tweets)
-        with persisted(_not_stored(arrived, self.storage)) as new:
-            if days := _days(new):
-                scored = score_topics(new, "text", self.model).withColumn("load", F.lit(name))
-                whole_days = self.storage.read(days).unionByName(scored.drop("created_at", "text"))
-                self.storage.overwrite_partitions(_few_files_per_day(whole_days))
+        new = _not_stored(_with_day(tweets), self.storage)
+        scored = score_topics(new, "text", self.model).withColumn("load", F.lit(name))
+        rows = scored.drop("created_at", "text")
+        if self.storage.exists():
+            if not (days := _days(new)):
+                return
+            rows = rows.unionByName(self.storage.read(days))
+        self.storage.overwrite_partitions(_few_files_per_day(rows))
 
     def report(self, load: str) -> DataFrame:
         """Per stored day: its tweets and mean scores, and what the named load added."""

@@ -15,7 +15,8 @@ from textinfer.operators.inference import normalize_and_score, score_topics
 from textinfer.operators.requests import unpack_texts
 from textinfer.operators.rows import distinct_tweets, with_fields, without_repeats
 from textinfer.operators.training import accuracy_by_role, assign_roles, train_head
-from textinfer.partitioning import persisted, spread
+from textinfer.partitioning import spread
+from textinfer.sources.files import scratch_table
 from textinfer.sources.results import write_results
 from textinfer.sources.tables import read_known, read_table
 
@@ -71,9 +72,9 @@ def answer_requests(
         "* EXCEPT (body)", "if(position < 0, body, NULL) AS body"
     )
     # Rebalancing deals the items of a very large request out to many tasks.
-    with persisted(unpacked.hint("rebalance")) as items:
+    with scratch_table(unpacked.hint("rebalance")) as items:
         write_results(items.where("problem IS NOT NULL").drop("text"), quarantine_path)
-        texts = items.where("problem IS NULL").select("request_id", "position", "text")
+        texts = spread(items.where("problem IS NULL").select("request_id", "position", "text"))
         return write_results(score_topics(texts, "text", model).drop("text"), output_path)
 
 

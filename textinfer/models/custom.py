@@ -30,6 +30,8 @@ _ARTIFACTS_FOLDER = "artifacts"
 class CustomModel(abc.ABC):
     """Subclass this. A worker calls ``load`` once, and the other stages once per batch."""
 
+    batch_size = 256
+
     def load(self, artifacts: Mapping[str, Path]) -> None:
         """Read the model's files, which are given by the names they were saved under."""
 
@@ -72,7 +74,7 @@ def save_custom_model(
         for name, source in artifacts.items():
             files.copy(spark, source, f"{folder}/{_ARTIFACTS_FOLDER}/{name}")
 
-    settings = {"artifacts": sorted(artifacts)}
+    settings = {"artifacts": sorted(artifacts), "batch_size": model.batch_size}
     manifest = Manifest(PackagedModel.KIND, signature, settings, input_example)
     save_model(spark, path, manifest, write_files)
 
@@ -94,14 +96,16 @@ class PackagedModel:
 
     signature: Signature
     model: Shared
+    batch_size: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PackagedModel":
         manifest = read_manifest(spark, path, cls.KIND)
         unpack = functools.partial(_unpack, manifest.settings["artifacts"])
-        return cls(manifest.signature, share_files(spark, f"{path}/{manifest.folder}", unpack))
+        model = share_files(spark, f"{path}/{manifest.folder}", unpack)
+        return cls(manifest.signature, model, manifest.settings["batch_size"])
 
-    def predict(self, text: str, batch_size: int = 256) -> Column:
+    def predict(self, text: str) -> Column:
         """A struct of the signature's outputs; null for null text, which the model never sees."""
         shared = self.model
         result_type = StructType.fromDDL(
@@ -121,4 +125,4 @@ class PackagedModel:
             missing = texts.is_null().to_numpy(zero_copy_only=False)
             return results.take(pa.array((~missing).cumsum() - 1, mask=missing))
 
-        return batch_udf(run_custom_model, result_type, batch_size, wide=True)(F.expr(text))
+        return batch_udf(run_custom_model, result_type, self.batch_size, wide=True)(F.expr(text))

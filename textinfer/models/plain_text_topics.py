@@ -20,6 +20,8 @@ class PlainTextTopics(CustomModel):
     Its artifacts are ``vocabulary`` and ``weights``, both in Parquet.
     """
 
+    batch_size = 4096
+
     def __init__(self, model_uri: str, classes: ClassList = TWEET_CLASSES) -> None:
         self.model_uri = model_uri
         self.classes = classes

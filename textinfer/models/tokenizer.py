@@ -1,8 +1,8 @@
 """Text to subword ids, with a vocabulary table or a tokenizer library's own file."""
 
 import functools
-import itertools
-from collections.abc import Callable, Mapping
+from array import array
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -44,6 +44,21 @@ def collect_emoji_names(emoji_names: DataFrame) -> dict[str, str]:
     return {row.emoji: row.emoji_name for row in rows}
 
 
+class _WordIds(dict):
+    """Each word's ids as packed 32-bit integers, with a bounded memory of recent words."""
+
+    def __init__(self, model: tokenizers.models.BPE) -> None:
+        self.model = model
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", [token.id for token in self.model.tokenize(word)]).tobytes()
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_CACHED_WORD:
+            self[word] = ids
+        return ids
+
+
 class PairMerges:
     """Byte-pair encoding (Sennrich et al., 2016) by the rows of a vocabulary table.
 
@@ -56,24 +71,18 @@ class PairMerges:
         self.merges = list(zip(*merges.select(["left_piece", "right_piece"]).to_pydict().values()))
 
     @functools.cached_property
-    def _word_ids(self) -> Callable[[str], list[int]]:
-        model = tokenizers.models.BPE(
-            self.pieces, self.merges, unk_token=UNKNOWN_PIECE, end_of_word_suffix=WORD_END
-        )
-
-        def merge(word: str) -> list[int]:
-            return [token.id for token in model.tokenize(word)]
-
-        remembered = functools.lru_cache(_CACHED_WORDS)(merge)
-        return lambda word: remembered(word) if len(word) <= _LONGEST_CACHED_WORD else merge(word)
+    def _word_ids(self) -> _WordIds:
+        options = {"unk_token": UNKNOWN_PIECE, "end_of_word_suffix": WORD_END}
+        return _WordIds(tokenizers.models.BPE(self.pieces, self.merges, **options))
 
     def __call__(self, texts: pa.Array, needed: int | None = None) -> pa.ListArray:
         # Every word has at least one id, so later words cannot be among the first ``needed`` ids.
         words = split_words(texts, needed)
         distinct = words.flatten().dictionary_encode()
-        spelled = [self._word_ids(word) for word in distinct.dictionary.to_numpy(False)]
-        flat = np.fromiter(itertools.chain.from_iterable(spelled), np.int32)
-        per_word = as_lists(flat, np.fromiter(map(len, spelled), np.int32)).take(distinct.indices)
+        packed = list(map(self._word_ids.__getitem__, distinct.dictionary.to_numpy(False)))
+        flat = np.frombuffer(b"".join(packed), np.int32)
+        lengths = np.fromiter(map(len, packed), np.int32) // flat.itemsize
+        per_word = as_lists(flat, lengths).take(distinct.indices)
         sizes = np.diff(per_word.offsets.take(words.offsets))
         return as_lists(per_word.flatten(), sizes, texts.is_null())
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from textinfer.functions.sql import exprs, identifier, literal, records
 from textinfer.functions.topics import TWEET_CLASSES, ClassList
 from textinfer.functions.vectors import sigmoid
-from textinfer.partitioning import persisted
+from textinfer.sources.files import scratch_table
 
 CURVES_SCHEMA = (
     "topic string, examples bigint, positives bigint, slope double, intercept double, "
@@ -97,7 +97,7 @@ def fit_curves(
 ) -> DataFrame:
     """One row per topic with its curve, from scored rows that all have a ``labelled_topic``."""
     curves = {topic: _Curve() for topic in classes.topics}
-    with persisted(labelled.select("labelled_topic", *classes.quoted_columns)) as rows:
+    with scratch_table(labelled.select("labelled_topic", *classes.quoted_columns)) as rows:
         examples = rows.dropna()
         for _ in range(max_passes):
             for sums in _sums_at_trial_points(examples, curves, classes):

@@ -12,6 +12,7 @@ from textinfer.models.encoder import INPUT_LENGTH
 from textinfer.models.generation import INPUT_WINDOW
 from textinfer.models.signature import text_column
 from textinfer.models.tokenizer import Tokenizer
+from textinfer.operators.rows import with_result
 
 LENGTH_PERCENTILES = (50, 75, 90, 95, 99)
 
@@ -20,7 +21,7 @@ def subword_ids(
     df: DataFrame, text: str | None, tokenizer: Tokenizer, output: str = "ids"
 ) -> DataFrame:
     """Append all ids of a text column, uncut and without markers."""
-    return df.withColumn(output, tokenizer.ids(identifier(text_column(df, text))))
+    return with_result(df, output, tokenizer.ids(identifier(text_column(df, text))))
 
 
 def encode_fixed_length(

@@ -17,7 +17,7 @@ from textinfer.models.summarizer import Summarizer, results_of
 from textinfer.models.tokenizer import Tokenizer
 from textinfer.models.topic_model import TopicModel
 from textinfer.operators.normalization import normalize_tweets
-from textinfer.operators.rows import with_fields
+from textinfer.operators.rows import with_fields, with_result
 from textinfer.session import work_folder
 
 ModelUdf = Callable[..., Column]
@@ -53,7 +53,7 @@ def batch_inference(
     The result becomes the column ``output`` or, without a name, one column per field.
     """
     result = udf(identifier(text_column(df, text)))
-    return df.withColumn(output, result) if output else with_fields(df, result)
+    return with_result(df, output, result) if output else with_fields(df, result)
 
 
 def summarize(
@@ -65,7 +65,7 @@ def summarize(
     """
     result = model.result(identifier(text_column(df, text)), key and identifier(key))
     columns = {name: F.expr(sql) for name, sql in _summary_columns("_result", model).items()}
-    return df.withColumn("_result", result).withColumns(columns).drop("_result")
+    return with_result(df, "_result", result).withColumns(columns).drop("_result")
 
 
 def summarize_with_each(
@@ -85,7 +85,8 @@ def summarize_with_each(
         | _summary_columns(f"_results.model_{place}", model)
         for place, (model, constants) in enumerate(models)
     )
-    return df.withColumn("_results", results).selectExpr("* EXCEPT (_results)", f"inline({rows})")
+    summarized = with_result(df, "_results", results)
+    return summarized.selectExpr("* EXCEPT (_results)", f"inline({rows})")
 
 
 def _summary_columns(result: str, model: Summarizer) -> dict[str, str]:
@@ -111,7 +112,7 @@ def embed_text(
 ) -> DataFrame:
     """Append each text's ``vector``."""
     column = identifier(text_column(df, text))
-    return df.withColumn("vector", encoder.embed_text(column, tokenizer))
+    return with_result(df, "vector", encoder.embed_text(column, tokenizer))
 
 
 def score_vectors(df: DataFrame, vector: str, classes: ClassList = TWEET_CLASSES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Choosing the rows and columns that a model gets to see."""
+"""Choosing the rows and columns that a model gets to see, and appending its results."""
 
 from collections.abc import Sequence
 
@@ -15,9 +15,18 @@ def select_text(df: DataFrame, column: str | None = None, keep: Sequence[str] =
     return df.selectExpr(*map(identifier, [text_column(df, column), *keep]))
 
 
+def with_result(df: DataFrame, name: str, result: Column) -> DataFrame:
+    """``withColumn`` for a model's result, which must be computed only once.
+
+    The optimizer copies a plain column's expression into later filters and UDF projections, once
+    per use. It leaves a generator's output alone, and still pushes other filters past it.
+    """
+    return df.withColumn(name, F.explode(F.array(result)))
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
-    """Append the fields of a struct as columns, evaluating the struct once."""
-    return df.withColumn("_fields", struct).selectExpr("* EXCEPT (_fields)", "_fields.*")
+    """Append the fields of a model's result as columns."""
+    return with_result(df, "_fields", struct).selectExpr("* EXCEPT (_fields)", "_fields.*")
 
 
 def without_repeats(df: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,9 @@ from textinfer.functions.text import terms, truncate_input, word_count, words
 from textinfer.models.batches import batch_udf
 from textinfer.models.generation import INPUT_WINDOW
 from textinfer.models.summarizer import EXTRACTIVE, Summarizer
+from textinfer.models.topic_model import TopicModel
 from textinfer.operators.inference import summarize
+from textinfer.operators.rows import with_result
 
 MEASURES = ("unigram_f1", "bigram_f1", "lcs_f1")
 
@@ -85,6 +87,19 @@ def compare_with_lead(articles: DataFrame, model: Summarizer = EXTRACTIVE) -> Da
     )
 
 
+def tag_summaries(summarized: DataFrame, model: TopicModel) -> DataFrame:
+    """Append the generated summary's scores and ``topic``, and the topic of the editor's."""
+    both = F.struct(
+        model.predict("generated_summary").alias("ours"), model.predict("summary").alias("theirs")
+    )
+    return with_result(summarized, "_scores", both).selectExpr(
+        "* EXCEPT (_scores)",
+        "_scores.ours.*",
+        f"{model.classes.top_topic('_scores.ours')} AS topic",
+        f"{model.classes.top_topic('_scores.theirs')} AS editor_topic",
+    )
+
+
 def window_loss(articles: DataFrame, window: int = INPUT_WINDOW) -> DataFrame:
     """Per split, what the input window cuts off, including ground-truth terms found only there."""
     head = terms(f"array_join(slice(words, 1, {window}), ' ')")

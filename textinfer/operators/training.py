@@ -22,7 +22,7 @@ from textinfer.models.encoder import VECTOR_BATCH_ROWS, Encoder
 from textinfer.models.sharing import ship_package
 from textinfer.models.tokenizer import Tokenizer
 from textinfer.models.topic_head import TopicHead
-from textinfer.partitioning import persisted
+from textinfer.sources.files import scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -104,7 +104,7 @@ def train_head(
         .where("text IS NOT NULL AND target >= 0")
         .withColumn("text", tokenizer.prepared("text"))
     )
-    with persisted(prepared) as examples:
+    with scratch_table(prepared) as examples:
         summed = _sum_matrices(examples, moments)
         if not summed.size:
             logger.warning("no labelled examples; the head finds all topics equally likely")

@@ -1,7 +1,6 @@
-"""Choices that depend on the size of the data: spreading, caching, broadcasting and salting."""
+"""Choices that depend on the size of the data: spreading, broadcasting and salting."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,15 +42,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-@contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several passes. A lost partition is simply computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def narrow_to(load: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A filter that drops rows of a large table which a load cannot match, ahead of a join.
 

@@ -17,7 +17,6 @@ def stream_summarize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.production_summarizer()
     replay_as_stream(
         inputs.table("articles").select("id", "document", "summary"),
-        "id",
         lambda stream, checkpoint: inference.summarize_articles(stream, model, output, checkpoint),
     )
     return spark.read.parquet(output)
@@ -30,7 +29,6 @@ def stream_merge_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     table = SummaryTable(spark, work_folder(spark, "summary-table"))
     replay_as_stream(
         inputs.table("article_updates").drop("summary"),
-        "update_id",
         lambda stream, checkpoint: inference.merge_summaries(stream, model, table, checkpoint),
     )
     return table.read().select(
@@ -44,7 +42,6 @@ def stream_score_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.topic_model()
     replay_as_stream(
         inputs.table("tweets").select("tweet_id", "text"),
-        "tweet_id",
         lambda stream, checkpoint: inference.score_tweets(stream, model, output, checkpoint),
     )
     return spark.read.parquet(output)
@@ -56,7 +53,6 @@ def stream_hourly_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = HourlyTopicCounts(spark, work_folder(spark, "hourly-counts"), inputs.topic_model())
     replay_as_stream(
         inputs.table("tweets").select("tweet_id", "created_at", "text"),
-        "tweet_id",
         lambda stream, checkpoint: inference.count_topics(stream, hourly, checkpoint),
     )
     return hourly.counts.read()
@@ -68,7 +64,6 @@ def stream_signature_violations(spark: SparkSession, data_dir: str) -> DataFrame
     size = inputs.vocabulary_size()
     replay_as_stream(
         inputs.table("encoder_inputs"),
-        "example_id",
         lambda stream, checkpoint: inference.guard_encoder_inputs(stream, size, output, checkpoint),
     )
     guarded = spark.read.schema(f"{SCHEMAS['encoder_inputs']}, problem string").parquet(output)

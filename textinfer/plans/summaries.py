@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from textinfer.jobs.summaries import summarize_split, summarize_table, validate_staging
 from textinfer.jobs.summary_table import SummaryTable
 from textinfer.models.summarizer import EXTRACTIVE, Summarizer
-from textinfer.operators.inference import score_topics, summarize, summarize_with_each
+from textinfer.operators.inference import summarize, summarize_with_each
 from textinfer.operators.rows import first_rows, limit_rows
-from textinfer.operators.summary_quality import compare_with_lead, window_loss
-from textinfer.operators.topic_reports import with_top_topic
+from textinfer.operators.summary_quality import compare_with_lead, tag_summaries, window_loss
 from textinfer.plans.inputs import Inputs
 from textinfer.session import work_folder
 from textinfer.sources.corpus import CURRENT_VERSION, read_corpus, write_corpus
@@ -102,13 +101,9 @@ def validate_staging_summarizer(spark: SparkSession, data_dir: str) -> DataFrame
 def summarize_and_tag_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's topic, scored on its summary since the article exceeds the model's window."""
     inputs = Inputs(spark, data_dir)
-    model = inputs.topic_model()
     summarized = summarize(inputs.rows("articles"), "document", EXTRACTIVE)
-    return (
-        with_top_topic(score_topics(summarized, "generated_summary", model))
-        .withColumn("editor_topic", model.top_topic("summary"))
-        .select("id", "generated_summary", *model.classes.quoted_columns, "topic", "editor_topic")
-    )
+    both_summaries = summarized.select("id", "generated_summary", "summary")
+    return tag_summaries(both_summaries, inputs.topic_model()).drop("summary")
 
 
 def evaluate_extractive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Small files and folders on any file system that Spark is configured for."""
+"""Files and folders on any file system that Spark is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from textinfer.session import work_folder
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -84,3 +88,19 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows computed once for several passes, and kept where a lost executor cannot take them along.
+
+    They are written to a new folder inside the shared folder, and only that folder is removed.
+    """
+    spark = rows.sparkSession
+    own_folder = work_folder(spark, "scratch")
+    try:
+        rows.write.parquet(own_folder)
+        yield spark.read.schema(rows.schema).parquet(own_folder)
+    finally:
+        file_system, location = _resolve(spark, own_folder)
+        file_system.delete(location, True)

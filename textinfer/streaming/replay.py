@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textinfer.functions.sql import identifier, literal
+from textinfer.functions.sql import literal
 from textinfer.partitioning import spread
 from textinfer.session import work_folder
 from textinfer.sources import files
@@ -25,19 +25,17 @@ def loads_in_arrival_order(feed: DataFrame, loads: int = 2) -> list[DataFrame]:
 
 
 def replay_as_stream(
-    table: DataFrame,
-    key: str,
-    start: Callable[[DataFrame, str], StreamingQuery],
-    deliveries: int = 3,
+    table: DataFrame, start: Callable[[DataFrame, str], StreamingQuery], deliveries: int = 3
 ) -> None:
-    """Deliver all rows of a table, in no time order, to ``start(stream, checkpoint)``.
+    """Deliver all rows of a table, unchanged, to the query that ``start(stream, checkpoint)`` runs.
 
-    The query is started anew from its checkpoint for each delivery, and runs until it catches up.
+    Rows are dealt out in turn, so they arrive in no time order and copies arrive apart. The query
+    is started anew from its checkpoint for each delivery, and runs until it has caught up.
     """
     spark = table.sparkSession
     folder = work_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    delivery = F.expr(f"pmod(xxhash64({identifier(key)}), {deliveries})")
+    delivery = F.expr(f"monotonically_increasing_id() % {deliveries}")
     spread(table).withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
     files.make_folder(spark, inbox)
     stream = read_arrivals(spark, inbox, table.schema)
