@@ -3,6 +3,7 @@ import pytest
 from tests.helpers import assert_same_rows
 from textinfer import cli
 from textinfer.jobs.summaries import read_summary_log
+from textinfer.models.store import read_manifest
 from textinfer.plans import summaries
 from textinfer.sources.tables import read_table
 
@@ -74,3 +75,36 @@ def test_a_summary_table_takes_batch_loads_and_a_stream(spark, run, awkward, tmp
     expected = summaries.merge_revised_summaries(spark, awkward.data_dir)
     current = read_table(spark, table).where("NOT withdrawn")
     assert_same_rows(current.select(expected.columns), expected)
+
+
+def test_daily_scores_and_hourly_counts_agree(spark, run, awkward, tmp_path):
+    model, inbox, daily, hourly = (str(tmp_path / f"folder-{number}") for number in range(4))
+    awkward.topic_model("topic_model/2").save(spark, model)
+    awkward.table("tweets").where("tweet_id <= 10").write.parquet(inbox)
+    run("load-daily-scores", tweets=inbox, model=model, table_path=daily, load_name="first")
+    paths = {"inbox": inbox, "output_path": hourly, "checkpoint": tmp_path / "state"}
+    run("follow-topic-counts", model=model, **paths)
+
+    assert read_table(spark, daily).count() == 10
+    assert_same_rows(
+        read_table(spark, f"{hourly}/counts").groupBy("day").sum("tweets"),
+        read_table(spark, daily).groupBy("day").count(),
+    )
+
+
+def test_arriving_articles_are_summarized(spark, run, awkward, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    awkward.table("articles").write.parquet(inbox)
+    paths = {"inbox": inbox, "output_path": output, "checkpoint": tmp_path / "state"}
+    run("follow-articles", registry_path=awkward.path("model_versions"), **paths)
+
+    expected = summaries.summarize_production_table(spark, awkward.data_dir)
+    assert_same_rows(read_table(spark, output), expected)
+
+
+def test_a_published_encoder_has_its_tensor_signature(spark, run, awkward, tmp_path):
+    weights = awkward.path("model_weights")
+    run("publish-encoder", weights_path=weights, model_uri="topic_model/1", model_path=tmp_path)
+
+    signature = read_manifest(spark, str(tmp_path), "encoder").signature
+    assert [field.length for field in signature.inputs + signature.outputs] == [64, 64, 768]

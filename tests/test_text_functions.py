@@ -157,6 +157,7 @@ def test_full_grammar(spark):
             "over|.|it|was|example.it/x|mail|a.b@example.org"
         ),
         ">:( :'( :-/ 8-) (: </3 ^_^ o.O :)))": ">:(|:'(|:-/|8-)|(:|</3|^_^|o.O|:)))",
+        "top3\ufe0f\u20e3:Pら": "top|3\ufe0f\u20e3|:P|ら",
         "note:Do (it): <30": "note|:|Do|(|it|)|:|<|30",
         "👩\u200d💻👍🏽🇮🇹🇫🇷☀\ufe0f1\ufe0f\u20e3": "👩\u200d💻|👍🏽|🇮🇹|🇫🇷|☀\ufe0f|1\ufe0f\u20e3",
         "café's #café हिन्दी": "café's|#café|हिन्दी",

@@ -12,9 +12,7 @@ from textinfer.functions.sql import let, literal, look_up
 from textinfer.functions.text import WHITE_SPACE
 from textinfer.functions.tweets import (
     COMPOUND_NUMBER,
-    COMPOUND_WORD,
     EMAIL,
-    HANDLE_OR_HASHTAG,
     LINK_START,
     SIMPLE_WORD,
     WORD_CHARACTER,
@@ -29,7 +27,8 @@ DOMAIN_ENDINGS = (
     "io co ly tv fm gg eu uk fr nl ch ru jp cn kr br mx nz pl example invalid test"
 ).split()
 
-_NOT_IN_WORD = rf"(?!{WORD_CHARACTER})"
+# Scripts without case are often written without spaces, so their letters do not continue a token.
+_NOT_IN_WORD = r"(?![\p{Ll}\p{Lu}\p{N}_])"
 _NOT_AFTER_WORD = rf"(?<!{WORD_CHARACTER})"
 
 # A link may hold balanced brackets, and punctuation as long as more of the link follows it.
@@ -53,6 +52,8 @@ _EMOTICONS = (
     rf"[oO]\.[oO]{_NOT_IN_WORD}",
     r"¯\\_\(ツ\)_/¯",
 )
+_KEYCAP = r"[0-9#*]\x{FE0F}?\x{20E3}"
+_MARKED_WORD = rf"{WORD_CHARACTER}(?:(?!{_KEYCAP})[\p{{L}}\p{{N}}\p{{M}}_])*+"
 _MARKED_LETTERS = r"\p{L}[\p{L}\p{M}]*+"
 
 FULL_TOKEN_KINDS = (
@@ -61,14 +62,14 @@ FULL_TOKEN_KINDS = (
     EMAIL,
     _BARE_DOMAIN,
     _PHONE_NUMBER,
-    r"[0-9#*]\x{FE0F}?\x{20E3}",  # keycap emoji
-    rf"{HANDLE_OR_HASHTAG}(?:\p{{M}}++{WORD_CHARACTER}*+)*+",
+    _KEYCAP,
+    f"[@#]{_MARKED_WORD}",
     r"</?[A-Za-z][A-Za-z0-9]*+/?>",  # markup tag
     r"(?<!-)-++>|<-++>?",  # arrow
     *_EMOTICONS,
-    COMPOUND_WORD.replace(r"\p{L}++", _MARKED_LETTERS),
+    f"{_MARKED_LETTERS}(?:['-]{_MARKED_LETTERS})++",
     rf"(?:{_NOT_AFTER_WORD}[+-])?{COMPOUND_NUMBER}",
-    rf"{WORD_CHARACTER}[\p{{L}}\p{{N}}\p{{M}}_]*+",
+    _MARKED_WORD,
     r"\.++",
     rf"(?![{WHITE_SPACE}\p{{Cf}}])\X",  # any other visible character, or a whole emoji sequence
 )

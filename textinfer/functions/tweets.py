@@ -43,6 +43,7 @@ WORD_CHARACTER = r"[\p{L}\p{N}_]"
 LINK_START = r"(?i:https?://|www\.)"
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 HANDLE_OR_HASHTAG = rf"[@#]{WORD_CHARACTER}++"
+EMOTICON = r"[:;=]-?[()DPp]|<3"
 COMPOUND_WORD = r"\p{L}++(?:['-]\p{L}++)++"
 COMPOUND_NUMBER = r"[0-9]++(?:[.,:/-][0-9]++)++"
 # Letters before a space can only be a word. Most tokens are, so trying it first halves the work.
@@ -54,7 +55,7 @@ TOKEN_KINDS = (
     rf"{LINK_START}[^{WHITE_SPACE}]*+",
     EMAIL,
     HANDLE_OR_HASHTAG,
-    r"[:;=]-?[()DPp]|<3",
+    EMOTICON,
     COMPOUND_WORD,
     COMPOUND_NUMBER,
     rf"{WORD_CHARACTER}++",
