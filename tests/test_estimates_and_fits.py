@@ -186,3 +186,5 @@ def test_training_without_labels_gives_even_odds(awkward, topic_model, tmp_path)
     tweets, no_labels = awkward.table("tweets"), awkward.table("tweet_labels").limit(0)
     rows = train_and_predict(tweets, no_labels, topic_model, str(tmp_path)).collect()
     assert {row[1:] for row in rows} == {("unlabelled", None, "Technology", 0.2)}
+    with pytest.raises(FileExistsError, match="finished training run"):
+        train_and_predict(tweets, awkward.table("tweet_labels"), topic_model, str(tmp_path))

@@ -138,6 +138,18 @@ def test_normalization(spark):
     check(spark, tweets.normalize_tweet("value", EMOJI_NAMES), cases)
 
 
+def test_normalization_equals_its_steps_one_after_the_other(spark):
+    masked = tweets.mask_urls(tweets.mask_mentions(tweets.tokenize_tweets("value")))
+    in_steps = tweets.respace(f"array_join({tweets.name_emoji(masked, EMOJI_NAMES)}, ' ')")
+    words = ["so", "hot", "Httpd", "wwwow", "ww", "cannot", "ca", "n't", "p", ".", "m", "é", "😢"]
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices([*words, odd], k=8)) for odd in scrambled_texts(10_000)]
+    texts.append("so " * 100_000)
+
+    whole = tweets.normalize_tweet("value", EMOJI_NAMES)
+    assert evaluate(spark, whole, texts) == evaluate(spark, in_steps, texts)
+
+
 def test_every_html_entity_is_decoded_once(spark):
     named = [f"a&{name}b" for name in html.entities.html5 if name.endswith(";")]
     numbered = ["&#39;", "&#x1F622;", "&#X41;", "&#146;", "&#0;", "&#xD800;", "&#9999999;"]

@@ -63,6 +63,10 @@ TOKEN_KINDS = (
     rf"[^{WHITE_SPACE}]",
 )
 
+# Successive simple words that no mask applies to. Normalization passes them on as one piece.
+_UNMASKED_WORD = r"(?![hHwW][tTwW])[A-Za-z]++(?= )"
+_UNMASKED_WORDS = f"{_UNMASKED_WORD}(?: {_UNMASKED_WORD})*+"
+
 
 def fold_punctuation(text: str) -> str:
     """Straighten curly apostrophes and spell out ellipses."""
@@ -75,10 +79,10 @@ def scan_tokens(text: str, kinds: tuple[str, ...]) -> str:
     return f"regexp_extract_all({text}, {literal(pattern)}, 1)"
 
 
-def tokenize_tweets(text: str) -> str:
+def tokenize_tweets(text: str, kinds: tuple[str, ...] = TOKEN_KINDS) -> str:
     """Fold punctuation, decode common entities and split into tokens, keeping their case."""
     decoded = replace_all(text, COMMON_ENTITIES, needs="&")
-    return scan_tokens(fold_punctuation(decoded), TOKEN_KINDS)
+    return scan_tokens(fold_punctuation(decoded), kinds)
 
 
 def _is_mention(token: str) -> str:
@@ -86,7 +90,7 @@ def _is_mention(token: str) -> str:
 
 
 def _is_link(token: str) -> str:
-    """Only the prefix counts, so ``httpd`` is a link too."""
+    """Only the prefix counts, so ``httpd`` is a link. The first letter spares most the regex."""
     return f"(contains('hHwW', left({token}, 1)) AND {token} RLIKE '^(?i:http|www)')"
 
 
@@ -167,4 +171,4 @@ def normalize_tokens(tokens: str, emoji_names: Mapping[str, str]) -> str:
 
 def normalize_tweet(text: str, emoji_names: Mapping[str, str]) -> str:
     """The whole normalization. It is not idempotent: a second pass may change the text again."""
-    return normalize_tokens(tokenize_tweets(text), emoji_names)
+    return normalize_tokens(tokenize_tweets(text, (_UNMASKED_WORDS, *TOKEN_KINDS)), emoji_names)

@@ -17,7 +17,7 @@ from textinfer.operators.rows import distinct_tweets, with_fields, without_repea
 from textinfer.operators.training import accuracy_by_role, assign_roles, train_head
 from textinfer.partitioning import spread
 from textinfer.sources.files import scratch_table
-from textinfer.sources.results import write_results
+from textinfer.sources.results import ResultTable, write_results
 from textinfer.sources.tables import read_known, read_table
 
 logger = logging.getLogger(__name__)
@@ -67,12 +67,7 @@ def answer_requests(
     requests: DataFrame, model: TopicModel, output_path: str, quarantine_path: str
 ) -> DataFrame:
     """Store the scores of every text in queued calls, and quarantine whatever is malformed."""
-    # A request without items is quarantined with its body, a bad item only with its position.
-    unpacked = unpack_texts(without_repeats(requests, "request_id")).selectExpr(
-        "* EXCEPT (body)", "if(position < 0, body, NULL) AS body"
-    )
-    # Rebalancing deals the items of a very large request out to many tasks.
-    with scratch_table(unpacked.hint("rebalance")) as items:
+    with scratch_table(unpack_texts(without_repeats(requests, "request_id"))) as items:
         write_results(items.where("problem IS NOT NULL").drop("text"), quarantine_path)
         texts = spread(items.where("problem IS NULL").select("request_id", "position", "text"))
         return write_results(score_topics(texts, "text", model).drop("text"), output_path)
@@ -92,10 +87,13 @@ def train_and_predict(
 ) -> DataFrame:
     """Train a head on four fifths of the labelled tweets and predict a topic for every tweet.
 
-    Stores ``head``, ``predictions`` and ``accuracy`` under ``output_path``. If a stopped run has
-    already saved the head there, it is not trained again.
+    Stores ``head``, ``predictions`` and ``accuracy`` under ``output_path``. A stopped run continues
+    with the head it saved; after a finished one, training again needs another path.
     """
     spark, head_path = tweets.sparkSession, f"{output_path}/head"
+    report = ResultTable(spark, f"{output_path}/accuracy")
+    if report.exists():
+        raise FileExistsError(f"{output_path} already holds a finished training run")
     examples = assign_roles(
         attach_topics(distinct_tweets(tweets), labels, "tweet_id", "left", model.classes)
     ).select("tweet_id", "role", "labelled_topic", "text")
@@ -106,6 +104,7 @@ def train_and_predict(
     predictions = write_results(
         with_fields(examples, predicted).drop("text"), f"{output_path}/predictions"
     )
-    for row in write_results(accuracy_by_role(predictions), f"{output_path}/accuracy").collect():
+    report.overwrite(accuracy_by_role(predictions))
+    for row in report.read().collect():
         logger.info("accuracy on %d %s tweets: %.3f", row.tweets, row.role, row.accuracy)
     return predictions

@@ -33,7 +33,8 @@ def unpack_texts(requests: DataFrame) -> DataFrame:
 
     A frame's items are the first cells of its ``data`` rows. An item that is no JSON string has
     the problem ``not_text``. A request without items gives one row at position -1, with the
-    problem ``bad_json``, ``bad_form`` or ``no_items``. The request's other columns are kept.
+    problem ``bad_json``, ``bad_form`` or ``no_items``. Only that row keeps the ``body``, so a large
+    one is not repeated per item; the request's other columns are kept on all rows.
     """
     frame_rows = f"{_parse('_value[0]', f'{_TEXT}data array<string>')}.{_TEXT}data"
     first_cell = f"if(startswith(cells, '['), get({_parse('cells')}, 0), NULL)"
@@ -50,7 +51,8 @@ def unpack_texts(requests: DataFrame) -> DataFrame:
                 END AS _items""",
         )
         .selectExpr(
-            "* EXCEPT (_opening)",
+            "* EXCEPT (_opening, body)",
+            "if(array_size(_items) > 0, NULL, body) AS body",
             f"""CASE WHEN _items IS NULL THEN NULL
                      WHEN _opening = '{_TEXT}' THEN 'string'
                      WHEN _opening = '[' THEN 'list'

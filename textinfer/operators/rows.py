@@ -48,7 +48,7 @@ def limit_rows(df: DataFrame, n: int) -> DataFrame:
 
 
 def first_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows in an order, numbered from 0 as ``position``."""
+    """The first ``n`` rows in an order, numbered from 0 as ``position`` once they are chosen."""
     columns = [identifier(column) for column in order]
     position = f"row_number() OVER (ORDER BY {', '.join(columns)}) - 1 AS position"
     return df.orderBy(*columns).limit(n).selectExpr(position, "*")

@@ -75,7 +75,10 @@ def score_predictions(log: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def rank_runs(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """Rank runs by the rows of ``score_predictions``, with every article weighing the same."""
+    """Rank runs by the rows of ``score_predictions``, with every article weighing the same.
+
+    The ranking window sees one row per registered run, however long the log is.
+    """
     return (
         scores.groupBy("run_id", "article_id")
         .agg(*exprs(*mean_overlap()))

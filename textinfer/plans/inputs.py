@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from textinfer.jobs.summaries import registered_summarizer
+from textinfer.jobs.tweets import tweet_tokenizer
 from textinfer.models.encoder import Encoder
 from textinfer.models.registry import RegisteredModel
 from textinfer.models.summarizer import Summarizer
@@ -46,7 +47,7 @@ class Inputs:
         return Tokenizer.from_table(self.table("vocab_pieces"))
 
     def tweet_tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_table(self.table("vocab_pieces"), self.emoji_names())
+        return tweet_tokenizer(self.spark, self.path("vocab_pieces"), self.path("emoji_names"))
 
     def encoder(self, model_uri: str = WIDE_MODEL) -> Encoder:
         return Encoder.from_table(self.table("model_weights"), model_uri)
