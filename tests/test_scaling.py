@@ -134,6 +134,12 @@ def test_a_lookup_splits_a_dominant_key(spark, large_inputs, how):
     assert tasks.value_counts(normalize=True).max() < 0.25
 
 
+def test_a_lookup_without_busy_keys_is_a_plain_join(spark, large_inputs):
+    facts, dimension = spark.range(20).selectExpr("id AS row", "id"), spark.range(10)
+    joined = lookup_join(facts, dimension, "id", "row", max_broadcast_bytes=0)
+    assert joined.count() == 10 and "Broadcast" not in plan_of(joined)
+
+
 def test_a_small_load_narrows_a_table_without_shuffling_it(spark, large_inputs, tmp_path):
     spark.range(100).write.parquet(path := str(tmp_path / "table"))
     stored, load = spark.read.parquet(path), spark.range(10, 31, 10)

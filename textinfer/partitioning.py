@@ -79,22 +79,26 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts, in which any key may be very frequent, to a table with one row per key.
 
-    A small dimension is broadcast. Otherwise the facts of each busy key are split by ``row_id``
-    into groups of about ``rows_per_salt``, or larger ones for the very busiest keys, and the key's
-    dimension row is repeated once per group.
+    A small dimension is broadcast. Otherwise the keys are counted first. The facts of each busy
+    key are split by ``row_id`` into groups of about ``rows_per_salt``, or larger ones for the very
+    busiest, and the key's dimension row is repeated once per group.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     if input_bytes(dimension) <= max_broadcast_bytes:
         return facts.join(F.broadcast(dimension), key, how)
-    busy_keys = F.broadcast(
+    busy = (
         facts.groupBy(key)
         .agg(F.expr("count(*) AS _rows"))
         .where(f"_rows > {rows_per_salt}")
         .orderBy(F.desc("_rows"), key)
         .limit(MAX_SALTED_KEYS)
         .select(key, F.expr(f"int(least(ceil(_rows / {rows_per_salt}), {MAX_SALTS})) AS _salts"))
+        .toArrow()
     )
+    if not busy.num_rows:
+        return facts.join(dimension, key, how)
+    busy_keys = F.broadcast(facts.sparkSession.createDataFrame(busy))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(busy_keys, key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")

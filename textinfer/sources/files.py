@@ -91,16 +91,21 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """Rows computed once for several passes, and kept where a lost executor cannot take them along.
-
-    They are written to a new folder inside the shared folder, and only that folder is removed.
-    """
-    spark = rows.sparkSession
-    own_folder = work_folder(spark, "scratch")
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared folder. Afterwards it, and nothing else, is removed."""
+    path = work_folder(spark, "scratch")
+    file_system, own_folder = _resolve(spark, path)
+    file_system.mkdirs(own_folder)
     try:
-        rows.write.parquet(own_folder)
-        yield spark.read.schema(rows.schema).parquet(own_folder)
+        yield path
     finally:
-        file_system, location = _resolve(spark, own_folder)
-        file_system.delete(location, True)
+        file_system.delete(own_folder, True)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows computed once for several passes, and kept where no lost executor takes them along."""
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

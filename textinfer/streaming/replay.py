@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textinfer.functions.sql import literal
 from textinfer.partitioning import spread
-from textinfer.session import work_folder
 from textinfer.sources import files
 from textinfer.streaming.folders import read_arrivals
 
@@ -33,16 +32,16 @@ def replay_as_stream(
     is started anew from its checkpoint for each delivery, and runs until it has caught up.
     """
     spark = table.sparkSession
-    folder = work_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    delivery = F.expr(f"monotonically_increasing_id() % {deliveries}")
-    spread(table).withColumn("delivery", delivery).write.parquet(waiting, partitionBy="delivery")
-    files.make_folder(spark, inbox)
-    stream = read_arrivals(spark, inbox, table.schema)
-    for number in range(deliveries):
-        source, target = f"{waiting}/delivery={number}", f"{inbox}/{number}"
-        if files.exists(spark, source):
-            files.move(spark, source, target)
-        else:
-            table.limit(0).write.parquet(target)
-        start(stream, f"{folder}/checkpoint").awaitTermination()
+    dealt = spread(table).withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+    with files.scratch_folder(spark) as folder:
+        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        dealt.write.parquet(waiting, partitionBy="delivery")
+        files.make_folder(spark, inbox)
+        stream = read_arrivals(spark, inbox, table.schema)
+        for number in range(deliveries):
+            source, target = f"{waiting}/delivery={number}", f"{inbox}/{number}"
+            if files.exists(spark, source):
+                files.move(spark, source, target)
+            else:
+                table.limit(0).write.parquet(target)
+            start(stream, f"{folder}/checkpoint").awaitTermination()
