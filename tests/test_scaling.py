@@ -176,6 +176,15 @@ def test_a_scratch_table_takes_only_itself_away(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_single_machine_gets_one_temporary_shared_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) and Path(chosen[-1]).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -86,6 +86,19 @@ def test_very_long_tokens_do_not_overflow_the_stack(spark, tokenize):
     assert evaluate(spark, tokenize("value"), tokens) == [[token] for token in tokens]
 
 
+@pytest.mark.parametrize("tokenize", [tweets.tokenize_tweets, tokenize_social_text])
+def test_a_long_run_of_address_characters_takes_linear_time(spark, tokenize):
+    run = "a." * 200_000 + "@nobody sam@example.test"
+    assert evaluate(spark, f"array_size({tokenize('value')})", [run]) == [400_002]
+
+
+def test_a_long_text_keeps_addresses_of_any_length(spark):
+    filler = " ".join(scrambled_texts(1000))
+    texts = [f"{filler} .{'a' * size}@example.test" for size in (1, 63, 64, 65, 66, 5000)]
+    tokens = evaluate(spark, tweets.tokenize_tweets("value"), texts)
+    assert tokens == list(map(brute_force.tokenize, texts))
+
+
 def test_token_masks(spark):
     masked = {
         "@sam": "@USER",

@@ -63,6 +63,12 @@ TOKEN_KINDS = (
     rf"[^{WHITE_SPACE}]",
 )
 
+# EMAIL reads a run such as a.a.a. to its end once per token. A long text therefore gets this
+# bounded form, which finds the same addresses unless one has an overlong local part.
+_BOUNDED_EMAIL = r"[A-Za-z0-9][A-Za-z0-9._+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_OVERLONG_LOCAL_PART = r"@(?<=[A-Za-z0-9._+-]{65}@)[A-Za-z0-9-]++\.[A-Za-z0-9-]"
+_LONG_TEXT_BYTES = 4096
+
 # Successive simple words that no mask applies to. Normalization passes them on as one piece.
 _UNMASKED_WORD = r"(?![hHwW][tTwW])[A-Za-z]++(?= )"
 _UNMASKED_WORDS = f"{_UNMASKED_WORD}(?: {_UNMASKED_WORD})*+"
@@ -75,8 +81,12 @@ def fold_punctuation(text: str) -> str:
 
 def scan_tokens(text: str, kinds: tuple[str, ...]) -> str:
     """All tokens of the given kinds, left to right."""
-    pattern = f" ?({'|'.join(kinds)})"
-    return f"regexp_extract_all({text}, {literal(pattern)}, 1)"
+    general = f" ?({'|'.join(kinds)})"
+    bounded = general.replace(EMAIL, _BOUNDED_EMAIL)
+    can_bound = f"""octet_length(scanned) > {_LONG_TEXT_BYTES}
+                    AND NOT scanned RLIKE {literal(_OVERLONG_LOCAL_PART)}"""
+    pattern = f"if({can_bound}, {literal(bounded)}, {literal(general)})"
+    return let("scanned", text, f"regexp_extract_all(scanned, {pattern}, 1)")
 
 
 def tokenize_tweets(text: str, kinds: tuple[str, ...] = TOKEN_KINDS) -> str:
