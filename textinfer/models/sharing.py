@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from textinfer.partitioning import MEGABYTE, input_bytes
+from textinfer.partitioning import MEGABYTE, fits_in
 from textinfer.session import work_folder
 from textinfer.sources import files
 
@@ -66,7 +66,7 @@ def share_table(table: DataFrame, build: Callable[[pa.Table], Any]) -> Shared:
     each worker builds it from there.
     """
     spark = table.sparkSession
-    if input_bytes(table) <= MAX_BROADCAST_BYTES:
+    if fits_in(table, MAX_BROADCAST_BYTES):
         return spark.sparkContext.broadcast(build(table.toArrow()))
     folder = work_folder(spark, "model-table")
     table.write.parquet(folder)

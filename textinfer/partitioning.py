@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from textinfer.functions.sql import identifier
 
@@ -30,6 +31,31 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    """The memory that a value takes: eight bytes, plus whatever a text or collection holds."""
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=StringType() | BinaryType() | ArrayType() | StructType() as kind):
+            content = F.aggregate(value, F.expr("0L"), lambda n, x: n + _value_bytes(x, kind))
+        case ArrayType():
+            content = 8 * F.array_size(value).cast("bigint")
+        case StructType():
+            content = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        case _:
+            content = F.lit(0)
+    return 8 + F.coalesce(content.cast("bigint"), F.lit(0))
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    return F.coalesce(F.sum(_value_bytes(F.struct("*"), df.schema)), F.lit(0))
+
+
+def fits_in(df: DataFrame, limit: int) -> bool:
+    """Whether the rows, once decompressed and decoded, take at most ``limit`` bytes."""
+    return df.agg(_total_bytes(df)).first()[0] <= limit
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a table out to all cores if its scan would leave some idle.
 
