@@ -14,7 +14,7 @@ MEGABYTE = 1024 * 1024
 ROW_GROUP_BYTES = 128 * MEGABYTE
 
 MAX_BROADCAST_JOIN_BYTES = 10 * MEGABYTE
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_KEY_BYTES = 32 * MEGABYTE
 ROWS_PER_SALT = 500
 MAX_SALTS = 50_000
 
@@ -75,22 +75,33 @@ def narrow_to(load: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     few enough to broadcast, only their own rows are left, and the join has little to shuffle.
     """
     keys = load.select(key).distinct()
-    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    size, lowest, highest = keys.agg(_total_bytes(keys), F.min(key), F.max(key)).first()
 
     def narrow(table: DataFrame) -> DataFrame:
         in_range = table.where(F.col(key).between(lowest, highest))
-        if count > MAX_BROADCAST_KEYS:
+        if size > MAX_BROADCAST_KEY_BYTES:
             return in_range
         return in_range.join(F.broadcast(keys), key, "left_semi")
 
     return narrow
 
 
+def _key_set(rows: DataFrame, key: str) -> DataFrame:
+    """Keys to test rows against: broadcast if they are small, else hashed per partition."""
+    keys = rows.select(key)
+    if fits_in(keys, MAX_BROADCAST_KEY_BYTES):
+        return F.broadcast(keys)
+    return keys.distinct().hint("shuffle_hash")
+
+
+def with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``. The table is shuffled only if those are many."""
+    return table.join(_key_set(wanted, key), key, "left_semi")
+
+
 def without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in ``unwanted``. The table is shuffled only if those are many."""
-    keys = unwanted.select(key)
-    few = input_bytes(unwanted) <= MAX_BROADCAST_JOIN_BYTES or keys.count() <= MAX_BROADCAST_KEYS
-    return table.join(F.broadcast(keys) if few else keys.distinct(), key, "left_anti")
+    return table.join(_key_set(unwanted, key), key, "left_anti")
 
 
 def lookup_join(
