@@ -5,10 +5,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textinfer.llm import warc
 from textinfer.llm.decontamination import find_contamination
+from textinfer.llm.exact_dedup import find_exact_copies
+from textinfer.llm.jaccard_join import find_near_duplicates
 from textinfer.llm.language_id import fit_language_model, identify_language
 from textinfer.llm.licenses import scan_licenses
+from textinfer.llm.line_dedup import remove_repeated_lines
+from textinfer.llm.mixing import Mixture, mix_sources, weights_in_turn
+from textinfer.llm.substring_dedup import remove_repeats
 from textinfer.llm.token_counts import count_tokens, read_vocabulary
+from textinfer.session import work_folder
 from textinfer.sources.tables import table_path
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -18,6 +25,16 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.9 on three-word shingles."""
+    return find_near_duplicates(read(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies up to white space, and which one of them stays."""
+    return find_exact_copies(read(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 13 words of a benchmark item, and the spans to remove."""
     found = find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
@@ -32,6 +49,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line."""
+    return remove_repeated_lines(read(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and report each one's payload and record as the archives give them back."""
+    path = work_folder(spark, "warc")
+    warc.write_warc(read(spark, data_dir, "pages"), path)
+    captures = warc.assemble_captures(warc.read_warc(spark, path, payloads=False))
+    return warc.resolve_revisits(captures).selectExpr(
+        f"bigint({warc.metadata_field('metadata', 'page-id')}) AS page_id",
+        "coalesce(original.response.payload_bytes, response.payload_bytes) AS payload_bytes",
+        "coalesce(original.response.payload_digest, response.payload_digest) AS payload_digest",
+        "response.record_type",
+        f"bigint({warc.metadata_field('original.metadata', 'page-id')}) AS refers_to",
+        "target_uri",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out quarter."""
     docs = read(spark, data_dir)
@@ -58,3 +95,20 @@ def document_token_counts(
     folder = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     pieces = read_vocabulary(spark, f"{folder}/{VOCABULARY_FILE}")
     return count_tokens(read(spark, data_dir), pieces).select("doc_id", "tokens.*")
+
+
+def training_mix(docs: DataFrame) -> Mixture:
+    """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn."""
+    return mix_sources(docs, weights_in_turn(5, 2, 1), volume=1.5, max_epochs=2)
+
+
+def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words the training mix takes, beside its source's target."""
+    return training_mix(read(spark, data_dir)).usage()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeat of 20 consecutive words is removed."""
+    return remove_repeats(read(spark, data_dir)).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256", "spans"
+    )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from textinfer.functions.sql import identifier
+from textinfer.functions.sql import exprs, identifier
 from textinfer.llm.words import bounds_of, run_starts
 from textinfer.models.sharing import ship_package
-from textinfer.partitioning import MEGABYTE, lookup_join, spread
+from textinfer.partitioning import MEGABYTE, lookup_join, spread, with_keys, without_keys
 from textinfer.session import work_folder
 from textinfer.sources.files import scratch_folder
 
@@ -47,10 +47,14 @@ def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def _arrow_schema(fields: str) -> pa.Schema:
+def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
+def empty_table(spark: SparkSession, fields: str) -> DataFrame:
+    return spark.createDataFrame(arrow_schema(fields).empty_table(), fields)
+
+
 def annotate(
     docs: DataFrame,
     text: str,
@@ -61,7 +65,7 @@ def annotate(
 ) -> DataFrame:
     """Add or replace the struct column ``output``, which ``describe`` makes from UTF-8 texts."""
     ship_package(docs.sparkSession)
-    schema = _arrow_schema(fields)
+    schema = arrow_schema(fields)
 
     def by_slice(texts: pa.Array) -> pa.Array:
         parts = (describe(texts[rows]) for rows in _slices(texts, slice_bytes))
@@ -81,18 +85,17 @@ def map_slices(
 ) -> DataFrame:
     """The rows that ``function`` makes of each slice of a table. ``text`` arrives as UTF-8."""
     ship_package(docs.sparkSession)
-    schema = _arrow_schema(fields)
+    schema = arrow_schema(fields)
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _slices(batch["text"], slice_bytes):
                 yield pa.record_batch(function(batch[rows]), schema)
 
-    by_slice.__name__ = function.__name__
     return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(by_slice, fields)
 
 
-def join_narrow(docs: DataFrame, facts: DataFrame, on: str | Column, how: str) -> DataFrame:
+def join_narrow(docs: DataFrame, facts: DataFrame, on: str, how: str) -> DataFrame:
     """Join a few columns to whole documents, without sorting the texts or broadcasting."""
     return docs.join(facts.hint("shuffle_hash"), on, how)
 
@@ -104,6 +107,23 @@ def join_groups(
     return lookup_join(rows, groups, key, row_id, how, max_broadcast_bytes=-1)
 
 
+def survivors(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
+    """One row for each ``doc_id`` that ``stays`` by the verdicts, which have a row per input row.
+
+    Only the ids that go or repeat are joined, so the documents are shuffled only if those are many.
+    Of different rows with one id the longest text stays. Rows without an id go.
+    """
+    totals = verdicts.groupBy("doc_id").agg(*exprs(f"bool_or({stays}) stays", "count(*) copies"))
+    special = keep(totals.where("NOT stays OR copies > 1"), "verdicts")
+    columns = list(map(column, docs.columns))
+    plain = without_keys(docs.where("doc_id IS NOT NULL"), special, "doc_id").select(columns)
+    if special.where("stays").isEmpty():
+        return plain
+    longest = F.max_by(F.struct(columns), F.struct(F.length("text"), "text")).alias("row")
+    repeated = with_keys(docs, special.where("stays"), "doc_id").groupBy("doc_id").agg(longest)
+    return plain.union(repeated.select("row.*"))
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A shared folder for the results of steps, which no lost executor takes along."""

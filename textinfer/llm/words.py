@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import cache
 from typing import Self
 
 import numpy as np
@@ -66,6 +67,11 @@ def merge_spans(
     return owners[opens], starts[opens], reach[np.roll(opens, -1)]
 
 
+@cache
+def _membership(word_class: str) -> bytes:
+    return bytes(bool(re.match(word_class.encode(), bytes([byte]))) for byte in range(256))
+
+
 @dataclass(frozen=True)
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t+1]``."""
@@ -83,10 +89,7 @@ class Words:
         # The padding lets ``hashes`` read eight bytes from any position of the last word.
         data = b" ".join([b"", *texts.to_pylist(), b" " * 7])
         data = data.lower() if lower else data
-        is_word = bytearray(256)
-        for byte in b"".join(re.findall(f"{word_class}+".encode(), bytes(range(256)))):
-            is_word[byte] = 1
-        in_word = np.frombuffer(data.translate(is_word), bool)
+        in_word = np.frombuffer(data.translate(_membership(word_class)), bool)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
         starts, ends = edges[::2] + 1, edges[1::2] + 1
         text_starts = bounds_of(pc.binary_length(texts).to_numpy() + 1) + 1
