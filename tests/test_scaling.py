@@ -153,8 +153,7 @@ def test_a_small_load_narrows_a_table_without_shuffling_it(spark, large_inputs,
 
 
 def test_the_keys_of_a_large_load_are_not_broadcast(spark, large_inputs, monkeypatch):
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_JOIN_BYTES", 0)
-    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEYS", 2)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEY_BYTES", 16)
     stored, load = spark.range(100), spark.range(10, 31, 10)
     narrowed, rest = narrow_to(load, "id")(stored), without_keys(stored, load, "id")
 
