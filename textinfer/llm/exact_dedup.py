@@ -159,7 +159,7 @@ class DigestIndex:
         if live and needed <= self.shards:
             return self
         tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        grown = replace(self, shards=max(2 * needed, tasks))
+        grown = replace(self, shards=max(2 * needed - 1, tasks))
         filters = grown._built_from(self.entries) if live else empty_table(spark, _FILTERS)
         return replace(grown, entries=grown._with_shard(self.entries), filters=filters)
 

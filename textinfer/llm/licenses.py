@@ -31,6 +31,8 @@ GUARANTEED_WORDS = GRAM_WORDS + WINNOW_WINDOW - 1
 MIN_VOTES = 0.3
 # An alignment may drift from its diagonal by this share of the template's length.
 BAND = 0.25
+# In a template this short every word tells licenses or versions apart, so none may be missing.
+STATEMENT_WORDS = 10
 
 _MATCH, _MISS = 2, -1
 
@@ -106,8 +108,8 @@ class _TemplateIndex:
     @classmethod
     def of(cls, templates: pa.Table) -> Self:
         words = Words.of(templates["text"].combine_chunks(), LETTER_OR_DIGIT, lower=True)
-        if np.any(words.counts < GUARANTEED_WORDS):
-            raise ValueError(f"a license template needs at least {GUARANTEED_WORDS} words")
+        if not len(templates) or np.any(words.counts < GUARANTEED_WORDS):
+            raise ValueError(f"need license templates, each of at least {GUARANTEED_WORDS} words")
         hashes = np.split(words.hashes(), words.bounds[1:-1])
         positions, fingerprints = zip(*map(winnow, hashes))
         sizes = np.array([len(own) for own in positions])
@@ -152,6 +154,8 @@ class _TemplateIndex:
             start = max(diagonal - band, int(words.bounds[document]))
             stop = min(diagonal + len(wording) + band, words.bounds[document + 1])
             found = align(wording, hashes[start:stop].tolist(), diagonal - start, band)
+            if found.matched < len(wording) <= STATEMENT_WORDS:
+                continue
             yield _Match(
                 document,
                 self.license_ids[template],
@@ -192,7 +196,8 @@ def scan_licenses(
     in A to Z, punctuation and line breaks do not matter. ``coverage`` is the share of a template's
     words that are matched in order; ``start`` and ``end`` count code points from 0, with the end
     excluded. Of overlapping matches the best aligned wins, then the best covered, then the first
-    license id. A coverage below 1 can mean a related license that has no template.
+    license id. A template of up to ``STATEMENT_WORDS`` must be covered fully; for a longer one, a
+    coverage below 1 can mean a related license that has no template.
 
     Null and empty texts have no matches, templates with a null are ignored, every row is scanned
     whole and on its own, and a column named ``output`` is replaced.

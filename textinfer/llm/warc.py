@@ -179,15 +179,16 @@ def read_warc(spark: SparkSession, path: str, *, payloads: bool = True) -> DataF
 
 
 def _companions(records: DataFrame) -> DataFrame:
-    """``record_id, main_id``: which response, revisit or resource each other record belongs to."""
+    """``record_id, main_id``: the records that each request or metadata record is concurrent to."""
     links = records.selectExpr("record_id", "record_type", "explode(concurrent_to) AS other")
     direct = links.selectExpr(
         f"if({_IS_MAIN}, other, record_id) AS record_id",
         f"if({_IS_MAIN}, record_id, other) AS main_id",
     )
-    through_request = direct.toDF("main_id", "next_id")
-    followed = direct.join(through_request, "main_id", "left")
-    return followed.selectExpr("record_id", "coalesce(next_id, main_id) AS main_id")
+    requests = direct.join(records.where("record_type = 'request'"), "record_id", "left_semi")
+    notes = links.where("record_type = 'metadata'")
+    through_request = notes.join(requests.withColumnRenamed("record_id", "other"), "other")
+    return direct.unionByName(through_request.select("record_id", "main_id"))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
