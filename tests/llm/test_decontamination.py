@@ -42,7 +42,7 @@ def test_spans_are_merged_and_cut_from_the_text(spark):
     items = table(spark, [(1, "red fox"), (2, "fox jumps")], ITEMS)
     found = find_contamination(documents(spark, rows), items).orderBy("doc_id")
     spans = F.col("contamination.spans")
-    assert [tuple(row) for row in found.select(spans, without_spans(F.col("text"), spans)).collect()] == [
+    assert found.select(spans, without_spans(F.col("text"), spans)).collect() == [
         ([(3, 25), (31, 40)], "é🙂 . So: "),
         ([], "clean"),
         ([], None),
@@ -57,9 +57,10 @@ def test_empty_tables_have_no_hits(spark):
 
 def test_the_query_matches_brute_force_in_one_scan(spark, small_dir, sample_rows):
     items = zip(*pq.read_table(f"{small_dir}/benchmark.parquet").to_pydict().values())
+    slow = brute_force.contamination(sample_rows, items)
     expected = [
         (doc_id, n_words, n_hit, len(ids), brute_force.sha256(",".join(ids)), contaminated)
-        for doc_id, n_words, n_hit, contaminated, ids in brute_force.contamination(sample_rows, items)
+        for doc_id, n_words, n_hit, contaminated, ids in slow
     ]
     found = queries.benchmark_contamination(spark, small_dir)
     assert_same_rows(found.drop("spans"), expected)

@@ -54,7 +54,8 @@ def test_the_models_are_interpolated_kneser_ney(spark):
 def test_a_saved_model_names_its_languages_and_rejects_others(spark, tmp_path):
     rows = [(language, speech(language, seed)) for language in ("ka", "el") for seed in range(200)]
     rows += [(None, speech("zh", 0)), ("ka", None), ("ka", ""), rows[0], ("rare", "qq " * 9000)]
-    fit_language_model(documents(spark, rows, LABELLED), chars_per_language=20_000).save(str(tmp_path))
+    fitted = fit_language_model(documents(spark, rows, LABELLED), chars_per_language=20_000)
+    fitted.save(str(tmp_path))
     cases = [
         (speech("ka", 999), "ka", False),
         (speech("el", 999, 1).upper(), "el", False),
@@ -74,7 +75,8 @@ def test_a_saved_model_names_its_languages_and_rejects_others(spark, tmp_path):
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     model = fit_language_model(documents(spark, [], LABELLED))
     found = identify_language(documents(spark, [(1, "text"), (None, "1")]), model).orderBy("doc_id")
-    assert found.select("language.lang", "language.rejected").collect() == [("und", True), ("und", False)]
+    verdicts = found.select("language.lang", "language.rejected").collect()
+    assert verdicts == [("und", True), ("und", False)]
     assert identify_language(documents(spark, []), model).isEmpty()
 
 

@@ -29,7 +29,8 @@ def test_every_template_is_found_as_itself_anywhere_in_a_text(spark):
 def test_coverage_counts_the_template_words_that_survive_edits(spark):
     words = prose("grant", 40)
     changed = " ".join([*words[:8], "x", "y", *words[8:20], *words[23:30], "z", *words[31:]])
-    templates = table(spark, [("own", " ".join(words)), (None, "a b c"), ("x", None)], OWN_TEMPLATES)
+    rows = [("own", " ".join(words)), (None, "a b c"), ("x", None)]
+    templates = table(spark, rows, OWN_TEMPLATES)
     texts = [changed, " ".join(words[:31]), " ".join(words[31:]), " ".join(reversed(words))]
     assert matches_in(spark, texts, templates) == [[("own", 36 / 40, changed)], [], [], []]
 

@@ -44,7 +44,8 @@ def test_every_source_gives_its_target(usage):
     targets = brute_force.targets(sizes, dict(zip(SOURCES, [5, 2, 1] * 3)), 1.5, 2)
     assert sorted(row.doc_id for row in usage) == [row[0] for row in ROWS]
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.target // max(row.source_size, 1) * row.size <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= 0.5 for source in SOURCES)

@@ -28,7 +28,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
         104: " ".join(prose(104, 100) + QUESTION),
     }
     rows = [(n, text, "xx", [None, "a", "b"][n % 3], None) for n, text in texts.items()]
-    rows += [rows[5], (105, "жило " * 99, None, "a", 0), (None, " ".join(prose(-1, 99)), "xx", "a", 0)]
+    rows += [rows[5], (105, "жило " * 99, None, "a", 0)]
+    rows.append((None, " ".join(prose(-1, 99)), "xx", "a", 0))
     docs, dropped = documents(spark, rows, SCHEMA), []
     before = docs.collect()
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -27,7 +27,8 @@ def record(kind: str, name: str, block: bytes, concurrent_to: str | None = None)
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     payloads = [*ODD_TEXTS, *["é" * 50] * 700, *["x" * 99] * 2, *["y" * 3_000_000] * 2]
     rows = [(page_id, "http://example.org/", html) for page_id, html in numbered(payloads)]
-    pq.write_table(arrow_table([*rows, rows[9], (None, None, "a")], PAGES), tmp_path / "pages.parquet")
+    pages = arrow_table([*rows, rows[9], (None, None, "a")], PAGES)
+    pq.write_table(pages, tmp_path / "pages.parquet")
     first = {html: page_id for page_id, _, html in sorted(rows, reverse=True)}
     expected = []
     for page_id, _, html in rows:
@@ -52,7 +53,8 @@ def test_any_bytes_survive_and_urls_cannot_add_headers(spark, tmp_path):
     pages = documents(spark, zip(range(5), urls, payloads), "page_id int, url string, html binary")
     write_warc(pages, str(tmp_path / "out"))
     captures = assemble_captures(read_warc(spark, str(tmp_path / "out")))
-    uris = ["http://a/%0D%0AWARC-Type:%20x", *["about:blank"] * 2, "http://%C3%A9/%20?q#f", "no%20scheme"]
+    uris = ["http://a/%0D%0AWARC-Type:%20x", *["about:blank"] * 2]
+    uris += ["http://%C3%A9/%20?q#f", "no%20scheme"]
     assert_same_rows(captures.select("target_uri", "response.payload"), zip(uris, payloads))
 
 

@@ -7,11 +7,12 @@ that digest, so neither a false hit nor a colliding digest can merge different t
 
 import hashlib
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from textinfer.functions.sql import exprs
@@ -133,19 +134,21 @@ class DigestIndex:
         )
 
     def save(self, path: str) -> None:
-        """Write to a new folder. Content is bucketed by shard, so loads read only shards they hit."""
+        """Write to a new folder, by shard. A later load reads only the content of shards it hits."""
         self.members.write.parquet(f"{path}/members")
         self.entries.repartition("shard").write.partitionBy("shard").parquet(f"{path}/entries")
         self.filters.write.parquet(f"{path}/filters")
-        self.members.sparkSession.sql(f"SELECT {self.shards} shards").write.parquet(f"{path}/layout")
+        layout = self.members.sparkSession.sql(f"SELECT {self.shards} AS shards")
+        layout.write.parquet(f"{path}/layout")
 
     def _with_shard(self, rows: DataFrame, digest: str = _DIGEST) -> DataFrame:
         return rows.withColumn("shard", F.expr(f"int(pmod(xxhash64({digest}), {self.shards}))"))
 
-    def _digests_by_shard(self, entries: DataFrame):
-        return self._with_shard(entries).selectExpr("shard", f"{_DIGEST} AS digest").groupBy("shard")
+    def _digests_by_shard(self, entries: DataFrame) -> GroupedData:
+        digests = self._with_shard(entries).selectExpr("shard", f"{_DIGEST} AS digest")
+        return digests.groupBy("shard")
 
-    def _against_filters(self, entries: DataFrame, function, fields: str) -> DataFrame:
+    def _against_filters(self, entries: DataFrame, function: Callable, fields: str) -> DataFrame:
         together = self._digests_by_shard(entries).cogroup(self.filters.groupBy("shard"))
         return self.work.store(together.applyInArrow(function, fields))
 

@@ -12,7 +12,7 @@ in proportion to its size. Only documents that share most of their text and yet
 be compared with each other, tile by tile.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -74,7 +74,9 @@ def _chunks(docs: str, shingles: str) -> str:
     return f"int(ceil(greatest({docs} / {CHUNK_DOCS}, {by_size})))"
 
 
-def _groups(texts: DataFrame, classes: DataFrame, measure: Similarity, work: Workspace) -> DataFrame:
+def _groups(
+    texts: DataFrame, classes: DataFrame, measure: Similarity, work: Workspace
+) -> DataFrame:
     """``group, chunks, doc_id, n_shingles``, such that any two similar classes share a group.
 
     All keys with the same smallest document make one group, so that near copies, which share most
@@ -145,7 +147,7 @@ def _pair_tile(tile: pa.Table, measure: Similarity) -> Columns:
     return [[pair[field] for pair in pairs] for field in range(3)]
 
 
-def _run_tiles(tiles: DataFrame, texts: DataFrame, compare, fields: str) -> DataFrame:
+def _run_tiles(tiles: DataFrame, texts: DataFrame, compare: Callable, fields: str) -> DataFrame:
     """Call ``compare`` on the members and texts of each tile ``group, low, high``."""
     schema = arrow_schema(fields)
 

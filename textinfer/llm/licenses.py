@@ -136,9 +136,10 @@ class _TemplateIndex:
         ballots = (owners << 40) + diagonals
         order = np.argsort(ballots)
         ballots, bands = ballots[order], self.bands[owners[order]]
-        votes = ballots.searchsorted(ballots + bands, "right") - ballots.searchsorted(ballots - bands)
+        votes = ballots.searchsorted(ballots + bands + 1) - ballots.searchsorted(ballots - bands)
         backed = order[votes >= self.min_votes[owners[order]]]
-        triples = np.column_stack([words.text_of(places[backed]), owners[backed], diagonals[backed]])
+        documents = words.text_of(places[backed])
+        triples = np.column_stack([documents, owners[backed], diagonals[backed]])
         triples, own_votes = np.unique(triples, axis=0, return_counts=True)
         covered = set()
         for document, template, diagonal in triples[np.argsort(-own_votes, stable=True)].tolist():

@@ -63,9 +63,8 @@ def _variants(lines: DataFrame, edits: int) -> DataFrame:
             "xxhash64(cuts, cut) AS cuts",
         )
     with_next_character = literal(f"(?s)(?=(.{{1,{CHUNK + 1}}})).{{1,{CHUNK}}}")
-    chunks = strings.selectExpr(
-        "place", "cuts", f"posexplode(regexp_extract_all(line, {with_next_character})) (chunk_no, wide)"
-    )
+    wide = f"regexp_extract_all(line, {with_next_character})"
+    chunks = strings.selectExpr("place", "cuts", f"posexplode({wide}) AS (chunk_no, wide)")
     kept, shifted = _chunk_hash(f"left(wide, {CHUNK})"), _chunk_hash("substr(wide, 2)")
     along = "PARTITION BY place, cuts ORDER BY chunk_no ROWS BETWEEN UNBOUNDED PRECEDING AND"
     so_far, overall = f"OVER ({along} CURRENT ROW)", f"OVER ({along} UNBOUNDED FOLLOWING)"
@@ -159,7 +158,8 @@ def find_repeated_lines(
         totals = exprs("min(place) AS first", "first(segments) AS segments", "count(*) AS copies")
         distinct = work.store(places.groupBy("digest").agg(*totals))
         copied = distinct.where("copies > 1").select("digest", "first")
-        later = join_groups(places, copied, "digest", "place").where("place > first").select("place")
+        copies = join_groups(places, copied, "digest", "place")
+        later = copies.where("place > first").select("place")
         if max_edits:
             suspects = work.store(_lines_with_neighbours(texts, distinct))
             later = later.unionByName(_near_repeats(suspects, max_edits, work))

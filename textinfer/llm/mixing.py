@@ -111,10 +111,11 @@ def _slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -
     shards = math.ceil(total / shard_blocks)
     tasks = max(total // _SLOTS_PER_TASK, sources.sparkSession.sparkContext.defaultParallelism)
 
+    draws = f"explode(sequence(base, least(base + {_DRAWS_PER_ROW}, n_draws) - 1)) AS draw"
     counts = (
         owing.selectExpr("*", f"explode(sequence(0, n_draws - 1, {_DRAWS_PER_ROW})) AS base")
         .repartition(tasks, "source_no", "base")
-        .selectExpr("*", f"explode(sequence(base, least(base + {_DRAWS_PER_ROW}, n_draws) - 1)) draw")
+        .selectExpr("*", draws)
         .groupBy(*owing.columns, F.expr(f"pmod(xxhash64(source_key, draw), {shards}) AS shard"))
         .count()
     )

@@ -87,16 +87,16 @@ class Similarity:
         is_new[bounds[:-1][counts > 0]] = True
         return ShingleSets(hashes[is_new], bounds_of(is_new)[bounds])
 
-    def max_difference(self, size):
+    def max_difference(self, size: np.ndarray) -> np.ndarray:
         """In how many shingles a set of this size can differ from a similar set."""
-        return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator
+        return size * self.threshold.denominator // self.threshold.numerator - size
 
-    def allows(self, total_size, difference):
+    def allows(self, total_size: np.ndarray, difference: np.ndarray) -> np.ndarray:
         """Whether two sets of this total size are similar at this symmetric difference."""
         shared, union = total_size - difference, total_size + difference
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
-    def width(self, size):
+    def width(self, size: np.ndarray) -> np.ndarray:
         """The blocks in a sketch: about twice as many as can differ, to choose the fullest from."""
         return 2 * self.max_difference(size) + 8
 

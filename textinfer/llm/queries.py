@@ -55,7 +55,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, and report each one's payload and record as the archives give them back."""
+    """Archive all pages, and report each one's payload and record as read back."""
     path = work_folder(spark, "warc")
     warc.write_warc(read(spark, data_dir, "pages"), path)
     captures = warc.assemble_captures(warc.read_warc(spark, path, payloads=False))

@@ -45,7 +45,7 @@ _HOST_AND_TARGET = re.compile(r"(?:[^:/?#]+://(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)"
 
 
 def _record_id(kind: str, page_id: int, digest: str) -> str:
-    """The same page gets the same ids in every attempt, and a revisit can work out its original's."""
+    """A page gets the same ids in every attempt, and a revisit can work out its original's."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind}/{page_id}/{digest}').urn}>"
 
 
@@ -151,7 +151,7 @@ def _record_row(record: Record, file: str, payloads: bool) -> tuple:
 
 
 def read_warc(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
-    """One row of ``RECORD_FIELDS`` for each record of the ``.warc.gz`` and ``.warc`` files at a path.
+    """A row of ``RECORD_FIELDS`` per record of the ``.warc.gz`` and ``.warc`` files at a path.
 
     A compressed file is streamed and may be of any size; a plain one must fit a task's memory.
     ``payload_bytes`` and ``payload_digest`` (SHA-256) are taken from the bytes that were read.
