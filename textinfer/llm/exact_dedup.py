@@ -134,7 +134,7 @@ class DigestIndex:
         )
 
     def save(self, path: str) -> None:
-        """Write to a new folder, by shard. A later load reads only the content of shards it hits."""
+        """Write to a new folder. Content goes by shard, so a load reads only shards it hits."""
         self.members.write.parquet(f"{path}/members")
         self.entries.repartition("shard").write.partitionBy("shard").parquet(f"{path}/entries")
         self.filters.write.parquet(f"{path}/filters")

@@ -25,7 +25,7 @@ CALIBRATION_SHARE = 0.2
 # Cross-entropy scatters more in short texts: at this length its variance is twice a long text's.
 NOISY_CHARS = 100
 # However alike the calibration texts are, this many extra bits per character are tolerated.
-MIN_MARGIN_BITS = 1.0
+MIN_MARGIN_BITS = 0.5
 
 _NO_LIMITS = pa.schema({"lang": "string", "typical": "double", "margin": "double"}).empty_table()
 _MAYBE_LETTER = re.compile(r"[^\W\d_]")
