@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            # Hundreds of tiny jobs finish sooner with small memory pages and cached code.
+            # Tiny jobs finish sooner with a quick compiler, small memory pages and cached code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "500",
             # Days and hours must come out in UTC whatever the session's zone.

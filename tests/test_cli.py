@@ -2,8 +2,11 @@ import pytest
 
 from tests.helpers import assert_same_rows
 from textinfer import cli
+from textinfer.jobs.daily_scores import DailyScores, HourlyTopicCounts
 from textinfer.jobs.summaries import read_summary_log
+from textinfer.jobs.summary_table import SummaryTable
 from textinfer.models.store import read_manifest
+from textinfer.models.topic_model import TopicModel
 from textinfer.plans import summaries
 from textinfer.sources.tables import read_table
 
@@ -73,7 +76,7 @@ def test_a_summary_table_takes_batch_loads_and_a_stream(spark, run, awkward, tmp
     run("follow-updates", inbox=inbox, checkpoint=tmp_path / "state", **common)
 
     expected = summaries.merge_revised_summaries(spark, awkward.data_dir)
-    current = read_table(spark, table).where("NOT withdrawn")
+    current = SummaryTable(spark, table).current()
     assert_same_rows(current.select(expected.columns), expected)
 
 
@@ -85,10 +88,12 @@ def test_daily_scores_and_hourly_counts_agree(spark, run, awkward, tmp_path):
     paths = {"inbox": inbox, "output_path": hourly, "checkpoint": tmp_path / "state"}
     run("follow-topic-counts", model=model, **paths)
 
-    assert read_table(spark, daily).count() == 10
+    saved = TopicModel.load(spark, model)
+    scores = DailyScores(spark, daily, saved).storage.read()
+    assert scores.count() == 10
     assert_same_rows(
-        read_table(spark, f"{hourly}/counts").groupBy("day").sum("tweets"),
-        read_table(spark, daily).groupBy("day").count(),
+        HourlyTopicCounts(spark, hourly, saved).read().groupBy("day").sum("tweets"),
+        scores.groupBy("day").count(),
     )
 
 

@@ -24,7 +24,7 @@ LABELLED_SCORES = "labelled_topic string, a double, b double"
 
 def tagged_tweets(spark, data_dir):
     inputs = Inputs(spark, data_dir)
-    return with_top_topic(inputs.scored(inputs.labelled_tweets("left"))).toPandas()
+    return with_top_topic(inputs.scored(inputs.labelled(inputs.tweets(), "left"))).toPandas()
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +137,14 @@ def test_calibration_of_separable_and_of_constant_scores(spark):
     assert first.a_probability == pytest.approx(1 / (1 + np.exp(-19.8 * a.slope - a.intercept)))
 
 
+@pytest.mark.parametrize("topics", ["ABA", "AA", "A", "AC"])
+def test_curves_must_name_each_topic_once(spark, topics):
+    schema = "topic string, slope double, intercept double"
+    curves = table(spark, [(topic, 1.0, 0.0) for topic in topics], schema)
+    with pytest.raises(ValueError, match="exactly one curve"):
+        apply_curves(table(spark, [], LABELLED_SCORES), curves, TWO_CLASSES)
+
+
 def test_calibration_without_examples(spark, empty_dir):
     expected = [(topic, 0, 0, 0.0, 0.0, None) for topic in TOPICS]
     assert_same_rows(topic_reports.calibrate_topic_scores(spark, empty_dir), expected)

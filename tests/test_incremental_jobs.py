@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import START
-from tests.helpers import assert_same_rows, data_files, table
+from tests.helpers import assert_same_rows, data_files, records_read, table
 from textinfer.jobs.daily_scores import DailyScores, HourlyTopicCounts
 from textinfer.operators.inference import score_topics
 from textinfer.plans import streams, summaries
@@ -67,7 +68,7 @@ def test_hourly_counts_survive_a_stop_between_their_two_tables(
     def catch_up() -> dict[int, int]:
         stream = read_arrivals(spark, inbox, SCHEMAS["tweets"])
         inference.count_topics(stream, hourly, checkpoint).awaitTermination()
-        days = hourly.counts.read().groupBy("day").sum("tweets").collect()
+        days = hourly.read().groupBy("day").sum("tweets").collect()
         return {(day - START.date()).days: count for day, count in days}
 
     tweets(spark, (1, 0), (1, 0), (2, 1)).write.parquet(f"{inbox}/first")
@@ -75,11 +76,41 @@ def test_hourly_counts_survive_a_stop_between_their_two_tables(
 
     tweets(spark, (1, 0), (3, 0), (4, -400)).write.parquet(f"{inbox}/second")
     with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
-        stopped.setattr(hourly.counts, "overwrite", None)
+        stopped.setattr(hourly.totals, "write", None)
         catch_up()
     assert catch_up() == {-400: 1, 0: 2, 1: 1}
 
 
+def test_one_late_tweet_reads_little_of_a_large_day(spark, topic_model, tmp_path):
+    hourly = HourlyTopicCounts(spark, str(tmp_path), topic_model)
+    day = spark.range(0, 1_000_000, 2).selectExpr(
+        f"DATE '{START.date()}' AS day",
+        "0 AS hour",
+        "'Politics' AS topic",
+        "0.5D AS score",
+        "id AS tweet_id",
+        "1 AS delivery",
+    )
+    hourly.seen.write(day)
+    hourly.add(tweets(spark))
+    late = tweets(spark, (777_777, 0))
+
+    assert 0 < records_read(spark, lambda: hourly.add(late)) < 25_000
+    counts = hourly.read().collect()
+    assert sum(row.tweets for row in counts) == 500_001
+    hourly.add(late)
+    assert_same_rows(hourly.read(), counts)
+
+
+def test_a_load_s_source_is_read_once(spark, topic_model, tmp_path):
+    scores = DailyScores(spark, str(tmp_path), topic_model)
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: calls.add(1) or True, "boolean").asNondeterministic()
+    for load in range(2):
+        scores.load(tweets(spark, (load, 0), (9, 1)).where(counted()), str(load))
+    assert calls.value == 4
+
+
 def test_every_tensor_lands_in_exactly_one_folder(spark, awkward, folders):
     inbox, output, checkpoint = folders
     tensors = awkward.table("encoder_inputs")

@@ -1,14 +1,14 @@
-from pathlib import Path
-
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.helpers import assert_same_rows, data_files, table
 from textinfer.sources import files
 from textinfer.sources.corpus import read_corpus, write_corpus
-from textinfer.sources.results import ResultTable, write_results
+from textinfer.sources.results import write_results
 from textinfer.sources.run_log import log_predictions, read_run_log
 from textinfer.sources.tables import read_table
+from textinfer.sources.versioned import VersionedTable
 
 SCHEMA = "id int, part string"
 
@@ -17,102 +17,102 @@ def rows(spark, *values):
     return table(spark, values, SCHEMA)
 
 
+@pytest.fixture
+def path(tmp_path) -> str:
+    return str(tmp_path / "table")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
-def test_append_and_overwrite(spark, tmp_path, file_format):
-    path = str(tmp_path)
+def test_plain_readers_see_appends_and_overwrites(spark, path, file_format):
     write_results(rows(spark, (1, "a")), path, "append", file_format)
     both = write_results(rows(spark, (2, None)), path, "append", file_format)
-    write_results(both.where("id = 2"), path, "overwrite", file_format)
+    assert_same_rows(spark.read.load(path, file_format), [(1, "a"), (2, None)])
 
-    assert_same_rows(read_table(spark, path), [(2, None)])
-    assert_same_rows(both, [(1, "a"), (2, None)])
+    write_results(both.where("id = 1"), path, "overwrite", file_format)
+    assert_same_rows(spark.read.load(path, file_format), [(1, "a")])
 
 
-def test_files_that_were_already_there_are_left_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    write_results(rows(spark, (1, "a")), str(tmp_path))
-    before = data_files(tmp_path)
-    write_results(rows(spark, (2, "b")), str(tmp_path))
+def test_an_append_keeps_the_rows_of_another_tool(spark, path):
+    spark.range(100).write.parquet(path)
+    assert write_results(spark.range(100, 105), path, "append").count() == 105
+    assert_same_rows(spark.read.parquet(path), spark.range(105))
+    assert read_table(spark, path).count() == 105
 
-    assert (tmp_path / "notes.txt").read_text() == "keep"
-    assert before.items() <= data_files(tmp_path).items()
-    unused = ResultTable(spark, str(tmp_path)).unused_folders()
-    assert set(map(Path, unused)) == {path.parent for path in before}
 
+def test_nothing_that_was_already_there_is_deleted(spark, tmp_path, path):
+    write_results(rows(spark, (1, "a")), path)
+    write_results(rows(spark, (2, "b")), path)
+    [replaced] = tmp_path.glob("_*")
+    assert_same_rows(spark.read.parquet(*map(str, data_files(replaced))), [(1, "a")])
 
-def test_a_failed_write_changes_nothing(spark, tmp_path):
-    stored = ResultTable(spark, str(tmp_path))
-    stored.append(spark.range(3))
-    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('stopped')) AS id")
+    with pytest.raises(FileExistsError, match="other than a result table"):
+        write_results(rows(spark, (1, "a")), str(tmp_path))
 
-    with pytest.raises(PySparkException):
-        stored.append(failing)
-    assert stored.read().count() == 3
 
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_a_failed_write_changes_nothing(spark, path, mode):
+    write_results(spark.range(3), path)
+    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('stopped')) AS id")
 
-def test_a_write_that_stops_before_its_snapshot_can_be_repeated(spark, tmp_path, monkeypatch):
-    stored = ResultTable(spark, str(tmp_path))
-    stored.append(spark.range(3))
-    with monkeypatch.context() as stopped:
-        stopped.setattr(files, "move", lambda *_: None)
-        stored.append(spark.range(3, 5))
-
-    assert stored.read().count() == 3
-    assert stored.unused_folders() == []
-    stored.append(spark.range(3, 5))
-    assert_same_rows(stored.read(), spark.range(5))
-    assert len(stored.unused_folders()) == 1
+    with pytest.raises(PySparkException):
+        write_results(failing, path, mode)
+    assert_same_rows(spark.read.parquet(path), spark.range(3))
 
 
-def test_only_the_written_partitions_are_replaced(spark, tmp_path):
-    stored = ResultTable(spark, str(tmp_path), partition_by="part")
-    stored.append(rows(spark, (1, "01"), (2, "a=b/c")))
-    stored.overwrite_partitions(rows(spark, (3, "a=b/c"), (4, "new")))
-    stored.overwrite_partitions(rows(spark))
+@pytest.mark.parametrize(("mode", "moves"), [("append", 3), ("append", 4), ("overwrite", 1)])
+def test_a_write_stopped_between_renames_can_be_repeated(spark, path, monkeypatch, mode, moves):
+    write_results(spark.range(3), path)
+    more, allowed = spark.range(3, 7, numPartitions=2), iter([files.move] * moves)
+    with monkeypatch.context() as stopped, pytest.raises(TypeError):
+        stopped.setattr(files, "move", lambda *arguments: next(allowed, None)(*arguments))
+        write_results(more, path, mode, load_id="load/1")
 
-    assert_same_rows(stored.read(), [(1, "01"), (3, "a=b/c"), (4, "new")])
-    assert_same_rows(stored.read(["a=b/c", "absent"]), [(3, "a=b/c")])
+    for _ in range(2):
+        write_results(more, path, mode, load_id="load/1")
+    assert_same_rows(spark.read.parquet(path), spark.range(7) if mode == "append" else more)
 
 
-def test_the_last_upsert_of_a_key_wins_and_compaction_keeps_it(spark, tmp_path):
-    stored = ResultTable(spark, str(tmp_path), key="id")
-    stored.append(rows(spark, (1, "a"), (2, "a")))
-    stored.upsert(rows(spark, (2, "z"), (3, "z")))
-    stored.upsert(rows(spark, (2, None)))
-    expected = [(1, "a"), (2, None), (3, "z")]
+def test_misuse_is_refused(spark, tmp_path, path):
+    write_results(rows(spark, (1, "a")), path)
+    rows(spark, (1, "a")).write.parquet(parted := str(tmp_path / "parted"), partitionBy="part")
 
-    assert_same_rows(read_table(spark, str(tmp_path)), expected)
-    stored.compact()
-    assert_same_rows(stored.read(), expected)
-    assert len(stored.unused_folders()) == 3
+    with pytest.raises(ValueError, match="does not match"):
+        write_results(spark.range(1), path, "append")
+    with pytest.raises(ValueError, match="is partitioned"):
+        write_results(rows(spark), parted, "append")
+    with pytest.raises(ValueError, match="mode must be"):
+        write_results(rows(spark), path, "ignore")
+    with pytest.raises(ValueError, match="does not match"):
+        VersionedTable(spark, str(tmp_path / "versions"), SCHEMA, "part").write(spark.range(1))
 
 
-def test_compaction_rewrites_only_scattered_partitions(spark, tmp_path):
-    stored = ResultTable(spark, str(tmp_path), partition_by="part")
-    stored.append(rows(spark, (1, "a"), (2, "b")))
-    stored.append(rows(spark, (3, "b")))
-    untouched = stored.read(["a"]).inputFiles()
-    stored.compact()
+def test_a_versioned_write_replaces_only_its_own_partitions(spark, path):
+    stored = VersionedTable(spark, path, SCHEMA, "part")
+    assert stored.read().isEmpty()
+    stored.write(rows(spark, (1, "01"), (2, "b")), source="first")
+    before, other_reader = stored.read(), VersionedTable(spark, path, SCHEMA, "part")
+    stored.write(rows(spark, (3, "b"), (4, "c")), replace=True)
+    stored.write(rows(spark, (5, "c")))
 
-    assert stored.read(["a"]).inputFiles() == untouched
-    assert len({Path(path).parent for path in stored.read(["b"]).inputFiles()}) == 1
-    assert_same_rows(stored.read(), [(1, "a"), (2, "b"), (3, "b")])
+    assert_same_rows(before, [(1, "01"), (2, "b")])
+    assert_same_rows(other_reader.read(), [(1, "01"), (3, "b"), (4, "c"), (5, "c")])
+    assert_same_rows(stored.read(["b", "absent"]), [(3, "b")])
+    assert_same_rows(stored.read(after=2), [(5, "c")])
+    assert (stored.scattered(1), stored.notes) == (["c"], {"source": "first"})
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        spark.read.schema(SCHEMA).parquet(path).collect()
 
 
-def test_misuse_is_refused(spark, tmp_path):
-    stored = ResultTable(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        stored.read()
-    stored.append(rows(spark, (1, "a")))
+def test_a_write_that_stops_before_its_marker_can_be_repeated(spark, path, monkeypatch):
+    stored = VersionedTable(spark, path, SCHEMA, "part")
+    stored.write(rows(spark, (1, "a")))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(files, "move", lambda *_: None)
+        stored.write(rows(spark, (2, "a")))
 
-    with pytest.raises(ValueError, match="does not match"):
-        stored.append(spark.range(1))
-    with pytest.raises(ValueError, match="has no key"):
-        stored.upsert(rows(spark))
-    with pytest.raises(ValueError, match="not partitioned"):
-        stored.overwrite_partitions(rows(spark))
-    with pytest.raises(ValueError, match="mode must be"):
-        write_results(rows(spark), str(tmp_path), "ignore")
+    assert stored.read().count() == 1
+    stored.write(rows(spark, (2, "a")))
+    assert_same_rows(stored.read(), [(1, "a"), (2, "a")])
 
 
 def test_runs_with_other_columns_and_settings_share_a_log(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import assert_same_rows, expressions_of, plan_of, setting
 from textinfer import partitioning
 from textinfer.operators.inference import score_topics
-from textinfer.partitioning import lookup_join, narrow_to, spread, without_keys
+from textinfer.partitioning import Reach, fits_in, lookup_join, spread, without_keys
 from textinfer.plans import encoding, normalization, run_reports, scoring, summaries, topic_reports
 from textinfer.session import shared_folder, work_folder
 from textinfer.sources.files import scratch_table
@@ -62,7 +62,10 @@ def test_text_rules_run_without_python(spark, awkward_dir, query):
     ],
     ids=name_of,
 )
-def test_each_tweet_is_normalized_and_encoded_once(spark, awkward_dir, large_inputs, query):
+def test_each_tweet_is_normalized_and_encoded_once(
+    spark, awkward_dir, large_inputs, monkeypatch, query
+):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEY_BYTES", 0)
     result = query(spark, awkward_dir)
     plan = plan_of(result)
     assert expressions_of(result).count("regexp_extract_all") == plan.count("ArrowEvalPython") == 1
@@ -107,6 +110,40 @@ def test_scoring_reads_only_the_id_and_the_text(spark, awkward_dir):
 def test_top_tweets_are_limited_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(topic_reports.top_tweets_per_topic(spark, awkward_dir))
     assert re.search("WindowGroupLimit.*20, Partial", plan)
+    assert not re.search("Sort|Exchange hashpartitioning|inline", plan.partition("MapInArrow")[2])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        topic_reports.daily_topic_trend,
+        topic_reports.author_topic_profiles,
+        topic_reports.hashtag_topic_profiles,
+        topic_reports.topic_author_reach,
+        topic_reports.topic_score_drift,
+        topic_reports.topic_confusion,
+        topic_reports.compare_topic_model_versions,
+    ],
+    ids=name_of,
+)
+def test_numeric_reports_drop_repeats_without_their_text(spark, awkward_dir, large_inputs, query):
+    result = query(spark, awkward_dir)
+    scoring = plan_of(result).partition("ArrowEvalPython")[2].partition("FileScan")[0]
+    assert "first(text" not in expressions_of(result) and "Exchange" not in scoring
+
+
+def test_building_batches_scans_the_tweets_once(spark, awkward_dir, monkeypatch):
+    written, writer = [], type(spark.range(0)).write
+    noting = property(lambda df: written.append(plan_of(df)) or writer.fget(df))
+    monkeypatch.setattr(type(spark.range(0)), "write", noting)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        encoding.build_labelled_batches(spark, awkward_dir)
+    assert "".join(written).count("/tweets.parquet") == 1
+
+
+def test_sizes_are_measured_after_decoding(spark):
+    rows = spark.range(10).selectExpr("array_repeat(0F, 100)", "array(struct(repeat('é', 50)))")
+    assert fits_in(rows, 10_000) and not fits_in(rows, 9000)
 
 
 @pytest.mark.parametrize(
@@ -140,22 +177,30 @@ def test_a_lookup_without_busy_keys_is_a_plain_join(spark, large_inputs):
     assert joined.count() == 10 and "Broadcast" not in plan_of(joined)
 
 
-def test_a_small_load_narrows_a_table_without_shuffling_it(spark, large_inputs, tmp_path):
+@pytest.mark.parametrize(
+    ("listed", "pushed"),
+    [(3, "In(id, [10,20,30])"), (2, "GreaterThanOrEqual(id,10), LessThanOrEqual(id,30)")],
+)
+def test_a_small_load_narrows_a_table_without_shuffling_it(
+    spark, large_inputs, tmp_path, monkeypatch, listed, pushed
+):
+    monkeypatch.setattr(partitioning, "MAX_LISTED_KEYS", listed)
     spark.range(100).write.parquet(path := str(tmp_path / "table"))
     stored, load = spark.read.parquet(path), spark.range(10, 31, 10)
-    narrowed, rest = narrow_to(load, "id")(stored), without_keys(stored, load, "id")
+    narrowed, rest = Reach.of(load, "id", "id").narrow(stored), without_keys(stored, load, "id")
 
     assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,30)" in plan_of(narrowed)
     assert "SortMergeJoin" not in plan_of(narrowed) + plan_of(rest)
     assert_same_rows(narrowed, load)
     assert_same_rows(narrowed.union(rest), stored)
-    assert narrow_to(load.limit(0), "id")(stored).isEmpty()
+    assert Reach.of(load.limit(0), "id", "id").narrow(stored).isEmpty()
 
 
 def test_the_keys_of_a_large_load_are_not_broadcast(spark, large_inputs, monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_KEY_BYTES", 16)
+    monkeypatch.setattr(partitioning, "MAX_LISTED_KEYS", 2)
     stored, load = spark.range(100), spark.range(10, 31, 10)
-    narrowed, rest = narrow_to(load, "id")(stored), without_keys(stored, load, "id")
+    narrowed, rest = Reach.of(load, "id", "id").narrow(stored), without_keys(stored, load, "id")
 
     assert "Broadcast" not in plan_of(narrowed) + plan_of(rest)
     assert_same_rows(narrowed, spark.range(10, 31))

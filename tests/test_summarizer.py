@@ -14,14 +14,16 @@ from textinfer.jobs.summaries import (
     run_model_path,
     summarize_split,
     summarize_table,
+    summarize_whole_documents,
     validate_staging,
 )
+from textinfer.models.custom import save_custom_model
 from textinfer.models.extractive import WeighedWords
 from textinfer.models.generation import SummarySettings
-from textinfer.models.pretrained import generate
 from textinfer.models.signature import SignatureError
 from textinfer.models.store import read_manifest
 from textinfer.models.summarizer import Summarizer
+from textinfer.models.writer import SummaryWriter
 from textinfer.operators.inference import batch_inference, model_udf, summarize
 from textinfer.operators.summary_quality import with_overlap
 from textinfer.plans import summaries
@@ -191,6 +193,13 @@ def test_runs_share_a_log_without_disturbing_each_other(spark, awkward, tmp_path
     assert [field.data_type for field in manifest.signature.outputs] == ["string"]
     with pytest.raises(ValueError, match="other settings"):
         summarize_split(spark, *paths, "007", do_sample=False)
+    with pytest.raises(ValueError, match="was started for .* split = 'train'"):
+        summarize_split(spark, *paths, "007", split="test")
+    with pytest.raises(ValueError, match="was started for corpus_version = '1.2.0'"):
+        summarize_split(spark, *paths, "007", corpus_version="1.10")
+    with pytest.raises(LookupError, match="no split 'trian'"):
+        summarize_split(spark, *paths, "008", split="trian")
+    assert spark.read.parquet(f"{tmp_path}/predictions").count() == len(first + second)
 
 
 def test_staging_validation_scores_the_returned_summaries(spark, awkward_dir, articles, production):
@@ -239,16 +248,45 @@ def test_overlap_measures_match_the_slow_versions(spark):
     assert_same_rows(with_overlap(texts), [*expected, (None, "a", None, None, None)])
 
 
-@pytest.mark.parametrize("do_sample", [False, True])
-@pytest.mark.parametrize(("end_logit", "length"), [(99.0, 3), (-99.0, 6)])
-def test_generation_respects_both_length_bounds(do_sample, end_logit, length):
-    bounds = SummarySettings(3, 6, do_sample=do_sample)
-    tokens = generate(lambda _: np.array([end_logit, 1.0, 2.0]), 0, -5, bounds)
-    assert len(tokens) == length and set(tokens) <= ({1, 2} if do_sample else {2})
+def test_a_user_s_model_writes_the_registered_version_s_summaries(spark, awkward, tmp_path):
+    class Ending(SummaryWriter):
+        batch_size = 2
 
+        def write(self, documents, seeds, settings):
+            return [" ".join(text.split(" ")[-settings.max_length :]) for text in documents]
 
-def test_generation_samples_the_likeliest_tokens_by_probability():
-    logits = np.log(np.arange(1.0, 101.0))
-    tokens = np.array(generate(lambda _: logits, 0, 1, SummarySettings(20_000, 20_000)))
-    assert set(tokens) == set(range(50, 100))
-    assert np.mean(tokens >= 75) == pytest.approx(2200 / 3775, abs=0.015)
+    base_model = awkward.registered("summarizer").newest("Production").hf_model_name
+    save_custom_model(spark, export := str(tmp_path / base_model), Ending(), Summarizer.signature)
+    paths = awkward.path("articles"), awkward.path("model_versions"), str(tmp_path / "out")
+    stored = summarize_table(spark, *paths, exports=str(tmp_path)).select("id", "generated_summary")
+
+    documents = awkward.table("articles").select("id", "document")
+    rows = documents.collect()
+    expected = [(key, text and " ".join(text.split()[:512][-40:])) for key, text in rows]
+    assert_same_rows(stored, expected)
+    assert_same_rows(model_udf(spark, export).apply(documents).drop("document"), expected)
+
+
+def in_rounds(document: str | None, window: int) -> tuple:
+    if document is None:
+        return None, None, None, None
+    text, counts = document, []
+    while not counts or counts[-1] > 1:
+        words = text.split()
+        parts = [" ".join(words[at : at + window]) for at in range(0, len(words) or 1, window)]
+        counts.append(len(parts))
+        text = " ".join(brute_force.extractive_summary(part, window=None) for part in parts)
+    return len(document.split()), counts[0], len(counts), text
+
+
+@pytest.mark.parametrize("window", [128, 512])
+def test_whole_documents_are_summarized_in_rounds(spark, awkward, tmp_path, window):
+    documents = awkward.table("articles").select("id", "document").collect()
+    paths = awkward.path("articles"), str(tmp_path)
+    result = summarize_whole_documents(spark, *paths, window=window)
+    assert_same_rows(result, [(key, *in_rounds(text, window)) for key, text in documents])
+
+
+def test_rounds_stop_if_the_model_cannot_shorten_its_window(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="does not shorten"):
+        summarize_whole_documents(spark, awkward.path("articles"), str(tmp_path), window=10)

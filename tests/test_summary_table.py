@@ -88,6 +88,28 @@ def test_an_edit_that_keeps_the_text_keeps_the_summary(spark, awkward, originals
     assert (after.update_id, after.generated_summary) == (5, before.generated_summary)
 
 
+def test_a_small_merge_reads_and_compacts_only_its_own_bucket(spark, awkward, originals, tmp_path):
+    articles = awkward.table("articles")
+    SummaryTable(spark, str(tmp_path), buckets=4).add_articles(articles, PRODUCTION)
+    stored, before = SummaryTable(spark, str(tmp_path)), data_files(tmp_path)
+    own = f"bucket={stored.storage.read().where("id = '0024'").first().bucket}"
+    others = {path: path.read_bytes() for path in before if path.parent.name != own}
+    for path, content in others.items():
+        # Corrupted on purpose, so that opening another bucket would fail.
+        path.write_bytes(content[::-1])
+    edit = (5, "0024", START, START, False, "A new text.", None)
+    stored.merge(table(spark, [edit], "article_updates"), PRODUCTION)
+    stored.compact()
+    for path, content in others.items():
+        path.write_bytes(content)
+
+    assert len(others) == 3 and not stored.storage.scattered(1)
+    assert {path.parent.name for path in data_files(tmp_path).keys() - before.keys()} == {own}
+    revised = originals["0024"] | {"update_id": 5, "document": "A new text."}
+    expected = from_scratch(spark, (originals | {"0024": revised}).values())
+    assert_same_rows(stored.current().select(*COLUMNS), expected)
+
+
 def test_a_stream_of_edits_ends_with_each_article_s_winner(spark, awkward_dir, winners):
     result = streams.stream_merge_summaries(spark, awkward_dir)
     withdrawn = [row for row in winners.values() if row["withdrawn"]]
@@ -115,7 +137,8 @@ def test_a_promotion_does_not_undo_revisions(spark, awkward, originals, winners,
     stored.add_articles(articles, PRODUCTION)
     stored.merge(updates, PRODUCTION)
 
-    stored.resummarize(articles, promoted)
+    with pytest.raises(LookupError, match=r"\d+ summaries stay outdated"):
+        stored.resummarize(articles, promoted)
     assert stored.current().where("id = '0020'").first().model_version == 10
     for _ in range(2):
         stored.resummarize(current_articles(articles, updates), promoted)

@@ -3,6 +3,7 @@ import math
 import shutil
 
 import numpy as np
+import onnxruntime
 import pandas as pd
 import pytest
 from onnxruntime.datasets import get_example
@@ -19,7 +20,6 @@ from textinfer.jobs.tweets import embed_tensors
 from textinfer.models import sharing
 from textinfer.models.custom import CustomModel, save_custom_model
 from textinfer.models.encoder import TokenTable, activate
-from textinfer.models.pretrained import open_network
 from textinfer.models.signature import Field, Signature, SignatureError
 from textinfer.models.store import read_manifest
 from textinfer.models.summarizer import Summarizer
@@ -163,6 +163,12 @@ def test_a_model_too_large_to_broadcast_is_read_from_files(awkward, texts, score
     assert_same_rows(score_topics(texts, None, awkward.topic_model()), scores)
 
 
+def test_model_files_that_executors_cannot_see_are_refused(spark, tmp_path):
+    sharing.require_mounted(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="shared storage"):
+        sharing.require_mounted(spark, str(tmp_path / "elsewhere"))
+
+
 def test_missing_weights_are_reported(awkward, texts):
     with pytest.raises(ValueError, match="must have rows"):
         score_topics(texts, None, awkward.topic_model("topic_model/99"))
@@ -223,11 +229,12 @@ def test_a_custom_model_must_answer_every_row(spark, texts):
 def test_a_custom_model_can_run_an_onnx_network(spark):
     class Squashed(CustomModel):
         def load(self, artifacts):
-            self.network = open_network(artifacts["network"], "y")
+            self.network = onnxruntime.InferenceSession(artifacts["network"])
 
         def predict(self, texts):
             tensors = (np.full((3, 4, 5), len(text), np.float32) for text in texts)
-            return pd.DataFrame({"value": [self.network(x=x, unused=x).flat[0] for x in tensors]})
+            outputs = (self.network.run(["y"], {"x": tensor})[0] for tensor in tensors)
+            return pd.DataFrame({"value": [output.flat[0] for output in outputs]})
 
     artifacts = {"network": get_example("sigmoid.onnx")}
     udf = custom_model_udf(spark, Squashed(), TEXT_TO_VALUE, artifacts)

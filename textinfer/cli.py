@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textinfer.jobs import daily_scores, summaries, summary_table, topics, tweets
-from textinfer.jobs.any_model import apply_model
+from textinfer.jobs import any_model, daily_scores, summaries, summary_table, topics, tweets
+from textinfer.jobs.backlog import summarize_backlog
 from textinfer.models.topic_model import TopicModel
 from textinfer.plans.catalogue import run_query
 from textinfer.session import build_session
@@ -22,8 +22,10 @@ from textinfer.streaming import inboxes
 
 JOBS: tuple[Callable, ...] = (
     summaries.summarize_table,
+    summaries.summarize_whole_documents,
     summaries.summarize_split,
     summaries.validate_staging,
+    summarize_backlog,
     summary_table.update_summaries,
     tweets.normalize_table,
     tweets.build_batches,
@@ -36,10 +38,12 @@ JOBS: tuple[Callable, ...] = (
     topics.calibrate,
     topics.train_and_predict,
     daily_scores.load_daily_scores,
-    apply_model,
+    any_model.apply_model,
+    any_model.score_by_name,
     inboxes.follow_articles,
     inboxes.follow_updates,
     inboxes.follow_tweets,
+    inboxes.follow_by_name,
     inboxes.follow_topic_counts,
     inboxes.follow_tensors,
     run_query,

@@ -1,11 +1,13 @@
-"""Scoring any text table with any saved text model."""
+"""Scoring any table with any saved model, given by its path or by its name and stage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textinfer.operators.inference import batch_inference, model_udf
+from textinfer.models.registry import RegisteredModel
+from textinfer.operators.inference import model_udf
 from textinfer.partitioning import spread
 from textinfer.sources.results import write_results
-from textinfer.sources.tables import read_table
+from textinfer.sources.tables import read_known, read_table
 
 
 def apply_model(
@@ -18,8 +20,53 @@ def apply_model(
     output_column: str = "prediction",
     table_format: str = "parquet",
     mode: str = "overwrite",
+    load_id: str | None = None,
 ) -> DataFrame:
     """Store a table with a saved model's result for its text column, by default the first."""
     table = spread(read_table(spark, input_path, table_format))
-    scored = batch_inference(table, model_udf(spark, model_path), text_column, output_column)
-    return write_results(scored, output_path, mode, table_format)
+    model = model_udf(spark, model_path)
+    scored = model.apply(table, text_column or table.columns[0], output_column)
+    return write_results(scored, output_path, mode, table_format, load_id)
+
+
+def with_registered_model(
+    rows: DataFrame,
+    registry_path: str,
+    models_path: str,
+    model_name: str,
+    stage: str | int,
+    text_column: str | None = None,
+) -> DataFrame:
+    """Append a model's ``model_uri``, ``model_version`` and outputs to a table or a stream.
+
+    The version is looked up once, and its files are those saved at ``<models_path>/<model_uri>``.
+    """
+    spark = rows.sparkSession
+    registered = RegisteredModel(read_known(spark, registry_path, "model_versions"), model_name)
+    version = registered.resolve(stage)
+    model = model_udf(spark, f"{models_path}/{version.model_uri}")
+    names = {name: F.lit(version[name]) for name in ("model_uri", "model_version")}
+    return model.apply(rows.withColumns(names), text_column)
+
+
+def score_by_name(
+    spark: SparkSession,
+    input_path: str,
+    registry_path: str,
+    models_path: str,
+    model_name: str,
+    output_path: str,
+    *,
+    stage: str = "Production",
+    text_column: str | None = None,
+    key: str | None = None,
+) -> DataFrame:
+    """Score a table with the version that a stage or a number names, and store that with the rows.
+
+    With ``key``, the input's other columns are not stored.
+    """
+    rows = spread(read_table(spark, input_path))
+    scored = with_registered_model(rows, registry_path, models_path, model_name, stage, text_column)
+    if key:
+        scored = scored.drop(*set(rows.columns) - {key, "model_uri", "model_version"})
+    return write_results(scored, output_path)

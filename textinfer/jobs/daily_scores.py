@@ -1,6 +1,7 @@
 """Tables of scored tweets kept by the day on which each tweet was posted."""
 
-from datetime import date
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,36 +9,33 @@ from pyspark.sql import functions as F
 from textinfer.functions.sql import exprs, literal
 from textinfer.models.topic_model import TopicModel
 from textinfer.operators.inference import score_topics
-from textinfer.operators.rows import distinct_tweets
-from textinfer.operators.topic_reports import hourly_counts
-from textinfer.partitioning import narrow_to
-from textinfer.sources.results import ResultTable
+from textinfer.operators.rows import without_repeats
+from textinfer.partitioning import Reach, spread
+from textinfer.sources.files import scratch_table
+from textinfer.sources.versioned import VersionedTable
 
-MAX_DAYS_PER_LOAD = 100_000
 
+@contextmanager
+def _not_stored(tweets: DataFrame, table: VersionedTable) -> Iterator[DataFrame]:
+    """The tweets with a text that a table lacks, from one pass over their source.
 
-def _with_day(tweets: DataFrame) -> DataFrame:
-    return tweets.selectExpr("tweet_id", "created_at", "to_date(created_at) AS day", "text")
-
-
-def _days(rows: DataFrame) -> list[date]:
-    days = rows.select("day").distinct().take(MAX_DAYS_PER_LOAD + 1)
-    if len(days) > MAX_DAYS_PER_LOAD:
-        raise ValueError(f"a load may touch at most {MAX_DAYS_PER_LOAD} days")
-    return [row.day for row in days]
-
-
-def _not_stored(arrived: DataFrame, table: ResultTable) -> DataFrame:
-    """The distinct tweets that a table lacks. Copies share their day, so other days go unread."""
-    if not table.exists():
-        return distinct_tweets(arrived)
-    stored = table.read(_days(arrived), narrow_to(arrived, "tweet_id"))
-    return distinct_tweets(arrived).join(stored, "tweet_id", "left_anti")
+    Copies share their day, so only the ids of the load's days are read, and of those only the parts
+    that the load's ids reach.
+    """
+    arrived = tweets.where("text IS NOT NULL").selectExpr(
+        "tweet_id", "created_at", "to_date(created_at) AS day", "text"
+    )
+    if not table.version:
+        yield spread(arrived)
+        return
+    with scratch_table(arrived) as load:
+        reach = Reach.of(load, "tweet_id", "day")
+        yield load.join(reach.narrow(table.read(reach.partitions)), "tweet_id", "left_anti")
 
 
-def _few_files_per_day(rows: DataFrame) -> DataFrame:
-    """A busy day is split over several tasks, and a quiet one becomes a single file."""
-    return rows.hint("rebalance", "day")
+def _by_day_and_id(rows: DataFrame) -> DataFrame:
+    """Sorted files: several for a busy day, and one for a quiet day."""
+    return rows.hint("rebalance", "day").sortWithinPartitions("day", "tweet_id")
 
 
 class DailyScores:
@@ -46,19 +44,21 @@ class DailyScores:
     def __init__(self, spark: SparkSession, path: str, model: TopicModel) -> None:
         scores = ", ".join(f"{column} double" for column in model.classes.quoted_columns)
         schema = f"tweet_id bigint, day date, {scores}, load string"
-        self.storage = ResultTable(spark, path, partition_by="day", schema=schema)
+        self.storage = VersionedTable(spark, path, schema, "day")
         self.model = model
 
     def load(self, tweets: DataFrame, name: str) -> None:
         """Score the tweets that are not stored yet, and rewrite only the days they belong to."""
-        new = _not_stored(_with_day(tweets), self.storage)
-        scored = score_topics(new, "text", self.model).withColumn("load", F.lit(name))
-        rows = scored.drop("created_at", "text")
-        if self.storage.exists():
-            if not (days := _days(new)):
+        with _not_stored(tweets, self.storage) as new:
+            scored = score_topics(new, "text", self.model).drop("created_at", "text")
+            rows = without_repeats(scored, "tweet_id").withColumn("load", F.lit(name))
+            if not self.storage.version:
+                self.storage.write(_by_day_and_id(rows))
                 return
-            rows = rows.unionByName(self.storage.read(days))
-        self.storage.overwrite_partitions(_few_files_per_day(rows))
+            with scratch_table(rows) as added:
+                if days := Reach.of(added, "tweet_id", "day").partitions:
+                    whole_days = added.unionByName(self.storage.read(days))
+                    self.storage.write(_by_day_and_id(whole_days), replace=True)
 
     def report(self, load: str) -> DataFrame:
         """Per stored day: its tweets and mean scores, and what the named load added."""
@@ -89,30 +89,51 @@ def load_daily_scores(
 class HourlyTopicCounts:
     """Tweets per hour and top topic, each counted once however late or often it arrives.
 
-    Lateness has no limit, so every id has to be remembered. They are kept in a table by day and
-    not in streaming state: a delivery reads only the days it touches, and recounts just those.
+    Lateness has no limit, so every id has to be remembered. They are kept in the table ``seen`` and
+    not in streaming state. ``totals`` notes the last write to ``seen`` that it includes, and takes
+    on only the rows after that, so stored tweets are never counted again.
     """
 
     def __init__(self, spark: SparkSession, path: str, model: TopicModel) -> None:
-        schema = "day date, hour int, topic string, tweets bigint, mean_score double"
-        self.counts = ResultTable(spark, f"{path}/counts", schema=schema)
-        self.seen = ResultTable(spark, f"{path}/tweets", partition_by="day")
+        cell = "day date, hour int, topic string"
+        seen = f"{cell}, score double, tweet_id bigint, delivery int"
+        totals = f"{cell}, tweets bigint, score double, month date"
+        self.seen = VersionedTable(spark, f"{path}/tweets", seen, "day")
+        self.totals = VersionedTable(spark, f"{path}/counts", totals, "month")
         self.model = model
 
+    def read(self) -> DataFrame:
+        """``day, hour, topic, tweets, mean_score``."""
+        return self.totals.read().selectExpr("* EXCEPT (score, month)", "score / tweets mean_score")
+
     def add(self, tweets: DataFrame) -> None:
         """Count a delivery. Adding it again, also after a stop halfway, gives the same counts."""
-        arrived, classes = _with_day(tweets), self.model.classes
-        if not (days := _days(arrived)):
+        classes = self.model.classes
+        with _not_stored(tweets, self.seen) as new:
+            scored = score_topics(new, "text", self.model).drop("text")
+            tagged = without_repeats(scored, "tweet_id").selectExpr(
+                "day",
+                "hour(created_at) AS hour",
+                f"{classes.top_topic()} AS topic",
+                f"{classes.top_score()} AS score",
+                "tweet_id",
+                f"{self.seen.version + 1} AS delivery",
+            )
+            self.seen.write(_by_day_and_id(tagged))
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        counted = self.totals.notes.get("counted", 0)
+        if not (days := self.seen.partitions(after=counted)):
             return
-        new = _not_stored(arrived, self.seen)
-        tagged = score_topics(new, "text", self.model).selectExpr(
-            "day",
-            "hour(created_at) AS hour",
-            f"{classes.top_topic()} AS topic",
-            f"{classes.top_score()} AS score",
-            "tweet_id",
-        )
-        self.seen.append(_few_files_per_day(tagged))
-        other_days = self.counts.read().where(f"NOT array_contains({literal(days)}, day)")
-        recounted = hourly_counts(self.seen.read(days))
-        self.counts.overwrite(other_days.union(recounted).hint("rebalance"))
+        added = self.seen.read(after=counted).where(f"delivery > {counted}")
+        added = added.selectExpr("day", "hour", "topic", "1L", "score", "trunc(day, 'month')")
+        both = self.totals.read(f"{day[:-2]}01" for day in days).union(added)
+        sums = exprs("sum(tweets) AS tweets", "sum(score) AS score")
+        totals = both.groupBy("month", "day", "hour", "topic").agg(*sums)
+        self.totals.write(totals, replace=True, counted=self.seen.version)
+
+    def compact(self, max_folders: int) -> None:
+        """Rewrite the remembered ids of each day that is scattered over more folders."""
+        if days := self.seen.scattered(max_folders):
+            self.seen.write(_by_day_and_id(self.seen.read(days)), replace=True)

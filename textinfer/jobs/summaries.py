@@ -1,23 +1,25 @@
 """Summarizing a whole table: in production, as a tracked run, and before a promotion.
 
 The registry holds each version's settings and the name of its base model. Pass ``exports``, a
-folder with one pretrained model per such name, to run those; otherwise sentences are picked.
+folder with one saved ``SummaryWriter`` per such name, to run those; else sentences are picked.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from textinfer.functions.sql import exprs, literal
-from textinfer.models.generation import SummarySettings
+from textinfer.models.generation import INPUT_WINDOW, SummarySettings
 from textinfer.models.registry import RegisteredModel
 from textinfer.models.store import is_saved
-from textinfer.models.summarizer import Summarizer
+from textinfer.models.summarizer import EXTRACTIVE, Summarizer
 from textinfer.operators.inference import summarize, summarize_with_each
+from textinfer.operators.long_summaries import summarize_in_rounds
 from textinfer.operators.summary_quality import with_unigram_overlap
 from textinfer.partitioning import spread
-from textinfer.sources.corpus import CURRENT_VERSION
+from textinfer.sources import files
+from textinfer.sources.corpus import CURRENT_VERSION, SPLITS
 from textinfer.sources.results import write_results
 from textinfer.sources.run_log import log_predictions, read_run_log
 from textinfer.sources.tables import read_known, read_table
@@ -55,6 +57,25 @@ def summarize_table(
     return write_results(summarized.drop("summary_words"), output_path, table_format=table_format)
 
 
+def summarize_whole_documents(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    model_path: str | None = None,
+    window: int = INPUT_WINDOW,
+) -> DataFrame:
+    """Store a summary of all of each ``document``, made in rounds that fit the model's window.
+
+    ``model_path`` is a saved summarizer; without one, sentences are picked.
+    """
+    model = Summarizer.load(spark, model_path) if model_path else EXTRACTIVE
+    reads_all = replace(model, settings=replace(model.settings, truncation=False))
+    table = spread(read_table(spark, input_path))
+    summaries = summarize_in_rounds(table, "document", reads_all.predict, "id", window)
+    return write_results(summaries, output_path)
+
+
 def summarize_split(
     spark: SparkSession,
     input_path: str,
@@ -72,19 +93,25 @@ def summarize_split(
 ) -> DataFrame:
     """Summarize one split of a corpus as a logged run, and save the run's model.
 
-    A run id may be used again only with the same settings.
+    A run id may be used again only for the same split with the same settings.
     """
+    wanted = f"corpus_version = {literal(corpus_version)} AND split = {literal(split)}"
+    articles = spread(read_table(spark, input_path).where(wanted))
+    if (corpus_version != CURRENT_VERSION or split not in SPLITS) and articles.isEmpty():
+        raise LookupError(f"{input_path} has no split {split!r} in version {corpus_version!r}")
     settings = SummarySettings(min_length, max_length, truncation, do_sample)
     model, model_path = Summarizer(settings, seed), run_model_path(log_path, run_id)
     if export:
-        model = model.pretrained(export)
+        model = model.written_by(export)
+    if not files.exists(spark, selection := f"{model_path}/selection.txt"):
+        files.publish_bytes(spark, selection, wanted.encode())
+    if (started_for := files.read_bytes(spark, selection).decode()) != wanted:
+        raise ValueError(f"run {run_id!r} was started for {started_for}")
     if not is_saved(spark, model_path):
         model.save(spark, model_path)
     saved = Summarizer.load(spark, model_path)
     if (saved.name, saved.settings, saved.seed) != (model.name, settings, seed):
         raise ValueError(f"run {run_id!r} was started with another model or other settings")
-    wanted = f"corpus_version = {literal(corpus_version)} AND split = {literal(split)}"
-    articles = spread(read_table(spark, input_path).where(wanted))
     params = {"hf_model_name": model.name, **asdict(model.settings)}
     log_predictions(summarize(articles, "document", model, "id"), log_path, run_id, params)
     return read_summary_log(spark, log_path).where(f"run_id = {literal(run_id)}")

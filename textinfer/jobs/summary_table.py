@@ -1,6 +1,6 @@
 """A table of summaries that is kept current as articles and models change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textinfer.functions.sql import literal
@@ -8,29 +8,42 @@ from textinfer.functions.text import digest
 from textinfer.jobs.summaries import registered_summarizer
 from textinfer.models.summarizer import Summarizer
 from textinfer.operators.inference import summarize
-from textinfer.operators.revisions import as_updates, first_arrivals, latest_updates
-from textinfer.partitioning import narrow_to, spread
-from textinfer.sources.results import ResultTable
+from textinfer.operators.revisions import (
+    as_updates,
+    current_articles,
+    first_arrivals,
+    latest_updates,
+)
+from textinfer.partitioning import MEGABYTE, Reach, input_bytes, spread, with_keys, without_keys
 from textinfer.sources.tables import read_table
+from textinfer.sources.versioned import VersionedTable
 
 SCHEMA = """id string, update_id bigint, edited_at timestamp_ntz, withdrawn boolean,
     document_digest binary, previous_version int, model_version int, words_read int,
     generated_summary string"""
 
+# Unless told otherwise, a new table gets a bucket for this much of its first load.
+LOAD_BYTES_PER_BUCKET = 4096 * MEGABYTE
+MIN_BUCKETS, MAX_BUCKETS = 8, 32_768
+
 
 class SummaryTable:
     """One row per article. Every change is all or nothing, and repeating it changes nothing.
 
+    Rows lie in buckets by the hash of their id, sorted by id. A change reads only the buckets it
+    touches and adds its rows there as a numbered revision, until ``compact`` folds them in.
+
     A withdrawn article keeps an empty row, so that a late, older edit cannot bring it back.
     ``previous_version`` is the model version whose summary was replaced after a promotion.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.storage = ResultTable(spark, path, key="id", schema=SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        self.storage = VersionedTable(spark, path, f"{SCHEMA}, revision int, bucket int", "bucket")
+        self._buckets = buckets
 
     def read(self) -> DataFrame:
         """All rows, withdrawn ones included."""
-        return self.storage.read()
+        return self._newest(self.storage.read())
 
     def current(self) -> DataFrame:
         return self.read().where("NOT withdrawn")
@@ -60,7 +73,7 @@ class SummaryTable:
             .withColumn("kept", F.expr(f"if({unchanged}, stored, NULL)"))
             .withColumn("document", F.expr("if(kept IS NULL, document, NULL)"))
         )
-        self.storage.upsert(
+        self._revise(
             summarize(changes, "document", model, "id").selectExpr(
                 "* EXCEPT (document, stored, kept, words_read, generated_summary, summary_words)",
                 "kept.previous_version",
@@ -73,29 +86,66 @@ class SummaryTable:
         """Replace the summaries that another model version made.
 
         ``documents`` has one ``document`` per ``id``. A summary is replaced only if that is the
-        text it was made from, so an out-of-date source cannot undo a revision.
+        text it was made from, so an out-of-date source cannot undo a revision. If that leaves
+        outdated summaries, the others are stored and an error says how many remain.
         """
+        is_outdated = f"NOT model_version <=> {literal(model.version)}"
         outdated = (
             self.current()
-            .where(f"NOT model_version <=> {literal(model.version)}")
+            .where(is_outdated)
             .drop("previous_version", "words_read", "generated_summary")
             .withColumnRenamed("model_version", "previous_version")
         )
-        rows = narrow_to(outdated, "id")(documents.select("id", "document")).join(outdated, "id")
-        same_text = rows.where(f"{digest('document')} <=> document_digest")
-        self.storage.upsert(_summarized(same_text, model))
+        rows = with_keys(documents.select("id", "document"), outdated, "id").join(outdated, "id")
+        self._revise(_summarized(rows.where(f"{digest('document')} <=> document_digest"), model))
+        if left := self.current().where(is_outdated).count():
+            raise LookupError(f"{left} summaries stay outdated: their current text was not given")
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite each bucket that is scattered over more folders, with its revisions folded in."""
+        if buckets := self.storage.scattered(max_folders):
+            self._write(self._newest(self.storage.read(buckets)), replace=True)
+
+    def _bucket(self, load: DataFrame) -> Column:
+        """The bucket of a row. The first write fixes how many there are."""
+        self._buckets = self.storage.notes.get("buckets", self._buckets)
+        if self._buckets is None:
+            size = input_bytes(load) if load.inputFiles() else 0
+            self._buckets = min(max(size // LOAD_BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+        return F.expr(f"int(pmod(xxhash64(id), {self._buckets}))").alias("bucket")
+
+    def _write(self, rows: DataFrame, revision: int = 0, replace: bool = False) -> None:
+        placed = rows.select("*", F.lit(revision).alias("revision"), self._bucket(rows))
+        laid_out = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "id")
+        revised = bool(revision) or self.storage.notes.get("revised", False)
+        self.storage.write(laid_out, replace=replace, buckets=self._buckets, revised=revised)
+
+    def _revise(self, rows: DataFrame) -> None:
+        self._write(rows, revision=self.storage.version + 1)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        """Each id's last revision. Only revisions are grouped; the bulk is merely filtered."""
+        rows = stored.drop("bucket")
+        if self.storage.notes.get("revised"):
+            revisions = rows.where("revision > 0")
+            last = revisions.groupBy("id").agg(F.expr("max_by(struct(*), revision) AS last"))
+            unrevised = without_keys(rows.where("revision = 0"), revisions, "id")
+            rows = last.select("last.*").unionByName(unrevised)
+        return rows.drop("revision")
 
     def _rows_for(self, load: DataFrame) -> DataFrame:
         """At least the stored rows whose ids occur in a load."""
-        if not self.storage.exists():
+        ids = load.select("id", self._bucket(load))
+        if not self.storage.version:
             return self.read()
-        return self.storage.read(key_filter=narrow_to(load, "id"))
+        reach = Reach.of(ids, "id", "bucket")
+        return self._newest(reach.narrow(self.storage.read(reach.partitions)))
 
     def _append_missing(self, candidates: DataFrame, model: Summarizer) -> None:
         missing = candidates.join(self._rows_for(candidates), "id", "left_anti").selectExpr(
             "*", f"{digest('document')} AS document_digest", "int(NULL) AS previous_version"
         )
-        self.storage.append(_summarized(missing, model))
+        self._write(_summarized(missing, model))
 
 
 def _summarized(rows: DataFrame, model: Summarizer) -> DataFrame:
@@ -113,13 +163,16 @@ def update_summaries(
     stage: str = "Production",
     seed: int = 0,
     exports: str | None = None,
+    updates_path: str | None = None,
+    buckets: int = 0,
 ) -> DataFrame:
     """Apply one load to a summary table.
 
     ``action`` is add-articles or resummarize for a table of articles, and append-new or merge for
-    a table of updates.
+    a table of updates. Once updates are merged, resummarize needs them too, as ``updates_path``.
+    ``buckets`` applies to a new table; 0 chooses by the size of the load.
     """
-    table = SummaryTable(spark, table_path)
+    table = SummaryTable(spark, table_path, buckets or None)
     actions = {
         "add-articles": table.add_articles,
         "resummarize": table.resummarize,
@@ -129,5 +182,8 @@ def update_summaries(
     if action not in actions:
         raise ValueError(f"action must be one of {sorted(actions)}, not {action!r}")
     model = registered_summarizer(spark, registry_path, model_name, stage, seed, exports)
-    actions[action](spread(read_table(spark, input_path)), model)
+    load = spread(read_table(spark, input_path))
+    if updates_path and action == "resummarize":
+        load = current_articles(load, read_table(spark, updates_path))
+    actions[action](load, model)
     return table.current()

@@ -16,8 +16,8 @@ from textinfer.operators.requests import unpack_texts
 from textinfer.operators.rows import distinct_tweets, with_fields, without_repeats
 from textinfer.operators.training import accuracy_by_role, assign_roles, train_head
 from textinfer.partitioning import spread
-from textinfer.sources.files import scratch_table
-from textinfer.sources.results import ResultTable, write_results
+from textinfer.sources.files import exists, scratch_table
+from textinfer.sources.results import write_results
 from textinfer.sources.tables import read_known, read_table
 
 logger = logging.getLogger(__name__)
@@ -91,8 +91,7 @@ def train_and_predict(
     with the head it saved; after a finished one, training again needs another path.
     """
     spark, head_path = tweets.sparkSession, f"{output_path}/head"
-    report = ResultTable(spark, f"{output_path}/accuracy")
-    if report.exists():
+    if exists(spark, report_path := f"{output_path}/accuracy"):
         raise FileExistsError(f"{output_path} already holds a finished training run")
     examples = assign_roles(
         attach_topics(distinct_tweets(tweets), labels, "tweet_id", "left", model.classes)
@@ -104,7 +103,6 @@ def train_and_predict(
     predictions = write_results(
         with_fields(examples, predicted).drop("text"), f"{output_path}/predictions"
     )
-    report.overwrite(accuracy_by_role(predictions))
-    for row in report.read().collect():
+    for row in write_results(accuracy_by_role(predictions), report_path).collect():
         logger.info("accuracy on %d %s tweets: %.3f", row.tweets, row.role, row.accuracy)
     return predictions

@@ -1,7 +1,10 @@
 """Normalizing, encoding and embedding tables of tweets and tensors."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from textinfer.functions.sql import literal
 from textinfer.models.encoder import INPUT_LENGTH, Encoder
 from textinfer.models.tokenizer import Tokenizer, collect_emoji_names
 from textinfer.operators.encoding import encode_fixed_length
@@ -10,10 +13,14 @@ from textinfer.operators.inference import embed_text
 from textinfer.operators.normalization import normalize_tweets
 from textinfer.operators.rows import distinct_tweets
 from textinfer.operators.signatures import check_encoder_inputs, count_pieces
+from textinfer.operators.stored_models import publish
 from textinfer.partitioning import spread
+from textinfer.sources.files import scratch_table
 from textinfer.sources.results import write_results
 from textinfer.sources.tables import read_known, read_table
 
+EXAMPLE_TEXT = "This is a test"
+
 
 def tweet_tokenizer(spark: SparkSession, vocabulary_path: str, emoji_path: str) -> Tokenizer:
     """The tokenizer that normalizes a tweet and then splits it into subword ids."""
@@ -52,13 +59,20 @@ def build_batches(
     tokenizer = tweet_tokenizer(spark, vocabulary_path, emoji_path)
     tweets = distinct_tweets(read_table(spark, tweets_path).select("tweet_id", "text"))
     labels = read_known(spark, labels_path, "tweet_labels") if labels_path else None
-    labelled = attach_labels(tweets, labels, "tweet_id")
-    # Texts are several times smaller than their tensors, so they are shuffled first.
-    shuffled = shuffle_batches(labelled, "tweet_id", batch_size, seed)
-    examples = encode_fixed_length(shuffled, "text", tokenizer, max_length).select(
-        "tweet_id", "batch_id", "input_ids", "attention_mask", "labels", "has_label"
-    )
-    return write_results(examples, output_path)
+    # Numbering the examples reads them twice. Texts are far smaller than tensors, so they go first.
+    with scratch_table(attach_labels(tweets, labels, "tweet_id")) as labelled:
+        shuffled = shuffle_batches(labelled, "tweet_id", batch_size, seed)
+        examples = encode_fixed_length(shuffled, "text", tokenizer, max_length).select(
+            "tweet_id", "batch_id", "input_ids", "attention_mask", "labels", "has_label"
+        )
+        return write_results(examples, output_path)
+
+
+def publish_for_length(encoder: Encoder, tokenizer: Tokenizer, length: int, path: str) -> None:
+    """Save an encoder with the signature of its call on an example text of ``length`` ids."""
+    text = encoder.weights.sparkSession.sql(f"SELECT {literal(EXAMPLE_TEXT)} AS text")
+    tensors = encode_fixed_length(text, "text", tokenizer, length)
+    publish(replace(encoder, length=length), tensors.select("input_ids", "attention_mask"), path)
 
 
 def publish_encoder(

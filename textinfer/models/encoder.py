@@ -69,6 +69,21 @@ class TokenTable:
         self.rows = np.vstack([rows, np.zeros(rows.shape[1])])
         self.bias = bias
 
+    def sound_rows(
+        self, id_lists: pa.Array, masks: pa.Array, length: int
+    ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Each row's place among the sound ones or else null, and their ids and masks."""
+        fits = pc.and_(*(pc.equal(pc.list_value_length(a), length) for a in (id_lists, masks)))
+        sound = fits.fill_null(False).to_numpy(zero_copy_only=False)
+        ids, mask = (
+            lists.filter(sound).flatten().fill_null(-1).to_numpy().reshape(-1, length)
+            for lists in (id_lists, masks)
+        )
+        known = (ids >= 0) & (ids < len(self.rows) - 1) & (mask >= 0)
+        usable = known.all(axis=1) & (mask.max(axis=1) == 1)
+        sound[np.flatnonzero(sound)] = usable
+        return pa.array(np.cumsum(sound) - 1, mask=~sound), ids[usable], mask[usable] == 1
+
     def mean(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Sums run in position order, so a text's result does not depend on its batch."""
         zero_row = len(self.rows) - 1
@@ -138,8 +153,12 @@ class Encoder:
             raise ValueError("the encoder has no dense layer")
         return Signature(input_fields(self.length), (Field("vector", "array<double>", outputs),))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        manifest = Manifest(self.KIND, self.signature)
+    @functools.cached_property
+    def vocabulary_size(self) -> int:
+        return self.weights.where("tensor = 'token'").count()
+
+    def save(self, spark: SparkSession, path: str, signature: Signature | None = None) -> None:
+        manifest = Manifest(self.KIND, signature or self.signature)
         save_model(spark, path, manifest, self.weights.write.parquet)
 
     @classmethod
@@ -165,12 +184,12 @@ class Encoder:
         return share_table(self.weights.where("tensor = 'token'"), _token_table)
 
     def predict(self, ids: str = "input_ids", mask: str = "attention_mask") -> Column:
-        """The output vector of sound tensors; null where both are null."""
+        """The output vector of sound tensors, and null for any other row."""
         table, length = self._folded, self.length
 
         def embed_tensors(id_lists: pa.Array, masks: pa.Array) -> pa.Array:
-            pooled = table.value.pool(to_matrix(id_lists, length), to_matrix(masks, length) == 1)
-            return from_matrix(activate(pooled), id_lists)
+            sound, tokens, real = table.value.sound_rows(id_lists, masks, length)
+            return from_matrix(activate(table.value.pool(tokens, real)), sound)
 
         embed = batch_udf(embed_tensors, "array<double>", VECTOR_BATCH_ROWS, wide=True)
         return embed(F.expr(ids), F.expr(mask))
@@ -204,11 +223,11 @@ class Encoder:
         return batch_udf(encode_text, "array<double>", rows, wide=wide)(tokenizer.prepared(text))
 
     def token_states(self, ids: str = "input_ids", mask: str = "attention_mask") -> Column:
-        """For sound tensors: position, id and state of the first and of every unmasked token."""
+        """Position, id and state of the first and of every unmasked token; null if not sound."""
         table, length = self.share_tokens(), self.length
 
         def encode_tokens(id_lists: pa.Array, masks: pa.Array) -> pa.Array:
-            tokens, real = to_matrix(id_lists, length), to_matrix(masks, length) == 1
+            sound, tokens, real = table.value.sound_rows(id_lists, masks, length)
             exported = real | (np.arange(length) == 0)
             rows, positions = np.nonzero(exported)
             states = table.value.rows[tokens[exported]] + table.value.mean(tokens, real)[rows]
@@ -217,7 +236,7 @@ class Encoder:
                 [positions.astype(np.int32), exported_ids, from_matrix(states, exported_ids)],
                 names=["position", "input_id", "state"],
             )
-            return as_lists(records, exported.sum(axis=1))
+            return as_lists(records, exported.sum(axis=1)).take(sound)
 
         result_type = "array<struct<position: int, input_id: int, state: array<double>>>"
         encode = batch_udf(encode_tokens, result_type, STATE_BATCH_ROWS, wide=True)

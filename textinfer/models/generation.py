@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 
-# Both lengths are in the model's own unit: words, or the tokens of a neural model.
+# Both lengths count words.
 RESULT = pa.struct(
     {"summary_text": pa.string(), "input_length": pa.int32(), "summary_length": pa.int32()}
 )

@@ -19,9 +19,18 @@ class RegisteredModel:
         self.name = name
         self.versions: list[Row] = sorted(rows, key=lambda row: row.model_version)
 
+    def _highest(self, matching: list[Row], wanted: str) -> Row:
+        if not matching:
+            raise LookupError(f"model {self.name!r} has no version {wanted}")
+        return min(matching, key=lambda row: (-row.model_version, row.model_uri))
+
     def newest(self, stage: str) -> Row:
-        """The highest version in a stage."""
-        in_stage = [version for version in self.versions if version.stage == stage]
-        if not in_stage:
-            raise LookupError(f"model {self.name!r} has no version in stage {stage!r}")
-        return in_stage[-1]
+        """The highest version in a stage; the lowest ``model_uri`` on ties."""
+        return self._highest([v for v in self.versions if v.stage == stage], f"in stage {stage!r}")
+
+    def resolve(self, stage_or_number: str | int) -> Row:
+        """The newest version in a stage, or the version with a number."""
+        if not str(stage_or_number).isdecimal():
+            return self.newest(stage_or_number)
+        number = int(stage_or_number)
+        return self._highest([v for v in self.versions if v.model_version == number], str(number))

@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textinfer.partitioning import MEGABYTE, fits_in
-from textinfer.session import work_folder
+from textinfer.session import is_single_machine, work_folder
 from textinfer.sources import files
 
 MAX_BROADCAST_BYTES = 64 * MEGABYTE
@@ -47,14 +48,25 @@ def _load_once(handle: _SharedFiles) -> Any:
     return handle.load(Path(SparkFiles.get(handle.location) if handle.fetched else handle.location))
 
 
+def require_mounted(spark: SparkSession, path: str) -> None:
+    """Refuse a local path that executors cannot see, before any real task fails on it."""
+    is_there = F.udf(lambda: Path(path).exists(), "boolean").asNondeterministic()
+    if not spark.range(spark.sparkContext.defaultParallelism).where(~is_there()).isEmpty():
+        raise FileNotFoundError(f"executors cannot see {path}; move it to shared storage")
+
+
 def share_files(spark: SparkSession, path: str, load: Callable[[Path], Any]) -> Shared:
     """Have each worker call ``load`` once on a local view of a file or folder that never changes.
 
-    A ``file:`` path is taken to be mounted everywhere; anything else is fetched per executor.
+    A ``file:`` path must be mounted everywhere, which a cluster is asked at once. Anything else is
+    fetched per executor.
     """
     location = files.qualified(spark, path)
     if location.startswith("file:"):
-        return _SharedFiles(location.removeprefix("file:"), False, load)
+        local = location.removeprefix("file:")
+        if not is_single_machine(spark):
+            require_mounted(spark, local)
+        return _SharedFiles(local, False, load)
     spark.sparkContext.addFile(location, recursive=True)
     return _SharedFiles(Path(location).name, True, load)
 

@@ -1,4 +1,4 @@
-"""A summarizer with its inference settings, either pretrained or working without weights."""
+"""A summarizer with its inference settings, working without weights or through a user's model."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -11,10 +11,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from textinfer.functions.sql import exprs
 from textinfer.models.batches import batch_udf
+from textinfer.models.custom import PackagedModel
 from textinfer.models.extractive import WeighedWords
 from textinfer.models.generation import RESULT, SummarySettings
-from textinfer.models.pretrained import Seq2Seq
-from textinfer.models.sharing import share_files
 from textinfer.models.signature import Field, Signature
 from textinfer.models.store import Manifest, read_manifest, save_model
 from textinfer.sources import files
@@ -28,13 +27,13 @@ INPUT_EXAMPLE = "The harbour reopened on Monday. Ferries had been idle since the
 
 @dataclass(frozen=True)
 class Summarizer:
-    """``export`` is the folder of a pretrained sequence-to-sequence model (see ``pretrained``).
+    """``export`` is the folder of a saved ``SummaryWriter``, which then writes the summaries.
 
-    With one, summaries are abstractive and lengths count its tokens. Without one, they are picked
-    from the document (see ``extractive``) and lengths count words.
+    Without one, they are picked from the document (see ``extractive``).
     """
 
     KIND = "summarizer"
+    signature = SIGNATURE
 
     settings: SummarySettings = SummarySettings()
     seed: int = 0
@@ -49,17 +48,17 @@ class Summarizer:
             version.min_length, version.max_length, version.truncation, version.do_sample
         )
         model = cls(settings, seed, version.model_version)
-        return model.pretrained(f"{exports}/{version.hf_model_name}") if exports else model
+        return model.written_by(f"{exports}/{version.hf_model_name}") if exports else model
 
-    def pretrained(self, export: str) -> "Summarizer":
-        """The same settings on a pretrained model, which is named after its folder."""
+    def written_by(self, export: str) -> "Summarizer":
+        """The same settings on a saved ``SummaryWriter``, which is named after its folder."""
         return replace(self, name=PurePosixPath(export).name, export=export)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, signature: Signature = SIGNATURE) -> None:
         stored = asdict(self)
         export = stored.pop("export")
         copy_export = partial(files.copy, spark, export) if export else None
-        save_model(spark, path, Manifest(self.KIND, SIGNATURE, stored, INPUT_EXAMPLE), copy_export)
+        save_model(spark, path, Manifest(self.KIND, signature, stored, INPUT_EXAMPLE), copy_export)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Summarizer":
@@ -88,17 +87,17 @@ def results_of(models: Sequence[Summarizer], document: str, key: str | None = No
     A document is sent to Python and split into words once, however many models summarize it.
     """
     spark = SparkSession.active()
-    networks = [model.export and share_files(spark, model.export, Seq2Seq) for model in models]
+    writers = [model.export and PackagedModel.load(spark, model.export).model for model in models]
     all_settings = [model.settings for model in models]
     result_type = pa.struct({f"model_{place}": RESULT for place in range(len(models))})
 
     def summarize(documents: pa.Array, *row_seeds: pa.Array) -> pa.Array:
         words = cache(partial(WeighedWords, documents))
         results = [
-            network.value(documents, seeds.to_numpy(), settings)
-            if network
+            writer.value.results(documents, seeds.to_numpy(), settings)
+            if writer
             else words(settings.truncation).summarize(seeds.to_numpy(), settings)
-            for network, settings, seeds in zip(networks, all_settings, row_seeds)
+            for writer, settings, seeds in zip(writers, all_settings, row_seeds)
         ]
         return pa.StructArray.from_arrays(results, result_type.names)
 

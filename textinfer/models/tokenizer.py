@@ -67,8 +67,9 @@ class PairMerges:
 
     def __init__(self, vocabulary: pa.Table) -> None:
         self.pieces = dict(zip(*vocabulary.select(["piece", "piece_index"]).to_pydict().values()))
-        merges = vocabulary.drop_null().sort_by("merge_rank")
-        self.merges = list(zip(*merges.select(["left_piece", "right_piece"]).to_pydict().values()))
+        order = [("merge_rank", "ascending"), ("piece_index", "ascending")]
+        pairs = vocabulary.drop_null().sort_by(order).select(["left_piece", "right_piece"])
+        self.merges = list(dict.fromkeys(zip(*pairs.to_pydict().values())))
 
     @functools.cached_property
     def _word_ids(self) -> _WordIds:
@@ -98,12 +99,10 @@ class LibraryFile:
             # A marker that is spelled out in a text is ordinary text.
             tokenizer.encode_special_tokens = True
             self.encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-            self.decode = tokenizer.decode
         else:
             import sentencepiece
 
-            processor = sentencepiece.SentencePieceProcessor(model_file=str(path))
-            self.encode, self.decode = processor.encode, processor.decode
+            self.encode = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode
 
     def __call__(self, texts: pa.Array, needed: int | None = None) -> pa.ListArray:
         ids = [None if text is None else self.encode(text)[:needed] for text in texts.to_pylist()]

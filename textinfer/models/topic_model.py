@@ -51,7 +51,11 @@ class TopicModel:
         """The name of the highest-scoring topic."""
         return on_column(self.classes.top_topic, self.predict(text, normalize))
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    @property
+    def signature(self) -> Signature:
+        return scores_signature(self.classes)
+
+    def save(self, spark: SparkSession, path: str, signature: Signature | None = None) -> None:
         def write_files(folder: str) -> None:
             self.encoder.weights.write.parquet(f"{folder}/weights")
             self.vocabulary.write.parquet(f"{folder}/vocabulary")
@@ -61,7 +65,7 @@ class TopicModel:
             "input_length": self.encoder.length,
             "emoji_names": dict(self.emoji_names),
         }
-        manifest = Manifest(self.KIND, scores_signature(self.classes), settings, INPUT_EXAMPLE)
+        manifest = Manifest(self.KIND, signature or self.signature, settings, INPUT_EXAMPLE)
         save_model(spark, path, manifest, write_files)
 
     @classmethod

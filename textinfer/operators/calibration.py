@@ -124,7 +124,10 @@ def apply_curves(
     scored: DataFrame, curves: DataFrame, classes: ClassList = TWEET_CLASSES
 ) -> DataFrame:
     """Append ``<score column>_probability`` for each topic, from the rows of ``fit_curves``."""
-    fitted = {row.topic: row for row in curves.take(len(classes.topics))}
+    rows = curves.take(len(classes.topics) + 1)
+    fitted = {row.topic: row for row in rows}
+    if len(rows) > len(fitted) or fitted.keys() != set(classes.topics):
+        raise ValueError(f"need exactly one curve for each of {classes.topics}")
     probabilities = []
     for topic, column in classes.columns.items():
         slope, intercept = literal(fitted[topic].slope), literal(fitted[topic].intercept)

@@ -9,28 +9,23 @@ from textinfer.functions.sql import identifier, literal, records
 from textinfer.functions.text import extract_output
 from textinfer.functions.topics import TWEET_CLASSES, ClassList
 from textinfer.functions.vectors import dense_layer, tanh_gelu
-from textinfer.models.custom import CustomModel, PackagedModel, save_custom_model
+from textinfer.models.custom import CustomModel, save_custom_model
 from textinfer.models.encoder import Encoder
 from textinfer.models.signature import Signature, text_column
-from textinfer.models.store import read_manifest
 from textinfer.models.summarizer import Summarizer, results_of
 from textinfer.models.tokenizer import Tokenizer
 from textinfer.models.topic_model import TopicModel
 from textinfer.operators.normalization import normalize_tweets
 from textinfer.operators.rows import with_fields, with_result
+from textinfer.operators.stored_models import StoredModel
 from textinfer.session import work_folder
 
 ModelUdf = Callable[..., Column]
 
-_STORED_MODELS = {model.KIND: model for model in (Summarizer, Encoder, TopicModel, PackagedModel)}
 
-
-def model_udf(spark: SparkSession, model_path: str) -> ModelUdf:
-    """A saved model, with its saved settings, as a function from column names to a column."""
-    kind = read_manifest(spark, model_path).kind
-    if kind not in _STORED_MODELS:
-        raise ValueError(f"a model of kind {kind!r} cannot be applied on its own")
-    return _STORED_MODELS[kind].load(spark, model_path).predict
+def model_udf(spark: SparkSession, model_path: str) -> StoredModel:
+    """A saved model, with its settings and signature, as a function of column names."""
+    return StoredModel.load(spark, model_path)
 
 
 def custom_model_udf(
@@ -59,10 +54,7 @@ def batch_inference(
 def summarize(
     df: DataFrame, text: str | None, model: Summarizer, key: str | None = None
 ) -> DataFrame:
-    """Append ``model_version``, ``words_read``, ``generated_summary`` and ``summary_words``.
-
-    For a pretrained model the two counts are of its tokens.
-    """
+    """Append ``model_version``, ``words_read``, ``generated_summary`` and ``summary_words``."""
     result = model.result(identifier(text_column(df, text)), key and identifier(key))
     columns = {name: F.expr(sql) for name, sql in _summary_columns("_result", model).items()}
     return with_result(df, "_result", result).withColumns(columns).drop("_result")
@@ -128,18 +120,6 @@ def score_states(
     return with_fields(df, F.expr(classes.scores(tanh_gelu(outputs))))
 
 
-def score_with_pretrained_encoder(
-    df: DataFrame,
-    text: str | None,
-    encoder: ModelUdf,
-    emoji_names: Mapping[str, str],
-    classes: ClassList = TWEET_CLASSES,
-) -> DataFrame:
-    """Append ``normalized``, its ``vector`` from a saved ``PretrainedEncoder``, and its scores."""
-    embedded = batch_inference(normalize_tweets(df, text, emoji_names), encoder, "normalized")
-    return score_vectors(embedded, "vector", classes)
-
-
 def score_topics(df: DataFrame, text: str | None, model: TopicModel) -> DataFrame:
     """Append one independent score per topic."""
     return batch_inference(df, model.predict, text)

@@ -91,8 +91,8 @@ def best_thresholds(labelled: DataFrame, classes: ClassList = TWEET_CLASSES) ->
     )
 
 
-def compare_models(tweets: DataFrame, production: TopicModel, staging: TopicModel) -> DataFrame:
-    """Where two models disagree, and how often each is right on the tweets that have a label."""
+def topics_by_both(tweets: DataFrame, production: TopicModel, staging: TopicModel) -> DataFrame:
+    """Replace each tweet's text by its ``production_topic`` and ``staging_topic``."""
     normalize_apart = production.emoji_names != staging.emoji_names
     if not normalize_apart:
         tweets = normalize_tweets(tweets, "text", production.emoji_names, output="text")
@@ -100,15 +100,16 @@ def compare_models(tweets: DataFrame, production: TopicModel, staging: TopicMode
         "production_topic": production.top_topic("text", normalize_apart),
         "staging_topic": staging.top_topic("text", normalize_apart),
     }
-    return (
-        tweets.withColumns(topics)
-        .groupBy(*topics)
-        .agg(
-            *exprs(
-                "count(*) AS tweets",
-                "count(labelled_topic) AS labelled",
-                "count_if(labelled_topic = production_topic) AS production_right",
-                "count_if(labelled_topic = staging_topic) AS staging_right",
-            )
+    return tweets.withColumns(topics).drop("text")
+
+
+def agreement(tweets: DataFrame) -> DataFrame:
+    """Where two models disagree, and how often each is right on the tweets that have a label."""
+    return tweets.groupBy("production_topic", "staging_topic").agg(
+        *exprs(
+            "count(*) AS tweets",
+            "count(labelled_topic) AS labelled",
+            "count_if(labelled_topic = production_topic) AS production_right",
+            "count_if(labelled_topic = staging_topic) AS staging_right",
         )
     )

@@ -4,6 +4,10 @@ Every report aggregates before it shuffles, so a dominant author, hashtag or day
 Windows run only over those aggregates, which have a few rows per calendar day.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,8 @@ from textinfer.functions.sql import exprs, literal, records
 from textinfer.functions.text import ascii_lower
 from textinfer.functions.topics import TWEET_CLASSES, ClassList, six_decimals
 from textinfer.functions.tweets import tokenize_tweets
+from textinfer.models.sharing import ship_package
+from textinfer.operators.rows import without_repeats
 
 WEEK_DAYS = 7
 
@@ -34,12 +40,33 @@ def _wins(topic: str) -> str:
     return f"count_if(topic = {literal(topic)})"
 
 
+def _best_rows(rows: pa.Table, columns: list[str], n: int) -> pa.Table:
+    """The tweets that are among the best ``n`` in some score column, each once."""
+    ids, once = np.unique(rows["tweet_id"].to_numpy(), return_index=True)
+    ranked = (np.lexsort((ids, -np.rint(rows[name].to_numpy()[once] * 1e6))) for name in columns)
+    return rows.take(once[np.unique([order[:n] for order in ranked])])
+
+
 def top_tweets(scored: DataFrame, n: int = 20, classes: ClassList = TWEET_CLASSES) -> DataFrame:
-    """The ``n`` highest-scoring tweets per topic. Each task passes on only its own best ``n``."""
+    """The ``n`` highest-scoring tweets per topic, among rows that may repeat.
+
+    Each task holds only its best rows so far, so nothing but those few is sorted or shuffled.
+    """
+    columns = list(classes.columns.values())
+
+    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
+        for batch in batches:
+            best = _best_rows(pa.Table.from_batches([*best, batch]), columns, n).to_batches()
+        yield from best
+
+    ship_package(scored.sparkSession)
+    rows = scored.selectExpr("tweet_id", "text", *classes.quoted_columns)
     best_first = f"{six_decimals('score')} DESC, tweet_id"
     place = f"row_number() OVER (PARTITION BY topic ORDER BY {best_first})"
     return (
-        scored.selectExpr("tweet_id", "text", classes.score_rows())
+        without_repeats(rows.mapInArrow(keep_best, rows.schema), "tweet_id")
+        .selectExpr("tweet_id", "text", classes.score_rows())
         .selectExpr("topic", f"{place} AS place", "tweet_id", "text", "score")
         .where(f"place <= {n}")
     )
@@ -84,11 +111,12 @@ def author_profiles(scored: DataFrame, classes: ClassList = TWEET_CLASSES) -> Da
 
 
 def hashtag_profiles(scored: DataFrame, classes: ClassList = TWEET_CLASSES) -> DataFrame:
-    """Per hashtag: its tweets, their authors and their mean scores."""
+    """Per hashtag: its tweets, their authors and their mean scores, among rows that may repeat."""
     tags = f"filter({tokenize_tweets('text')}, token -> startswith(token, '#') AND token != '#')"
-    distinct_tags = f"array_distinct(transform({tags}, tag -> {ascii_lower('tag')}))"
+    tagged = scored.selectExpr("*", f"explode({tags}) AS tag")
     return (
-        scored.selectExpr("*", f"explode({distinct_tags}) AS hashtag")
+        tagged.withColumn("hashtag", F.expr(ascii_lower("tag")))
+        .dropDuplicates(["tweet_id", "hashtag"])
         .groupBy("hashtag")
         .agg(
             *exprs(
@@ -98,13 +126,6 @@ def hashtag_profiles(scored: DataFrame, classes: ClassList = TWEET_CLASSES) -> D
     )
 
 
-def hourly_counts(tagged: DataFrame) -> DataFrame:
-    """Tweets and mean ``score`` per ``day``, ``hour`` and ``topic``."""
-    return tagged.groupBy("day", "hour", "topic").agg(
-        *exprs("count(*) AS tweets", "avg(score) AS mean_score")
-    )
-
-
 def author_reach(scored: DataFrame, classes: ClassList = TWEET_CLASSES) -> DataFrame:
     """Estimated distinct authors per day and topic, and over the week that ends on that day.
 

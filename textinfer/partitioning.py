@@ -1,12 +1,12 @@
 """Choices that depend on the size of the data: spreading, broadcasting and salting."""
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from textinfer.functions.sql import identifier
+from textinfer.functions.sql import identifier, literal
 
 MEGABYTE = 1024 * 1024
 
@@ -15,6 +15,7 @@ ROW_GROUP_BYTES = 128 * MEGABYTE
 
 MAX_BROADCAST_JOIN_BYTES = 10 * MEGABYTE
 MAX_BROADCAST_KEY_BYTES = 32 * MEGABYTE
+MAX_LISTED_KEYS = 1000
 ROWS_PER_SALT = 500
 MAX_SALTS = 50_000
 
@@ -36,10 +37,10 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     match data_type:
         case StringType() | BinaryType():
             content = F.octet_length(value)
-        case ArrayType(elementType=StringType() | BinaryType() | ArrayType() | StructType() as kind):
-            content = F.aggregate(value, F.expr("0L"), lambda n, x: n + _value_bytes(x, kind))
-        case ArrayType():
+        case ArrayType(elementType=NumericType()):
             content = 8 * F.array_size(value).cast("bigint")
+        case ArrayType(elementType=kind):
+            content = F.aggregate(value, F.expr("0L"), lambda n, x: n + _value_bytes(x, kind))
         case StructType():
             content = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
         case _:
@@ -47,13 +48,9 @@ def _value_bytes(value: Column, data_type: DataType) -> Column:
     return 8 + F.coalesce(content.cast("bigint"), F.lit(0))
 
 
-def _total_bytes(df: DataFrame) -> Column:
-    return F.coalesce(F.sum(_value_bytes(F.struct("*"), df.schema)), F.lit(0))
-
-
 def fits_in(df: DataFrame, limit: int) -> bool:
     """Whether the rows, once decompressed and decoded, take at most ``limit`` bytes."""
-    return df.agg(_total_bytes(df)).first()[0] <= limit
+    return (df.agg(F.sum(_value_bytes(F.struct("*"), df.schema))).first()[0] or 0) <= limit
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -68,22 +65,38 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def narrow_to(load: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter that drops rows of a large table which a load cannot match, ahead of a join.
-
-    The range of the load's keys reaches the scan, which skips whole row groups. If the keys are
-    few enough to broadcast, only their own rows are left, and the join has little to shuffle.
-    """
-    keys = load.select(key).distinct()
-    size, lowest, highest = keys.agg(_total_bytes(keys), F.min(key), F.max(key)).first()
-
-    def narrow(table: DataFrame) -> DataFrame:
-        in_range = table.where(F.col(key).between(lowest, highest))
-        if size > MAX_BROADCAST_KEY_BYTES:
-            return in_range
-        return in_range.join(F.broadcast(keys), key, "left_semi")
-
-    return narrow
+@dataclass(frozen=True)
+class Reach:
+    """Which ``partitions`` of a stored table a load touches, and which of their rows."""
+
+    partitions: list
+    keys: DataFrame
+    scan_filter: Column
+    can_broadcast: bool
+
+    @classmethod
+    def of(cls, load: DataFrame, key: str, partition: str) -> "Reach":
+        """Measure a load in one aggregate. ``partition`` has few values, such as days."""
+        keys = load.select(key)
+        size = F.sum(_value_bytes(F.col(key), keys.schema[0].dataType))
+        totals = load.agg(F.collect_set(partition), F.count(key), size, F.min(key), F.max(key))
+        partitions, count, size, lowest, highest = totals.first()
+        if count <= MAX_LISTED_KEYS:
+            listed = ", ".join(literal(row[0]) for row in keys.dropna().collect()) or "NULL"
+            return cls(partitions, keys, F.expr(f"{identifier(key)} IN ({listed})"), False)
+        in_range = F.col(key).between(lowest, highest)
+        return cls(partitions, keys, in_range, size <= MAX_BROADCAST_KEY_BYTES)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """Drop rows that the load cannot match, ahead of a join.
+
+        A few keys reach the scan as a list and more as a range, so it skips most of a file that is
+        sorted by key. Keys that are small enough to broadcast leave only their own rows to shuffle.
+        """
+        rows = table.where(self.scan_filter)
+        if self.can_broadcast:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        return rows
 
 
 def _key_set(rows: DataFrame, key: str) -> DataFrame:
@@ -99,6 +112,14 @@ def with_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(_key_set(wanted, key), key, "left_semi")
 
 
+def at_least_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``with_keys`` where that needs no shuffle, and otherwise the whole table."""
+    keys = wanted.select(key)
+    if fits_in(keys, MAX_BROADCAST_KEY_BYTES):
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return table
+
+
 def without_keys(table: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not in ``unwanted``. The table is shuffled only if those are many."""
     return table.join(_key_set(unwanted, key), key, "left_anti")

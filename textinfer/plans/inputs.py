@@ -13,9 +13,9 @@ from textinfer.models.tokenizer import Tokenizer, collect_emoji_names
 from textinfer.models.topic_model import TopicModel
 from textinfer.operators.examples import attach_topics
 from textinfer.operators.inference import score_topics
-from textinfer.operators.rows import distinct_tweets
+from textinfer.operators.rows import distinct_tweets, without_repeats
 from textinfer.operators.signatures import count_pieces
-from textinfer.partitioning import spread
+from textinfer.partitioning import at_least_keys, spread
 from textinfer.sources.tables import load, table_path
 
 WIDE_MODEL = "topic_model/1"
@@ -65,8 +65,21 @@ class Inputs:
         """Each tweet that has a text, once."""
         return distinct_tweets(self.table("tweets"))
 
-    def labelled_tweets(self, how: str = "inner") -> DataFrame:
-        return attach_topics(self.tweets(), self.table("tweet_labels"), "tweet_id", how)
+    def tweet_rows(self) -> DataFrame:
+        """Each row that has a text, repeats included."""
+        return self.rows("tweets").where("text IS NOT NULL")
+
+    def labelled(self, tweets: DataFrame, how: str = "inner") -> DataFrame:
+        return attach_topics(tweets, self.table("tweet_labels"), "tweet_id", how)
 
     def scored(self, tweets: DataFrame) -> DataFrame:
         return score_topics(tweets, "text", self.topic_model())
+
+    def scores(self, rows: DataFrame | None = None) -> DataFrame:
+        """Each tweet's scores, once. Repeats go after scoring, so that no text is shuffled."""
+        scored = self.scored(self.tweet_rows() if rows is None else rows)
+        return without_repeats(scored.drop("text"), "tweet_id")
+
+    def labelled_scores(self) -> DataFrame:
+        rows = at_least_keys(self.tweet_rows(), self.table("tweet_labels"), "tweet_id")
+        return self.labelled(self.scores(rows))

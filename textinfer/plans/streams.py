@@ -55,7 +55,7 @@ def stream_hourly_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.table("tweets").select("tweet_id", "created_at", "text"),
         lambda stream, checkpoint: inference.count_topics(stream, hourly, checkpoint),
     )
-    return hourly.counts.read()
+    return hourly.read()
 
 
 def stream_signature_violations(spark: SparkSession, data_dir: str) -> DataFrame:

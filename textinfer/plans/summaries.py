@@ -4,7 +4,12 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textinfer.jobs.summaries import summarize_split, summarize_table, validate_staging
+from textinfer.jobs.summaries import (
+    summarize_split,
+    summarize_table,
+    summarize_whole_documents,
+    validate_staging,
+)
 from textinfer.jobs.summary_table import SummaryTable
 from textinfer.models.summarizer import EXTRACTIVE, Summarizer
 from textinfer.operators.inference import summarize, summarize_with_each
@@ -56,6 +61,12 @@ def summarize_extractive(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarized.select("id", "generated_summary", "summary_words")
 
 
+def summarize_beyond_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary of each whole article: of its parts first, then of their summaries, and so on."""
+    articles = Inputs(spark, data_dir).path("articles")
+    return summarize_whole_documents(spark, articles, work_folder(spark, "whole-summaries"))
+
+
 def summarize_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three candidate summaries per article, each repeatable by its seed."""
     articles = Inputs(spark, data_dir).rows("articles")

@@ -7,13 +7,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textinfer.functions.topics import TWEET_CLASSES
 from textinfer.jobs.topics import calibrate, train_and_predict
 from textinfer.operators import topic_quality, topic_reports
-from textinfer.operators.calibration import apply_curves
-from textinfer.operators.inference import score_topics
-from textinfer.operators.rows import distinct_tweets, sample_rows
+from textinfer.operators.calibration import apply_curves, fit_curves
+from textinfer.operators.rows import sample_rows, without_repeats
 from textinfer.plans.inputs import Inputs
-from textinfer.session import work_folder
+from textinfer.session import stored, work_folder
 
 SAMPLE_SIZE = 2000
 
@@ -21,38 +21,38 @@ SAMPLE_SIZE = 2000
 def top_tweets_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty highest-scoring tweets of each topic."""
     inputs = Inputs(spark, data_dir)
-    return topic_reports.top_tweets(inputs.scored(inputs.tweets()))
+    return topic_reports.top_tweets(inputs.scored(inputs.tweet_rows()))
 
 
 def daily_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's daily share of tweets against its share of the past week."""
     inputs = Inputs(spark, data_dir)
-    return topic_reports.daily_trend(inputs.scored(inputs.tweets()))
+    return topic_reports.daily_trend(inputs.scores())
 
 
 def author_topic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author's mean scores and main topic."""
     inputs = Inputs(spark, data_dir)
-    return topic_reports.author_profiles(inputs.scored(inputs.tweets()))
+    return topic_reports.author_profiles(inputs.scores())
 
 
 def hashtag_topic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hashtag's reach and the mean scores of the tweets that carry it."""
     inputs = Inputs(spark, data_dir)
-    may_have_tags = distinct_tweets(inputs.table("tweets").where("contains(text, '#')"))
+    may_have_tags = inputs.tweet_rows().where("contains(text, '#')")
     return topic_reports.hashtag_profiles(inputs.scored(may_have_tags))
 
 
 def topic_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many authors wrote on each topic, per day and over the past week."""
     inputs = Inputs(spark, data_dir)
-    return topic_reports.author_reach(inputs.scored(inputs.tweets()))
+    return topic_reports.author_reach(inputs.scores())
 
 
 def topic_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's scores have moved from those of all earlier days."""
     inputs = Inputs(spark, data_dir)
-    return topic_reports.score_drift(inputs.scored(inputs.tweets()))
+    return topic_reports.score_drift(inputs.scores())
 
 
 def estimate_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,19 +69,19 @@ def estimate_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's top topic against the annotators' label, with recall and precision."""
     inputs = Inputs(spark, data_dir)
-    return topic_quality.confusion_matrix(inputs.scored(inputs.labelled_tweets()))
+    return topic_quality.confusion_matrix(inputs.labelled_scores())
 
 
 def topic_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each topic's score separates its labelled tweets from the rest."""
     inputs = Inputs(spark, data_dir)
-    return topic_quality.ranking_quality(inputs.scored(inputs.labelled_tweets()))
+    return topic_quality.ranking_quality(inputs.labelled_scores())
 
 
 def topic_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score threshold per topic that best reproduces the labels."""
     inputs = Inputs(spark, data_dir)
-    return topic_quality.best_thresholds(inputs.scored(inputs.labelled_tweets()))
+    return topic_quality.best_thresholds(inputs.labelled_scores())
 
 
 def compare_topic_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def compare_topic_model_versions(spark: SparkSession, data_dir: str) -> DataFram
     registered = inputs.registered("topic_model")
     production = inputs.topic_model(registered.newest("Production").model_uri)
     staging = replace(production, encoder=inputs.encoder(registered.newest("Staging").model_uri))
-    return topic_quality.compare_models(inputs.labelled_tweets("left"), production, staging)
+    topics = topic_quality.topics_by_both(inputs.tweet_rows(), production, staging)
+    return topic_quality.agreement(inputs.labelled(without_repeats(topics, "tweet_id"), "left"))
 
 
 def calibrate_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +104,9 @@ def calibrate_topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's probability of each topic, by curves fitted to the labelled tweets."""
     inputs = Inputs(spark, data_dir)
-    model, labels = inputs.topic_model(), inputs.table("tweet_labels")
-    curves = calibrate(inputs.table("tweets"), labels, model, work_folder(spark, "curves"))
-    scored = score_topics(inputs.tweets().select("tweet_id", "text"), "text", model)
-    return apply_curves(scored, curves).drop("text", *model.classes.columns.values())
+    columns = TWEET_CLASSES.columns.values()
+    scores = stored(inputs.scores().select("tweet_id", *columns), "scores")
+    return apply_curves(scores, fit_curves(inputs.labelled(scores))).drop(*columns)
 
 
 def train_topic_head(spark: SparkSession, data_dir: str) -> DataFrame:

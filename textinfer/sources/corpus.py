@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textinfer.sources import files
 
 CURRENT_VERSION = "1.2.0"
+SPLITS = ("train", "validation", "test")
 
 SPLIT_SCHEMA = "id string, row_no bigint, document string, summary string"
 

@@ -2,11 +2,11 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textinfer.session import work_folder
+from textinfer.session import shared_folder
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -91,15 +91,20 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder inside the shared folder. Afterwards it, and nothing else, is removed."""
-    path = work_folder(spark, "scratch")
-    file_system, own_folder = _resolve(spark, path)
-    file_system.mkdirs(own_folder)
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder named ``prefix`` and a random ending. It, and nothing else, is removed again."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, made = _resolve(spark, path)
+    file_system.mkdirs(made)
     try:
         yield path
     finally:
-        file_system.delete(own_folder, True)
+        file_system.delete(made, True)
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A temporary folder inside the shared folder."""
+    return own_folder(spark, f"{shared_folder(spark)}/scratch")
 
 
 @contextmanager

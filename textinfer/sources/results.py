@@ -1,208 +1,106 @@
-"""Tables of inference results that change all at once or not at all.
+"""Writing results as ordinary tables, which any reader of the format can open.
 
-Spark's own file writer deletes a table before overwriting it and shows half of an append if it
-is stopped. Here every write goes to a new folder, and a small numbered JSON file then says which
-folders make up the table::
-
-    scores/
-      _snapshots/00000002.json
-      _data/_write=00000001-<random>/day=2025-03-03/
-      _data/_write=00000002-<random>/day=2025-03-03/
-
-A stopped write leaves a folder that no snapshot names, so it is simply run again. Plain readers
-skip ``_data``, so they cannot mistake superseded rows for the table. Use one writer at a time.
-
-Nothing is ever deleted. A retention policy may remove the ``unused_folders`` and all snapshot
-files but the last.
+Rows go to a hidden folder first and are renamed into place once they are complete, so a job that is
+stopped can simply be run again. Nothing that was there before is deleted: a table that is
+overwritten moves to a hidden ``_replaced-…`` folder beside it. Use one writer at a time.
 """
 
-import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
-from urllib.parse import unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from textinfer.functions.sql import identifier
-from textinfer.partitioning import without_keys
 from textinfer.sources import files
 
 # Formats that bring their own transaction log, and are therefore written directly.
 TRANSACTIONAL_FORMATS = ("delta",)
+SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
-_WRITE = "_write"
-
-
-@dataclass(frozen=True)
-class _Snapshot:
-    """One state of a table. Rows in ``revisions`` replace earlier rows with the same key."""
-
-    number: int
-    file_format: str
-    partition_by: str | None
-    key: str | None
-    schema: dict | None
-    folders: Sequence[str] = ()
-    revisions: Sequence[str] = ()
-
+_APPENDING = "_appending"
 
-def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
 
+def require_schema(found: StructType, expected: StructType, path: str) -> None:
+    """Refuse to mix rows whose columns differ in name or type."""
+    ours, theirs = ({f.name: f.dataType.simpleString() for f in s} for s in (found, expected))
+    if ours != theirs:
+        raise ValueError(f"{path}: {found.simpleString()} does not match {expected.simpleString()}")
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
 
+def _visible_names(spark: SparkSession, path: str) -> list[str]:
+    names = files.list_names(spark, path, "") if files.exists(spark, path) else []
+    return [name for name in names if not name.startswith(("_", "."))]
 
-class ResultTable:
-    """A table at ``path``. The layout arguments apply when it is first written.
 
-    ``partition_by`` keeps one folder per value of a column, ``key`` enables ``upsert``, and
-    ``schema`` lets a table that was never written read as empty.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        file_format: str = "parquet",
-        partition_by: str | None = None,
-        key: str | None = None,
-        schema: str | None = None,
-    ) -> None:
-        if partition_by and key:
-            raise ValueError("a table is revised either by partition or by key, not both")
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._data = f"{self.path}/_data"
-        declared = StructType.fromDDL(schema).jsonValue() if schema else None
-        self._blank = _Snapshot(0, file_format, partition_by, key, declared)
-
-    def exists(self) -> bool:
-        return self._snapshot().number > 0
-
-    def read(
-        self,
-        partitions: Iterable[object] | None = None,
-        key_filter: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The current rows, or those of some partitions or keys. Later writes do not show."""
-        snapshot = self._snapshot()
-        if snapshot.schema is None:
-            raise FileNotFoundError(f"no result table at {self.path}")
-        folders = snapshot.folders
-        if partitions is not None:
-            if not snapshot.partition_by:
-                raise ValueError(f"{self.path} is not partitioned")
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        columns = [identifier(field["name"]) for field in snapshot.schema["fields"]]
-        rows = key_filter(self._scan(snapshot, folders)).selectExpr(*columns)
-        if not snapshot.revisions:
-            return rows
-        # Only the revisions are grouped by key; the bulk of the table is merely filtered.
-        revisions = key_filter(self._scan(snapshot, snapshot.revisions))
-        newest = F.expr(f"max_by(struct({', '.join(columns)}), {_WRITE}) AS newest")
-        revised = revisions.groupBy(snapshot.key).agg(newest).selectExpr("newest.*")
-        return revised.unionByName(without_keys(rows, revisions, snapshot.key))
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows; stored files stay as they are."""
-        snapshot, written = self._write(rows, self._snapshot())
-        self._publish(replace(snapshot, folders=[*snapshot.folders, *written]))
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        snapshot, written = self._write(rows, replace(self._snapshot(), schema=None))
-        self._publish(replace(snapshot, folders=written, revisions=()))
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others untouched."""
-        current = self._snapshot()
-        if not current.partition_by:
-            raise ValueError(f"{self.path} is not partitioned")
-        snapshot, written = self._write(rows, current)
-        replaced = set(map(_partition_of, written))
-        kept = [folder for folder in snapshot.folders if _partition_of(folder) not in replaced]
-        self._publish(replace(snapshot, folders=[*kept, *written]))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace by key, writing only ``rows``, which must be unique in the key."""
-        current = self._snapshot()
-        if not current.key:
-            raise ValueError(f"{self.path} has no key")
-        snapshot, written = self._write(rows, current)
-        self._publish(replace(snapshot, revisions=[*snapshot.revisions, *written]))
-
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the table, or each partition, that is scattered over too many folders."""
-        snapshot = self._snapshot()
-        if snapshot.partition_by:
-            counts = Counter(map(_partition_of, snapshot.folders))
-            if scattered := [value for value, count in counts.items() if count > max_folders]:
-                self.overwrite_partitions(self.read(scattered))
-        elif len(snapshot.folders) + len(snapshot.revisions) > max_folders:
-            self.overwrite(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Folders of stopped or superseded writes, which only older readers may still need."""
-        snapshot = self._snapshot()
-        used = {folder.partition("/")[0] for folder in [*snapshot.folders, *snapshot.revisions]}
-        pending = f"{_WRITE}={snapshot.number + 1:08d}"
-        names = files.list_names(self.spark, self._data, prefix=f"{_WRITE}=")
-        return [f"{self._data}/{name}" for name in names if name not in used and name < pending]
-
-    def _snapshot(self) -> _Snapshot:
-        latest = files.last_match(self.spark, f"{self.path}/_snapshots/*.json")
-        if latest is None:
-            return self._blank
-        return _Snapshot(**json.loads(files.read_bytes(self.spark, latest)))
-
-    def _scan(self, snapshot: _Snapshot, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(snapshot.schema).add(_WRITE, StringType())
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self._data}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, snapshot.file_format, schema, basePath=self._data)
-
-    def _write(self, rows: DataFrame, current: _Snapshot) -> tuple[_Snapshot, list[str]]:
-        """Write rows where no reader looks yet; return the next snapshot and the new folders."""
-        schema = current.schema or rows.schema.jsonValue()
-        if _column_types(StructType.fromJson(schema)) != _column_types(rows.schema):
-            raise ValueError(f"{rows.schema.simpleString()} does not match the table {self.path}")
-        snapshot = replace(current, number=current.number + 1, schema=schema)
-        folder = f"{_WRITE}={snapshot.number:08d}-{uuid.uuid4().hex[:12]}"
-        target = f"{self._data}/{folder}"
-        column = snapshot.partition_by
-        rows.write.save(target, snapshot.file_format, partitionBy=column)
-        if not column:
-            return snapshot, [folder]
-        partitions = files.list_names(self.spark, target, prefix=f"{column}=")
-        return snapshot, [f"{folder}/{partition}" for partition in partitions]
-
-    def _publish(self, snapshot: _Snapshot) -> None:
-        path = f"{self.path}/_snapshots/{snapshot.number:08d}.json"
-        files.publish_bytes(self.spark, path, json.dumps(asdict(snapshot)).encode())
+def _overwrite(rows: DataFrame, path: str, table_format: str) -> None:
+    spark = rows.sparkSession
+    if any(not name.startswith("part-") for name in _visible_names(spark, path)):
+        raise FileExistsError(f"{path} holds something other than a result table")
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    with files.own_folder(spark, f"{parent}/_draft") as draft:
+        rows.write.save(f"{draft}/rows", table_format)
+        if files.exists(spark, path):
+            files.move(spark, path, f"{parent}/_replaced-{quote(name)}-{uuid.uuid4().hex}")
+        files.move(spark, f"{draft}/rows", path)
+
+
+def undo_stopped_append(spark: SparkSession, path: str) -> None:
+    """Hide the files again that an append had moved into a table when it was stopped."""
+    if files.exists(spark, pending := f"{path}/{_APPENDING}"):
+        for name in files.read_bytes(spark, f"{pending}/_names").decode().split():
+            if files.exists(spark, f"{path}/{name}"):
+                files.move(spark, f"{path}/{name}", f"{pending}/{name}")
+        files.move(spark, pending, f"{path}/_stopped-{uuid.uuid4().hex}")
+
+
+def _receipt(path: str, load_id: str) -> str:
+    return f"{path}/_appended-{quote(load_id, safe='')}"
+
+
+def was_appended(spark: SparkSession, path: str, load_id: str) -> bool:
+    return files.exists(spark, _receipt(path, load_id))
+
+
+def _append(rows: DataFrame, path: str, table_format: str, load_id: str) -> None:
+    spark, pending = rows.sparkSession, f"{path}/{_APPENDING}"
+    undo_stopped_append(spark, path)
+    if was_appended(spark, path, load_id):
+        return
+    present = _visible_names(spark, path)
+    if any("=" in name for name in present):
+        raise ValueError(f"{path} is partitioned; append to the folder of one partition")
+    if present and table_format in SELF_DESCRIBING_FORMATS:
+        require_schema(rows.schema, spark.read.load(path, table_format).schema, path)
+    with files.own_folder(spark, f"{path}/_draft") as draft:
+        rows.write.save(f"{draft}/rows", table_format)
+        names = _visible_names(spark, f"{draft}/rows")
+        files.publish_bytes(spark, f"{draft}/rows/_names", " ".join(names).encode())
+        files.move(spark, f"{draft}/rows", pending)
+    for name in names:
+        files.move(spark, f"{pending}/{name}", f"{path}/{name}")
+    files.move(spark, pending, _receipt(path, load_id))
 
 
 def write_results(
-    rows: DataFrame, path: str, mode: str = "overwrite", table_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    table_format: str = "parquet",
+    load_id: str | None = None,
 ) -> DataFrame:
-    """Append to or overwrite a result table, and return the table as read back."""
+    """Append to or overwrite a table, and return the table as read back.
+
+    An append with a ``load_id`` happens once, however often it is repeated.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
-    spark = rows.sparkSession
+    reader = rows.sparkSession.read
     if table_format in TRANSACTIONAL_FORMATS:
-        rows.write.save(path, table_format, mode)
-        return spark.read.load(path, table_format)
-    table = ResultTable(spark, path, file_format=table_format)
+        once = {"txnAppId": load_id, "txnVersion": 0} if load_id else {}
+        rows.write.save(path, table_format, mode, **once)
+        return reader.load(path, table_format)
     if mode == "append":
-        table.append(rows)
+        _append(rows, path, table_format, load_id or uuid.uuid4().hex)
     else:
-        table.overwrite(rows)
-    return table.read()
+        _overwrite(rows, path, table_format)
+    return reader.load(path, table_format, rows.schema)

@@ -1,17 +1,27 @@
-"""The log of inference runs: each run's settings once, and every input, output and prompt."""
+"""The log of inference runs: each run's settings once, and every input, output and prompt.
+
+``predictions`` and ``runs`` are ordinary Parquet tables with one folder per run.
+"""
 
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from textinfer.functions.sql import identifier, literal
 from textinfer.partitioning import lookup_join
-from textinfer.sources.results import ResultTable
+from textinfer.sources.results import write_results
+
+_SCHEMAS = {
+    "predictions": "run_id string, id string, input_text string, output_text string, prompt string",
+    "runs": "run_id string, params map<string, string>",
+}
 
 
-def _table(spark: SparkSession, path: str, name: str) -> ResultTable:
-    return ResultTable(spark, f"{path}/{name}", partition_by="run_id")
+def _run_folder(run_id: str) -> str:
+    """The name of a partition, with ASCII punctuation escaped the way Spark reads it back."""
+    return "run_id=" + re.sub(r"[^\w\x80-\U0010FFFF]", lambda c: f"%{ord(c[0]):02X}", run_id)
 
 
 def log_predictions(
@@ -28,21 +38,19 @@ def log_predictions(
     """Log one run. Logging it again replaces its own rows and leaves other runs untouched."""
     if not run_id:
         raise ValueError("a run needs an id")
-    spark, run = predictions.sparkSession, f"{literal(run_id)} AS run_id"
     rows = predictions.selectExpr(
-        run,
         f"string({identifier(key)}) AS id",
-        f"{identifier(input_column)} AS input_text",
-        f"{identifier(output_column)} AS output_text",
-        f"{identifier(prompt_column) if prompt_column else literal('')} AS prompt",
+        f"string({identifier(input_column)}) AS input_text",
+        f"string({identifier(output_column)}) AS output_text",
+        f"string({identifier(prompt_column) if prompt_column else literal('')}) AS prompt",
     )
     as_map = f"from_json({literal(json.dumps(dict(params)))}, 'map<string, string>')"
-    settings = spark.sql(f"SELECT {run}, {as_map} AS params")
-    _table(spark, path, "predictions").overwrite_partitions(rows)
-    _table(spark, path, "runs").overwrite_partitions(settings)
+    settings = predictions.sparkSession.sql(f"SELECT {as_map} AS params")
+    write_results(rows, f"{path}/predictions/{_run_folder(run_id)}")
+    write_results(settings, f"{path}/runs/{_run_folder(run_id)}")
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     """Every prediction of the completely logged runs, with its run's settings as ``params``."""
-    predictions, runs = (_table(spark, path, name).read() for name in ("predictions", "runs"))
+    predictions, runs = (spark.read.schema(_SCHEMAS[t]).parquet(f"{path}/{t}") for t in _SCHEMAS)
     return lookup_join(predictions, runs, "run_id", "id")

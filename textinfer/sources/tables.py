@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textinfer.sources.results import ResultTable
-
 _SETTINGS = "min_length int, max_length int, truncation boolean, do_sample boolean"
 
 SCHEMAS = {
@@ -17,6 +15,7 @@ SCHEMAS = {
     "inference_runs": f"run_id string, started_at timestamp_ntz, hf_model_name string, {_SETTINGS}",
     "tweets": """tweet_id bigint, author_id bigint, created_at timestamp_ntz,
         received_at timestamp_ntz, lang string, text string""",
+    "replies": "reply_id bigint, text string",
     "tweet_labels": "tweet_id bigint, label bigint, labeled_at timestamp_ntz",
     "scoring_requests": "request_id bigint, sender string, received_at timestamp_ntz, body string",
     "encoder_inputs": """example_id bigint, sender string, received_at timestamp_ntz,
@@ -47,6 +46,5 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
-    """Any table that Spark can read, or a result table written by one of the jobs."""
-    results = ResultTable(spark, path)
-    return results.read() if results.exists() else spark.read.load(path, table_format)
+    """Any table that Spark can read."""
+    return spark.read.load(path, table_format)

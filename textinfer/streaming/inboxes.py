@@ -7,6 +7,7 @@ it stops once it has caught up, and the next start continues from the checkpoint
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from textinfer.jobs.any_model import with_registered_model
 from textinfer.jobs.daily_scores import HourlyTopicCounts
 from textinfer.jobs.summaries import registered_summarizer
 from textinfer.jobs.summary_table import SummaryTable
@@ -14,7 +15,7 @@ from textinfer.models.topic_model import TopicModel
 from textinfer.operators.signatures import count_pieces
 from textinfer.sources.tables import SCHEMAS, read_known
 from textinfer.streaming import inference
-from textinfer.streaming.folders import read_arrivals
+from textinfer.streaming.folders import append_to_folder, read_arrivals
 
 
 def follow_articles(
@@ -64,6 +65,29 @@ def follow_tweets(
     return inference.score_tweets(tweets, model, output_path, checkpoint, every)
 
 
+def follow_by_name(
+    spark: SparkSession,
+    inbox: str,
+    schema: str,
+    registry_path: str,
+    models_path: str,
+    model_name: str,
+    output_path: str,
+    checkpoint: str,
+    *,
+    stage: str = "Production",
+    text_column: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append arriving rows to a folder, scored by the version that a stage names at the start.
+
+    ``schema`` is DDL, or the name of a known table.
+    """
+    rows = read_arrivals(spark, inbox, SCHEMAS.get(schema, schema))
+    scored = with_registered_model(rows, registry_path, models_path, model_name, stage, text_column)
+    return append_to_folder(scored, output_path, checkpoint, every)
+
+
 def follow_topic_counts(
     spark: SparkSession,
     inbox: str,
@@ -73,7 +97,7 @@ def follow_topic_counts(
     *,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``counts`` under the output path current: tweets per hour and topic."""
+    """Keep the ``HourlyTopicCounts`` at the output path current."""
     tweets = read_arrivals(spark, inbox, SCHEMAS["tweets"])
     counts = HourlyTopicCounts(spark, output_path, model)
     return inference.count_topics(tweets, counts, checkpoint, every)

@@ -14,7 +14,7 @@ from textinfer.operators.normalization import normalize_tweets
 from textinfer.operators.signatures import check_encoder_inputs
 from textinfer.streaming.folders import append_to_folder, apply_each_batch
 
-# A table that a stream keeps adding to is compacted when it is scattered over more folders.
+# A partition that a stream keeps adding to is compacted when it is scattered over more folders.
 MAX_FOLDERS = 32
 
 
@@ -59,7 +59,7 @@ def merge_summaries(
 
     def merge(batch: DataFrame) -> None:
         table.merge(batch, model)
-        table.storage.compact(MAX_FOLDERS)
+        table.compact(MAX_FOLDERS)
 
     return apply_each_batch(updates, merge, checkpoint, every)
 
@@ -71,7 +71,7 @@ def count_topics(
 
     def add(batch: DataFrame) -> None:
         counts.add(batch)
-        counts.seen.compact(MAX_FOLDERS)
+        counts.compact(MAX_FOLDERS)
 
     return apply_each_batch(tweets, add, checkpoint, every)
 
