@@ -55,6 +55,20 @@ def test_bodies_are_read_as_strict_json(spark):
     assert_same_rows(unpacked.drop("body"), expected)
 
 
+def test_a_huge_item_does_not_spoil_the_others(spark):
+    deep = "[" * 1001 + "]" * 1001
+    items = ["9" * 1001, "-0." + "1" * 5000, deep, '{"a":' * 3000 + "1" + "}" * 3000]
+    items.append(f'{{"{"k" * 60_000}": 1}}')
+    bodies = [f'["a", {item}]' for item in [*items, "0" * 1001, deep.replace("[]", "[,]")]]
+    unpacked = unpack_texts(table(spark, enumerate(bodies), "id int, body string"))
+    sound = [(0, "a", None), (1, None, "not_text")]
+    assert_same_rows(
+        unpacked.select("id", "position", "text", "problem"),
+        [(n, *item) for n in range(5) for item in sound]
+        + [(n, -1, None, "bad_json") for n in (5, 6)],
+    )
+
+
 def test_whatever_is_not_answered_is_quarantined(spark, awkward, topic_model, tmp_path):
     requests, quarantine = awkward.table("scoring_requests"), str(tmp_path / "quarantine")
     answers = answer_requests(requests, topic_model, str(tmp_path / "answers"), quarantine)

@@ -3,14 +3,16 @@
 import html
 import random
 import sys
+import time
 
 import pytest
 
 from tests import brute_force
-from tests.helpers import evaluate
+from tests.helpers import assert_same_rows, evaluate, table
 from textinfer.functions import text, tweets
 from textinfer.functions.social_grammar import decode_entities, tokenize_social_text
 from textinfer.functions.sql import literal, look_up
+from textinfer.operators.normalization import unnamed_symbols
 from textinfer.plans.normalization import tokenize_tweets_full_grammar
 
 EMOJI_NAMES = {"😢": "crying_face", "☀": "sun"}
@@ -88,8 +90,22 @@ def test_very_long_tokens_do_not_overflow_the_stack(spark, tokenize):
 
 @pytest.mark.parametrize("tokenize", [tweets.tokenize_tweets, tokenize_social_text])
 def test_a_long_run_of_address_characters_takes_linear_time(spark, tokenize):
-    run = "a." * 200_000 + "@nobody sam@example.test"
-    assert evaluate(spark, f"array_size({tokenize('value')})", [run]) == [400_002]
+    address = "s" * 65 + "@example.test"
+    texts = ["a." * 200_000 + gap + address for gap in ("@nobody ", ",")]
+    started = time.perf_counter()
+    tokens = evaluate(spark, tokenize("value"), texts)
+    # Reading the rest of the run once per token would take a quarter of an hour.
+    assert time.perf_counter() - started < 30
+    assert tokens == [["a", "."] * 200_000 + [gap, address] for gap in ("@nobody", ",")]
+
+
+def test_long_runs_of_address_characters_keep_their_tokens(spark):
+    parts = [*"aZ17..--+_" * 25, *"@@#é',: …", "www.", "@b.c", ":-D"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=400)) for _ in range(2000)]
+    texts += ["".join(draw.choices(parts[:10], k=400)) for _ in range(200)]
+    tokens = evaluate(spark, tweets.tokenize_tweets("value"), texts)
+    assert tokens == list(map(brute_force.tokenize, texts))
 
 
 def test_a_long_text_keeps_addresses_of_any_length(spark):
@@ -163,6 +179,12 @@ def test_normalization_equals_its_steps_one_after_the_other(spark):
     assert evaluate(spark, whole, texts) == evaluate(spark, in_steps, texts)
 
 
+def test_unnamed_emoji_are_those_with_the_emoji_property(spark):
+    rows = [(1, "‼ ⁉↔ aℹb 〰 ◻ 😢\U0001f3fd\U0001f3fd"), (2, "° № ┌ \ufffd #1* ☀ ‼"), (3, None)]
+    found = unnamed_symbols(table(spark, rows * 2, "tweet_id int, text string"), EMOJI_NAMES)
+    assert_same_rows(found, [("‼", 2, 1), *((symbol, 1, 1) for symbol in "⁉↔ℹ〰◻\U0001f3fd")])
+
+
 def test_every_html_entity_is_decoded_once(spark):
     named = [f"a&{name}b" for name in html.entities.html5 if name.endswith(";")]
     numbered = ["&#39;", "&#x1F622;", "&#X41;", "&#146;", "&#0;", "&#xD800;", "&#9999999;"]
@@ -175,6 +197,18 @@ def test_full_grammar(spark):
     cases = {
         "call (212) 555-0142, +44 20 7946 0000!": "call|(212) 555-0142|,|+44 20 7946 0000|!",
         "or 1 212 555 0142 or 555-0142": "or|1 212 555 0142|or|555-0142",
+        "+442079460000, +39 02 12345678 or 020 7946 0000": (
+            "+442079460000|,|+39 02 12345678|or|020 7946 0000"
+        ),
+        "+44 (0)20 7946 0000 2 times; +1 (212) 555-0142; 01632 960123": (
+            "+44 (0)20 7946 0000|2|times|;|+1 (212) 555-0142|;|01632 960123"
+        ),
+        "+123456789012345678 03-04-2025 10 1234 5678 9012": (
+            "+|123456789012345678|03-04-2025|10|1234|5678|9012"
+        ),
+        "spiegel.de cbc.ca, x.ai abc.net.au. SHOP.ZZ end.Then a.m": (
+            "spiegel.de|cbc.ca|,|x.ai|abc.net.au|.|SHOP.ZZ|end|.|Then|a|.|m"
+        ),
         "see example.com/a?b=1, (www.example.test/x_(y)).": (
             "see|example.com/a?b=1|,|(|www.example.test/x_(y)|)|."
         ),

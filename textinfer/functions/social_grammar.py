@@ -15,17 +15,15 @@ from textinfer.functions.tweets import (
     EMAIL,
     LINK_START,
     SIMPLE_WORD,
+    STOP,
     WORD_CHARACTER,
     fold_punctuation,
     scan_tokens,
 )
 
-# Endings that make a dotted name a domain even without a path. Country codes that are also
-# everyday words (it, in, to) are left out, since a missing space after a full stop is commoner.
-DOMAIN_ENDINGS = (
-    "com org net edu gov mil int info biz app dev news blog shop tech online xyz "
-    "io co ly tv fm gg eu uk fr nl ch ru jp cn kr br mx nz pl example invalid test"
-).split()
+# Any two or more letters of one case end a domain, but these everyday words only before a path,
+# since a missing space after a full stop is commoner.
+EVERYDAY_WORDS = "am and as at be but by do for he if in is it my no of on or so the to we".split()
 
 # Scripts without case are often written without spaces, so their letters do not continue a token.
 _NOT_IN_WORD = r"(?![\p{Ll}\p{Lu}\p{N}_])"
@@ -35,15 +33,21 @@ _NOT_AFTER_WORD = rf"(?<!{WORD_CHARACTER})"
 _LINK_TAIL = (
     rf"""(?:[.,;:!?']*+(?:[^{WHITE_SPACE}()<>"“”.,;:!?']++|\([^{WHITE_SPACE}()]*+\)))++"""
 )
-_HOST = r"(?:[A-Za-z0-9][A-Za-z0-9-]{0,62}+\.){1,8}"
+_HOST = rf"(?:[A-Za-z0-9][A-Za-z0-9{STOP}-]{{0,63}}+\.{STOP}?){{1,8}}"
+_EVERYDAY_WORD = rf"(?i:{'|'.join(EVERYDAY_WORDS)})(?![A-Za-z/])"
 _BARE_DOMAIN = (
-    rf"{_HOST}(?:(?i:{'|'.join(DOMAIN_ENDINGS)})|[a-z]{{2}}(?=/))"
+    rf"{_HOST}(?=[A-Za-z]{{2}})(?!{_EVERYDAY_WORD})(?:[a-z]{{2,63}}+|[A-Z]{{2,63}}+|Com|Org|Net)"
     rf"{_NOT_IN_WORD}(?::[0-9]++)?(?:(?=/){_LINK_TAIL})?"
 )
-_PHONE_NUMBER = (
-    r"(?:\+[0-9]{1,3}(?:[ .-]\(?[0-9]{2,4}\)?){2,4}"
-    r"|(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})" + _NOT_IN_WORD
+# International with 7 to 15 digits, North American, and national with a leading 0.
+_PHONE_LAYOUTS = (
+    r"\+(?=(?:[ ().-]{0,2}[0-9]){7})(?![0-9]{16})[1-9][0-9]{0,2}(?:[ .-]?\([0-9]{1,4}\))?"
+    r"(?:[ .-]?[0-9]){4,12}(?<=[0-9]{2})",
+    r"(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    r"(?:\(0[0-9]{1,4}\) ?|0[0-9]{1,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}",
+    r"0[0-9](?: [0-9]{2}){4}",
 )
+_PHONE_NUMBER = f"(?:{'|'.join(_PHONE_LAYOUTS)}){_NOT_IN_WORD}"
 _EMOTICONS = (
     rf"[<>]?[:;=]'?[-o*^]?(?:\)++|\(++|[\]\[}}{{|*/\\]|[DdPpOoSsXx@$]{_NOT_IN_WORD})",
     rf"{_NOT_AFTER_WORD}(?:[8B]-[()DPp]|[()\[\]D]-?'?[:;=]|:3){_NOT_IN_WORD}(?![()-])",
@@ -67,7 +71,7 @@ FULL_TOKEN_KINDS = (
     r"</?[A-Za-z][A-Za-z0-9]*+/?>",  # markup tag
     r"(?<!-)-++>|<-++>?",  # arrow
     *_EMOTICONS,
-    f"{_MARKED_LETTERS}(?:['-]{_MARKED_LETTERS})++",
+    f"{_MARKED_LETTERS}(?:['-]{STOP}?{_MARKED_LETTERS})++",
     rf"(?:{_NOT_AFTER_WORD}[+-])?{COMPOUND_NUMBER}",
     _MARKED_WORD,
     r"\.++",

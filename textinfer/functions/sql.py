@@ -44,7 +44,8 @@ def records(rows: Iterable[Mapping[str, str]]) -> str:
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and refer to it as ``name`` in ``body``.
 
-    Spark does not share repeated subexpressions inside lambdas or conditional branches.
+    Spark does not share repeated subexpressions inside lambdas or conditional branches. In the
+    argument of a Python UDF, do not use ``name`` inside a further lambda: Spark cannot plan that.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
 

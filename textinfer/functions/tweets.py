@@ -41,11 +41,22 @@ MERIDIEM_RULES = (
 # Token patterns. Possessive quantifiers keep very long tokens off the regex engine's stack.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 LINK_START = r"(?i:https?://|www\.)"
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 HANDLE_OR_HASHTAG = rf"[@#]{WORD_CHARACTER}++"
 EMOTICON = r"[:;=]-?[()DPp]|<3"
-COMPOUND_WORD = r"\p{L}++(?:['-]\p{L}++)++"
-COMPOUND_NUMBER = r"[0-9]++(?:[.,:/-][0-9]++)++"
+
+# EMAIL would read a run such as a.a.a. to its end once per token. So each run is tested once, and
+# one that leads to no domain gets a stop every 64 characters or so, between a sign and a word.
+# All but a local part pass over stops, which are then removed. Folded text has no ellipsis.
+STOP = "…"
+_LOCAL = "[A-Za-z0-9._+-]"
+_LABEL = f"(?:{STOP}?[A-Za-z0-9-]++)++"
+_AT_DOMAIN = rf"@{_LABEL}(?:\.{_LABEL})++"
+_DEAD_RUN = rf"(?<!{_LOCAL})(?={_LOCAL}{{64}})(?!{_LOCAL}*+{_AT_DOMAIN})"
+_BEFORE_STOP = rf"(?:{_DEAD_RUN}|\G(?!^)){_LOCAL}{{64,}}?[.+-](?=\w)"
+
+EMAIL = f"[A-Za-z0-9]{_LOCAL}*+{_AT_DOMAIN}"
+COMPOUND_WORD = rf"\p{{L}}++(?:['-]{STOP}?\p{{L}}++)++"
+COMPOUND_NUMBER = f"[0-9]++(?:[.,:/-]{STOP}?[0-9]++)++"
 # Letters before a space can only be a word. Most tokens are, so trying it first halves the work.
 SIMPLE_WORD = r"\p{L}++(?= )"
 
@@ -63,12 +74,6 @@ TOKEN_KINDS = (
     rf"[^{WHITE_SPACE}]",
 )
 
-# EMAIL reads a run such as a.a.a. to its end once per token. A long text therefore gets this
-# bounded form, which finds the same addresses unless one has an overlong local part.
-_BOUNDED_EMAIL = r"[A-Za-z0-9][A-Za-z0-9._+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-_OVERLONG_LOCAL_PART = r"@(?<=[A-Za-z0-9._+-]{65}@)[A-Za-z0-9-]++\.[A-Za-z0-9-]"
-_LONG_TEXT_BYTES = 4096
-
 # Successive simple words that no mask applies to. Normalization passes them on as one piece.
 _UNMASKED_WORD = r"(?![hHwW][tTwW])[A-Za-z]++(?= )"
 _UNMASKED_WORDS = f"{_UNMASKED_WORD}(?: {_UNMASKED_WORD})*+"
@@ -80,13 +85,12 @@ def fold_punctuation(text: str) -> str:
 
 
 def scan_tokens(text: str, kinds: tuple[str, ...]) -> str:
-    """All tokens of the given kinds, left to right."""
-    general = f" ?({'|'.join(kinds)})"
-    bounded = general.replace(EMAIL, _BOUNDED_EMAIL)
-    can_bound = f"""octet_length(scanned) > {_LONG_TEXT_BYTES}
-                    AND NOT scanned RLIKE {literal(_OVERLONG_LOCAL_PART)}"""
-    pattern = f"if({can_bound}, {literal(bounded)}, {literal(general)})"
-    return let("scanned", text, f"regexp_extract_all(scanned, {pattern}, 1)")
+    """All tokens of the given kinds in a text with folded punctuation, in linear time."""
+    stopped = f"regexp_replace({text}, {literal(_BEFORE_STOP)}, '$0{STOP}')"
+    pattern = literal(f"[ {STOP}]?+({'|'.join(kinds)})")
+    cleaned = f"transform(found, piece -> replace(piece, '{STOP}'))"
+    tokens = f"if(contains(concat_ws('', found), '{STOP}'), {cleaned}, found)"
+    return let("found", f"regexp_extract_all({stopped}, {pattern}, 1)", tokens)
 
 
 def tokenize_tweets(text: str, kinds: tuple[str, ...] = TOKEN_KINDS) -> str:

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textinfer.functions.emoji import emoji_class
 from textinfer.functions.sql import exprs, identifier, literal, records
 from textinfer.functions.text import collapse_whitespace
 from textinfer.functions.tweets import (
@@ -105,14 +106,13 @@ def changes_by_step(tweets: DataFrame, emoji_names: Mapping[str, str]) -> DataFr
 
 
 def unnamed_symbols(tweets: DataFrame, emoji_names: Mapping[str, str]) -> DataFrame:
-    """The symbols that tweets use but the emoji list lacks, with the number of those tweets."""
-    is_symbol = f"token > '~' AND token RLIKE {literal(r'^\p{So}$')}"
-    unnamed = f"{is_symbol} AND {token_kind('token', emoji_names)} = 'plain'"
-    symbols = f"array_distinct(filter({tokenize_tweets('text')}, token -> {unnamed}))"
+    """The emoji code points that tweets use but the list lacks, with the number of those tweets."""
+    symbols = f"array_distinct(regexp_extract_all(text, {literal(emoji_class())}, 0))"
     return (
         tweets.selectExpr("tweet_id", f"explode({symbols}) AS symbol")
+        .where(f"{token_kind('symbol', emoji_names)} = 'plain'")
         .groupBy("symbol")
-        .agg(*exprs("count(*) AS tweets", "min(tweet_id) AS first_tweet_id"))
+        .agg(*exprs("count(DISTINCT tweet_id) AS tweets", "min(tweet_id) AS first_tweet_id"))
     )
 
 

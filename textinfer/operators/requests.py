@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame
 
 from textinfer.functions.sql import let, literal
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# By default the parser accepts some invalid JSON, and rejects valid JSON that is long or deep.
+_STRICT_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNumLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}', 'maxStringLen', '{2**31 - 1}')"""
+# A string and its content. The content of a very long member name, which is of no use, is left out.
+_LONG_NAME = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){1000,}+(?="\s*:)'
+_JSON_STRING = rf'"(?:{_LONG_NAME})?+((?:[^"\\]++|\\.)*+"?)'
+
+# No item lies deeper than a frame's cell: in an object, its data and a row.
+_ITEM_DEPTH = 3
 
 # Asked for strings, from_json returns any other value as its source text, so 17 and "17" would
 # look alike. Every JSON string therefore gets this prefix, which no other value can start with.
@@ -16,18 +23,34 @@ def _parse(json: str, schema: str = "array<string>") -> str:
     return f"from_json({json}, '{schema}', {_STRICT_JSON})"
 
 
-def _single_value(body: str) -> str:
-    """A one-element array holding the body's JSON value, or null if the body is not just that.
+def _only_value(json: str) -> str:
+    """A one-element array holding the JSON value, or null if the text is not just that.
 
-    The parser ignores whatever follows a complete value. The body is therefore parsed as the first
+    The parser ignores whatever follows a complete value. The text is therefore parsed as the first
     of two array elements; the second has no prefix, so no body can imitate it.
     """
-    prefixed = f"""regexp_replace({body}, {literal(_JSON_STRING)}, '"{_TEXT}$1')"""
-    envelope = _parse(f"""concat('[', {prefixed}, ',"end"]')""")
+    envelope = _parse(f"""concat('[', {json}, ',"end"]')""")
     whole = "array_size(parts) = 2 AND parts[1] = 'end'"
     return let("parts", envelope, f"if({whole}, slice(parts, 1, 1), NULL)")
 
 
+def _shallow(json: str) -> str:
+    """Valid JSON with every array and object below the items emptied; null for invalid JSON."""
+    is_valid = _parse(f"""concat('{{"skipped":', {json}, ',"valid":true}}')""", "valid boolean")
+    pieces = f"""regexp_extract_all({json}, {literal(_JSON_STRING + r'|[^"\[\]{}]++|.')}, 0)"""
+    depth = "state.depth + int(piece IN ('[', '{')) - int(piece IN (']', '}'))"
+    kept = f"if(least(state.depth, {depth}) > {_ITEM_DEPTH}, state.kept, state.kept || piece)"
+    step = f"(state, piece) -> named_struct('depth', {depth}, 'kept', {kept})"
+    emptied = f"aggregate({pieces}, named_struct('depth', 0, 'kept', ''), {step}).kept"
+    return f"if({is_valid}.valid, {emptied}, NULL)"
+
+
+def _single_value(body: str) -> str:
+    """``_only_value`` of a body. The parser can skip a value of any depth, but not copy it."""
+    prefixed = f"""regexp_replace({body}, {literal(_JSON_STRING)}, '"{_TEXT}$1')"""
+    return f"coalesce({_only_value(prefixed)}, {_only_value(_shallow(prefixed))})"
+
+
 def unpack_texts(requests: DataFrame) -> DataFrame:
     """One row per item of each request, with its ``position``, ``form``, ``text`` and ``problem``.
 

@@ -27,6 +27,12 @@ def tokenize_tweets_full_grammar(spark: SparkSession, data_dir: str) -> DataFram
     return Inputs(spark, data_dir).rows("tweets").selectExpr("tweet_id", tokens)
 
 
+def tokenize_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every help-desk reply's tokens, with its contact details and symbols in one piece each."""
+    tokens = f"{social_grammar.tokenize_social_text('text')} AS tokens"
+    return Inputs(spark, data_dir).rows("replies").selectExpr("reply_id", tokens)
+
+
 def mask_tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token of each tweet, with its masked form and the rule that applied."""
     inputs = Inputs(spark, data_dir)
@@ -62,4 +68,4 @@ def normalization_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unnamed_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emoji that tweets use but the normalizer cannot name, to keep its list up to date."""
     inputs = Inputs(spark, data_dir)
-    return unnamed_symbols(inputs.tweets(), inputs.emoji_names())
+    return unnamed_symbols(inputs.rows("tweets"), inputs.emoji_names())

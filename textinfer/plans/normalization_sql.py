@@ -1,5 +1,7 @@
 """DuckDB statements of the tokenization and normalization queries."""
 
+from textinfer.functions.emoji import emoji_class
+
 SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 _TOKEN = "|".join(
@@ -126,7 +128,8 @@ FROM (
 LEFT JOIN changes USING (position) GROUP BY position, step
 """
 
-UNNAMED_SYMBOLS = rf"""
-SELECT token AS symbol, count(DISTINCT tweet_id) AS tweets, min(tweet_id) AS first_tweet_id
-FROM ({MASKED_TOKENS}) WHERE kind = 'plain' AND regexp_full_match(token, '\p{{So}}') GROUP BY token
+UNNAMED_SYMBOLS = f"""
+SELECT symbol, count(DISTINCT tweet_id) AS tweets, min(tweet_id) AS first_tweet_id
+FROM (SELECT tweet_id, unnest(regexp_extract_all(text, '{emoji_class()}')) AS symbol FROM tweets)
+WHERE symbol NOT IN (SELECT emoji FROM emoji_names) GROUP BY symbol
 """
