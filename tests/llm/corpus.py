@@ -1,11 +1,12 @@
-"""Documents that are made up for the tests."""
+"""Documents that are made up for the tests, and comparing a result with a statement."""
 
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.helpers import table
+from tests.helpers import assert_same_rows, table
 
 # Names that the operators use for columns and lambda arguments of their own.
 CLASHING = """key salt digest entry size count first end spans lines place line label group chunk
@@ -49,3 +50,11 @@ def documents(
 ) -> DataFrame:
     """A table that also has a column of every clashing name."""
     return table(spark, rows, schema).selectExpr("*", *(f"'x' AS `{name}`" for name in CLASHING))
+
+
+def assert_matches_sql(result: DataFrame, statement: str, folder: str, name: str) -> None:
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        expected = connection.sql(statement).to_arrow_table()
+    assert result.columns == expected.column_names
+    assert_same_rows(result, result.sparkSession.createDataFrame(expected))

@@ -3,8 +3,8 @@ from itertools import count
 
 from tests.helpers import assert_same_rows, setting, table
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, numbered
-from textinfer.llm import exact_dedup, queries
+from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, numbered
+from textinfer.llm import exact_dedup, queries, queries_sql
 from textinfer.llm.cuckoo import CuckooFilter
 from textinfer.llm.exact_dedup import DigestIndex, find_exact_copies
 
@@ -26,7 +26,9 @@ def test_copies_up_to_white_space_are_grouped(spark):
 
 
 def test_the_query_matches_brute_force(spark, small_dir, sample_rows):
-    assert_same_rows(queries.exact_copies(spark, small_dir), brute_force.exact_copies(sample_rows))
+    found = queries.exact_copies(spark, small_dir)
+    assert_same_rows(found, brute_force.exact_copies(sample_rows))
+    assert_matches_sql(found, queries_sql.EXACT_COPIES, small_dir, "documents")
 
 
 def test_an_empty_table_has_no_copies(spark):

@@ -4,8 +4,8 @@ import pytest
 
 from tests.helpers import assert_same_rows, table
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose
-from textinfer.llm import jaccard_join, queries
+from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, edited, numbered, prose
+from textinfer.llm import jaccard_join, queries, queries_sql
 from textinfer.llm.components import connected_components
 from textinfer.llm.jaccard_join import find_near_duplicates, find_similar_pairs
 from textinfer.llm.tables import scratch_space
@@ -48,8 +48,9 @@ def test_all_pairs_between_classes_are_listed(spark, small_tiles):
 
 
 def test_the_query_matches_brute_force(spark, small_dir, sample_rows):
-    found = queries.near_duplicate_components(spark, small_dir).drop("class_id")
-    assert_same_rows(found, brute_force.near_duplicates(sample_rows, 3, 0.9))
+    found = queries.near_duplicate_components(spark, small_dir)
+    assert_same_rows(found.drop("class_id"), brute_force.near_duplicates(sample_rows, 3, 0.9))
+    assert_matches_sql(found, queries_sql.NEAR_DUPLICATE_COMPONENTS, small_dir, "documents")
 
 
 def test_an_empty_table_has_no_components(spark):

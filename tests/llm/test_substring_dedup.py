@@ -2,8 +2,8 @@ import pytest
 
 from tests.helpers import assert_same_rows, setting
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, edited, numbered, prose
-from textinfer.llm import queries
+from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, edited, numbered, prose
+from textinfer.llm import queries, queries_sql
 from textinfer.llm.substring_dedup import remove_repeats
 
 
@@ -43,4 +43,6 @@ def test_the_query_matches_brute_force(spark, small_dir, sample_rows):
         (*counts, brute_force.sha256(kept))
         for *counts, kept in brute_force.without_repeats(sample_rows)
     ]
-    assert_same_rows(queries.repeated_passages(spark, small_dir).drop("spans"), expected)
+    found = queries.repeated_passages(spark, small_dir)
+    assert_same_rows(found.drop("spans"), expected)
+    assert_matches_sql(found, queries_sql.REPEATED_PASSAGES, small_dir, "documents")

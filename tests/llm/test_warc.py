@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 
 from tests.helpers import arrow_table, assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, numbered
-from textinfer.llm import queries
+from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, numbered
+from textinfer.llm import queries, queries_sql
 from textinfer.llm.warc import assemble_captures, read_warc, write_warc
 from textinfer.llm.warc_format import format_record
 
@@ -36,7 +36,12 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
         revisit = size >= 100 and first[html] != page_id
         kind = ("revisit", first[html]) if revisit else ("response", None)
         expected.append((page_id, size, brute_force.sha256(html or ""), *kind))
-    assert_same_rows(queries.archived_pages(spark, str(tmp_path)).drop("target_uri"), expected)
+    assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected)
+
+
+def test_the_query_matches_its_sql(spark, small_dir):
+    found = queries.archived_pages(spark, small_dir)
+    assert_matches_sql(found, queries_sql.ARCHIVED_PAGES, small_dir, "pages")
 
 
 def test_no_pages_give_no_captures(spark, tmp_path):

@@ -65,7 +65,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(original.response.payload_digest, response.payload_digest) AS payload_digest",
         "response.record_type",
         f"bigint({warc.metadata_field('original.metadata', 'page-id')}) AS refers_to",
-        "target_uri",
     )
 
 
