@@ -23,7 +23,11 @@ from textinfer.sources.files import scratch_folder
 # Working arrays are some tens of times the size of their text.
 SLICE_BYTES = MEGABYTE
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A stored step releases its shuffle files at once, and hands Python its texts in small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * MEGABYTE),
+}
 
 type Columns = list[pa.Array | np.ndarray | list]
 
@@ -124,6 +128,19 @@ def survivors(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
     return plain.union(repeated.select("row.*"))
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of ``_STEP_SETTINGS`` that the session has not set itself."""
+    unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STEP_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A shared folder for the results of steps, which no lost executor takes along."""
@@ -131,14 +148,10 @@ class Workspace:
     folder: str
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once and read them back. Their shuffle files are released at once."""
+        """Compute rows once and read them back."""
         spark, path = rows.sparkSession, f"{self.folder}/{uuid.uuid4().hex}"
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        with _step_settings(spark):
             rows.write.parquet(path)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
         return spark.read.schema(rows.schema).parquet(path)
 
 
