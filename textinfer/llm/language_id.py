@@ -98,9 +98,9 @@ def identify_language(
 
 
 def _sample(labelled: DataFrame, chars_per_language: int) -> DataFrame:
-    """Whole texts drawn by their hash, of which some are ``set_aside`` for calibration.
+    """Distinct whole texts drawn by their hash, of which some are ``set_aside`` for calibration.
 
-    Copies of a text fall on the same side, and every language keeps a text to learn from.
+    Every language keeps a text to learn from.
     """
     draw = "pmod(xxhash64(text), 1L << 53) / (1L << 53)"
     highest = f"greatest(least({chars_per_language} / sum(length(text)), 1), min({draw}))"
@@ -110,7 +110,7 @@ def _sample(labelled: DataFrame, chars_per_language: int) -> DataFrame:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     set_aside = f"{draw} > high - {CALIBRATION_SHARE} * (high - low) AS set_aside"
     drawn = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(known)), "lang")
-    return drawn.where(f"{draw} <= high").selectExpr("lang", "text", set_aside)
+    return drawn.where(f"{draw} <= high").selectExpr("lang", "text", set_aside).distinct()
 
 
 def _calibrate(work: Workspace, weights: DataFrame, unseen: DataFrame, rate: float) -> DataFrame:
@@ -139,8 +139,8 @@ def fit_language_model(
 
     A fifth of that sample is not learned but sets the limits, so that they reject at most the share
     ``false_rejections`` of it. A language with no text in that fifth has no limit. Rows with a null
-    label or a null or empty text are ignored, repeated rows count as often as they come, and a
-    table without usable rows gives a model without languages.
+    label or a null or empty text are ignored, copies of a text count once, and a table without
+    usable rows gives a model without languages.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
