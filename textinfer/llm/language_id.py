@@ -1,5 +1,6 @@
 """Naming the language of a text: the one whose character model needs the fewest bits for it."""
 
+import math
 import re
 from dataclasses import dataclass
 from typing import Self
@@ -26,6 +27,8 @@ CALIBRATION_SHARE = 0.2
 NOISY_CHARS = 100
 # However alike the calibration texts are, this many extra bits per character are tolerated.
 MIN_MARGIN_BITS = 0.5
+# A language without calibration texts must at least halve the bits of guessing at random.
+UNCALIBRATED = {"typical": math.log2(kneser_ney.CODE_POINTS) / 2, "margin": MIN_MARGIN_BITS}
 
 _NO_LIMITS = pa.schema({"lang": "string", "typical": "double", "margin": "double"}).empty_table()
 _MAYBE_LETTER = re.compile(r"[^\W\d_]")
@@ -62,7 +65,7 @@ def _identify_slice(texts: pa.Array, models: CharacterModels, limits: dict[str,
     characters = np.maximum(lengths, 1)
     entropy = fewest / characters
     typical, margin = (
-        np.array([limits.get(language, {}).get(name, np.inf) for language in models.languages])
+        np.array([limits.get(language, UNCALIBRATED)[name] for language in models.languages])
         for name in ("typical", "margin")
     )
     tolerated = typical[best] + margin[best] * np.sqrt(1 + NOISY_CHARS / characters)
@@ -117,7 +120,7 @@ def _calibrate(work: Workspace, weights: DataFrame, unseen: DataFrame, rate: flo
     """Per language the median cross-entropy, and the margin that only ``rate`` of texts exceed."""
     uncalibrated = LanguageModel(weights, unseen.sparkSession.createDataFrame(_NO_LIMITS))
     recognized = identify_language(unseen, uncalibrated).where(
-        "language.lang = lang AND NOT language.rejected"
+        "language.lang = lang AND language.cross_entropy IS NOT NULL"
     )
     scores = work.store(recognized.select("lang", "language.cross_entropy", "language.n_chars"))
     typical = scores.groupBy("lang").agg(F.median("cross_entropy").alias("typical"))
@@ -138,9 +141,8 @@ def fit_language_model(
     """Fit a character model of ``order`` per label, on about ``chars_per_language`` of its text.
 
     A fifth of that sample is not learned but sets the limits, so that they reject at most the share
-    ``false_rejections`` of it. A language with no text in that fifth has no limit. Rows with a null
-    label or a null or empty text are ignored, copies of a text count once, and a table without
-    usable rows gives a model without languages.
+    ``false_rejections`` of it. Rows with a null label or a null or empty text are ignored, copies
+    of a text count once, and a table without usable rows gives a model without languages.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
