@@ -189,7 +189,7 @@ def test_a_small_load_narrows_a_table_without_shuffling_it(
     stored, load = spark.read.parquet(path), spark.range(10, 31, 10)
     narrowed, rest = Reach.of(load, "id", "id").narrow(stored), without_keys(stored, load, "id")
 
-    assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,30)" in plan_of(narrowed)
+    assert pushed in plan_of(narrowed)
     assert "SortMergeJoin" not in plan_of(narrowed) + plan_of(rest)
     assert_same_rows(narrowed, load)
     assert_same_rows(narrowed.union(rest), stored)
