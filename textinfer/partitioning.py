@@ -4,7 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from textinfer.functions.sql import identifier, literal
 
@@ -32,25 +40,30 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
+def _value_bytes(value: str, data_type: DataType) -> str:
     """The memory that a value takes: eight bytes, plus whatever a text or collection holds."""
     match data_type:
         case StringType() | BinaryType():
-            content = F.octet_length(value)
+            content = f"octet_length({value})"
         case ArrayType(elementType=NumericType()):
-            content = 8 * F.array_size(value).cast("bigint")
+            content = f"8L * array_size({value})"
         case ArrayType(elementType=kind):
-            content = F.aggregate(value, F.expr("0L"), lambda n, x: n + _value_bytes(x, kind))
+            content = f"aggregate({value}, 0L, (n, item) -> n + {_value_bytes('item', kind)})"
         case StructType():
-            content = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+            fields = (_value_bytes(f"{value}.{identifier(f.name)}", f.dataType) for f in data_type)
+            content = " + ".join(fields)
+        case MapType():
+            content = f"octet_length(string({value}))"
         case _:
-            content = F.lit(0)
-    return 8 + F.coalesce(content.cast("bigint"), F.lit(0))
+            return "8L"
+    return f"(8L + coalesce({content}, 0))"
 
 
 def fits_in(df: DataFrame, limit: int) -> bool:
     """Whether the rows, once decompressed and decoded, take at most ``limit`` bytes."""
-    return (df.agg(F.sum(_value_bytes(F.struct("*"), df.schema))).first()[0] or 0) <= limit
+    row = " + ".join(_value_bytes(identifier(field.name), field.dataType) for field in df.schema)
+    measured = df.coalesce(1) if input_bytes(df) <= limit else df
+    return measured.selectExpr(f"coalesce(sum({row}), 0) <= {limit}").collect()[0][0]
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -78,7 +91,7 @@ class Reach:
     def of(cls, load: DataFrame, key: str, partition: str) -> "Reach":
         """Measure a load in one aggregate. ``partition`` has few values, such as days."""
         keys = load.select(key)
-        size = F.sum(_value_bytes(F.col(key), keys.schema[0].dataType))
+        size = F.expr(f"sum({_value_bytes(identifier(key), keys.schema[0].dataType)})")
         totals = load.agg(F.collect_set(partition), F.count(key), size, F.min(key), F.max(key))
         partitions, count, size, lowest, highest = totals.first()
         if count <= MAX_LISTED_KEYS:
@@ -143,7 +156,7 @@ def lookup_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
-    if input_bytes(dimension) <= max_broadcast_bytes:
+    if input_bytes(dimension) <= max_broadcast_bytes and fits_in(dimension, max_broadcast_bytes):
         return facts.join(F.broadcast(dimension), key, how)
     busy = (
         facts.groupBy(key)
