@@ -199,13 +199,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     name the request. Of several requests the smallest id counts; with none, ``request`` is null.
     Repeated records count once. Damaged records, and those that belong to no capture, are left out.
     """
-    sound = keep(records.where("problem IS NULL AND record_id IS NOT NULL"), "warc-records")
+    usable = records.where("problem IS NULL AND record_id IS NOT NULL")
+    sound = keep(usable.dropDuplicates(["record_id"]), "warc-records")
     request = "if(record_type = 'request', struct(record_id, http_head, payload), NULL)"
     note = "if(record_type = 'metadata', struct(record_id, string(payload) AS block), NULL)"
     attached = (
         sound.where("record_type IN ('request', 'metadata')")
         .join(_companions(sound), "record_id")
-        .repartition("main_id")
         .groupBy(F.col("main_id").alias("record_id"))
         .agg(*exprs(f"min({request}) AS request", f"sort_array(collect_set({note})) AS notes"))
     )
@@ -214,8 +214,6 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     fields = f"zip_with({names}, {values}, (name, value) -> struct(name, value))"
     return (
         sound.where(_IS_MAIN)
-        .repartition("record_id")
-        .dropDuplicates(["record_id"])
         .join(attached, "record_id", "left")
         .selectExpr(
             "record_id",
