@@ -16,6 +16,7 @@ from textinfer.llm.cuckoo import CuckooFilter
 from textinfer.llm.fm_index import FmIndex, WaveletTree, suffix_array
 from textinfer.llm.parity_sketch import BAND_BITS, BAND_LIMITS, Similarity, least_difference
 from textinfer.llm.recompression import anchors
+from textinfer.llm.repeats import TaskMemory
 from textinfer.llm.words import LETTER_OR_DIGIT, Words, mix, ranges
 
 examples = settings(max_examples=150, deadline=None, derandomize=True)
@@ -125,3 +126,13 @@ def test_equal_windows_choose_the_same_key_in_any_surroundings(window, vocabular
 def test_few_symbols_stand_for_all_windows():
     chosen, _ = anchors(mix(np.arange(20_000, dtype=np.uint64)), 20)
     assert len(set(chosen)) < 20_000 / 5
+
+
+def test_a_task_sends_a_busy_key_to_its_meeting_place_once():
+    memory, salts = TaskMemory(), []
+    for number, keys in enumerate([[7, 10, 7], [11, 7], [7, 7, 12], []]):
+        batch = pa.record_batch({"doc_id": [number]})
+        for key, salt, repeated in zip(*memory.salted(np.array(keys, np.uint64), batch)):
+            assert repeated == (key == 7) and (repeated or salt == 0)
+            salts += [salt] * int(repeated)
+    assert salts.count(0) == 1 and len(set(salts)) == 4

@@ -53,9 +53,9 @@ def _describe_slice(batch: pa.RecordBatch, measure: Similarity) -> Columns:
     return [batch["doc_id"], sets.sizes, digests]
 
 
-def _key_slice(batch: pa.RecordBatch, measure: Similarity) -> Columns:
+def _key_slice(batch: pa.RecordBatch, measure: Similarity, memory: repeats.TaskMemory) -> Columns:
     keys, owners = measure.keys(measure.hashed_sets(batch["text"]))
-    return [*repeats.salted(keys, batch), batch["doc_id"].take(owners)]
+    return [*memory.salted(keys, batch), batch["doc_id"].take(owners)]
 
 
 def _classes(texts: DataFrame, measure: Similarity, work: Workspace) -> DataFrame:
@@ -83,7 +83,8 @@ def _groups(
     of their keys, meet a few times and not once per key.
     """
     ordered, fields = repeats.in_fixed_order(spread(texts)), f"{repeats.FIELDS}, doc_id bigint"
-    keys = map_slices(ordered, partial(_key_slice, measure=measure), fields)
+    offer_keys = partial(_key_slice, measure=measure, memory=repeats.TaskMemory())
+    keys = map_slices(ordered, offer_keys, fields)
     band = f"int(key & {(1 << BAND_BITS) - 1})"
     spare = f"{literal(measure.spare_keys.tolist())}[{band}]"
     shared = work.store(

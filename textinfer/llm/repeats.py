@@ -1,7 +1,7 @@
 """Finding the keys that occur more than once, however often one of them does.
 
-A task settles the repeats within each slice itself. Only a slice's first occurrence of a key
-travels to meet the other slices'; the later ones get a salt that is the slice's own.
+A task settles the repeats that it sees itself. Only its first occurrence of a busy key travels to
+meet those of other tasks; the later ones get a salt that is their slice's own.
 """
 
 import numpy as np
@@ -12,16 +12,9 @@ from pyspark.sql import DataFrame
 FIELDS = "key bigint, salt int, repeated boolean"
 
 
-def in_fixed_order(texts: DataFrame) -> DataFrame:
+def in_fixed_order(rows: DataFrame) -> DataFrame:
     """Make a retried task cut the same slices, so that its rows get the same salts again."""
-    return texts.sortWithinPartitions("doc_id", "text")
-
-
-def first_occurrences(keys: pa.Array) -> np.ndarray:
-    """For each key, the position at which it first occurs."""
-    codes = keys.dictionary_encode().indices.to_numpy()
-    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    return np.flatnonzero(is_first)[codes]
+    return rows.sortWithinPartitions(rows.columns)
 
 
 def slice_salt(batch: pa.RecordBatch) -> np.int32:
@@ -29,13 +22,30 @@ def slice_salt(batch: pa.RecordBatch) -> np.int32:
     return np.int32(xxhash.xxh32_intdigest(batch["doc_id"].to_numpy().tobytes()) >> 1 | 1)
 
 
-def salted(keys: np.ndarray, batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The columns of ``FIELDS`` for the 64-bit keys of one slice."""
-    firsts = first_occurrences(pa.array(keys))
-    is_later = firsts != np.arange(len(keys))
-    repeated = is_later.copy()
-    repeated[firsts[is_later]] = True
-    return [keys.view(np.int64), is_later * slice_salt(batch), repeated]
+class TaskMemory:
+    """What one task knows of its earlier slices: the keys that repeated in the last one."""
+
+    def __init__(self) -> None:
+        self._busy: list[pa.RecordBatch] = []
+
+    def first_occurrences(self, rows: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+        """The first known row with each row's ``key``, and its place, negative if before these."""
+        known = pa.concat_batches([*self._busy, rows])
+        remembered = len(known) - len(rows)
+        codes = known["key"].dictionary_encode().indices.to_numpy()
+        is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+        firsts = np.flatnonzero(is_first)[codes[remembered:]]
+        self._busy = [known.take(np.unique(firsts[~is_first[remembered:]]))]
+        return firsts - remembered, known.take(firsts)
+
+    def salted(self, keys: np.ndarray, batch: pa.RecordBatch) -> list[np.ndarray]:
+        """The columns of ``FIELDS`` for the 64-bit keys of one slice."""
+        keys = keys.view(np.int64)
+        firsts, _ = self.first_occurrences(pa.record_batch({"key": keys}))
+        is_later = firsts != np.arange(len(keys))
+        repeated = is_later.copy()
+        repeated[firsts[is_later & (firsts >= 0)]] = True
+        return [keys, is_later * slice_salt(batch), repeated]
 
 
 def where_repeated(rows: DataFrame) -> DataFrame:

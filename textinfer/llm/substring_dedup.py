@@ -36,7 +36,7 @@ _ANCHORS = f"{repeats.FIELDS}, doc_id bigint, first int, n_windows int"
 _WINDOWS = "high bigint, low bigint, salt int, doc_id bigint, first int"
 
 
-def _anchor_slice(batch: pa.RecordBatch, window: int) -> Columns:
+def _anchor_slice(batch: pa.RecordBatch, window: int, memory: repeats.TaskMemory) -> Columns:
     """One row for each stretch of windows that choose the same symbol."""
     words = Words.of(batch["text"])
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
@@ -45,7 +45,7 @@ def _anchor_slice(batch: pa.RecordBatch, window: int) -> Columns:
     firsts = starts[stretches]
     texts = words.text_of(firsts)
     return [
-        *repeats.salted(keys[chosen[firsts]], batch),
+        *memory.salted(keys[chosen[firsts]], batch),
         batch["doc_id"].take(texts),
         firsts - words.bounds[texts],
         np.diff(stretches, append=len(starts)),
@@ -59,8 +59,8 @@ def _covered(spans: pa.ListArray, words: Words, limits: np.ndarray) -> np.ndarra
     return ranges(words.bounds[texts] + first, np.maximum(np.minimum(end, limits[texts]) - first, 0))
 
 
-def _fingerprint_slice(batch: pa.RecordBatch, window: int) -> Columns:
-    """One row for each suspected window. Those with an earlier copy in the slice are salted."""
+def _fingerprint_slice(batch: pa.RecordBatch, window: int, memory: repeats.TaskMemory) -> Columns:
+    """One row for each suspected window. Those with an earlier copy in the task are salted."""
     words = Words.of(batch["text"])
     starts = _covered(batch["spans"], words, words.counts - window + 1)
     spaced = b" ".join(words.data.split())
@@ -69,8 +69,9 @@ def _fingerprint_slice(batch: pa.RecordBatch, window: int) -> Columns:
     digests = [xxhash.xxh3_128_digest(spaced[start:end]) for start, end in extents]
     texts = words.text_of(starts)
     doc_ids, firsts = batch["doc_id"].to_numpy()[texts], starts - words.bounds[texts]
-    copy = repeats.first_occurrences(pa.array(digests, pa.binary(16)))
-    is_later = (doc_ids > doc_ids[copy]) | (firsts > firsts[copy])
+    rows = {"key": pa.array(digests, pa.binary(16)), "doc_id": doc_ids, "first": firsts}
+    _, earliest = memory.first_occurrences(pa.record_batch(rows))
+    is_later = (doc_ids > earliest["doc_id"].to_numpy()) | (firsts > earliest["first"].to_numpy())
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     return [high, low, is_later * repeats.slice_salt(batch), doc_ids, firsts]
 
@@ -109,11 +110,11 @@ def find_repeated_spans(
         raise ValueError("a window needs at least one word")
     texts = identified_texts(docs, key, text)
     with scratch_space(docs.sparkSession) as work:
-        ordered = repeats.in_fixed_order(spread(texts))
-        symbols = map_slices(ordered, partial(_anchor_slice, window=window), _ANCHORS)
+        choose = partial(_anchor_slice, window=window, memory=repeats.TaskMemory())
+        symbols = map_slices(repeats.in_fixed_order(spread(texts)), choose, _ANCHORS)
         shared = repeats.where_repeated(symbols).withColumn("end", F.expr("first + n_windows"))
         suspects = join_narrow(texts, work.store(_merged_spans(shared)), "doc_id", "inner")
-        verify = partial(_fingerprint_slice, window=window)
+        verify = partial(_fingerprint_slice, window=window, memory=repeats.TaskMemory())
         windows = map_slices(repeats.in_fixed_order(suspects), verify, _WINDOWS).selectExpr(
             "*",
             f"first + {window} AS end",
