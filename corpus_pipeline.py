@@ -27,31 +27,46 @@ def _unused_name() -> str:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, null included, and those that fit no labelled language."""
+    """Drop texts without a letter, null included, and those that fit no labelled language.
+
+    A row with a null ``lang`` teaches nothing but is judged like any other. Repeated rows stay.
+    """
     name = _unused_name()
     judged = identify_language(docs, fit_language_model(docs), output=name)
     return judged.where(f"NOT {name}.rejected").drop(name)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that differ only in white space. Rows without an id go."""
+    """Of texts that differ only in white space, keep the longest, then the smallest id.
+
+    Null counts as empty. A repeated row stays once, and rows without an id go.
+    """
     return survivors(docs, find_exact_copies(docs), "kept")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked at 0.8 on five-word shingles."""
+    """Keep the smallest id of each group that is linked at 0.8 on five-word shingles.
+
+    Null and blank texts are linked with nothing. A repeated row stays once; rows without an id go.
+    """
     return survivors(docs, find_near_duplicates(docs), "doc_id = component_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which a twentieth of the words repeat the benchmark. Null texts stay."""
+    """Drop documents in which at least a twentieth of the words repeat the benchmark.
+
+    Each row is judged on its own, and null and empty texts stay.
+    """
     name = _unused_name()
     judged = find_contamination(docs, read(spark, sf_dir, "benchmark"), output=name)
     return judged.where(f"NOT {name}.contaminated").drop(name)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The text of the training mix: one row for each piece of a document in a block of a shard."""
+    """The text of the training mix: one row for each piece of a document in a block of a shard.
+
+    Null is a source of its own. A repeated row counts once; one without words or id gives nothing.
+    """
     return training_mix(docs).texts()
 
 
