@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from textinfer.functions.sql import identifier
 from textinfer.models.signature import text_column
-from textinfer.partitioning import with_keys
-from textinfer.session import stored
+from textinfer.partitioning import MAX_BROADCAST_KEY_BYTES
 
 
 def select_text(df: DataFrame, column: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -61,5 +61,7 @@ def sample_rows(df: DataFrame, n: int, key: str, seed: int = 0) -> DataFrame:
     Only the keys are shuffled to make the draw; the other columns are then fetched for those drawn.
     """
     draw = F.expr(f"xxhash64({seed}L, {identifier(key)})")
-    drawn = stored(df.select(key).distinct().orderBy(draw, key).limit(n), "sample-keys")
-    return without_repeats(with_keys(df, drawn, key), key)
+    drawn = df.select(key).distinct().orderBy(draw, key).limit(n)
+    if isinstance(drawn.schema[0].dataType, IntegralType) and 8 * n <= MAX_BROADCAST_KEY_BYTES:
+        drawn = F.broadcast(drawn)
+    return without_repeats(df.join(drawn, key, "left_semi"), key)
