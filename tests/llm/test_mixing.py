@@ -1,9 +1,10 @@
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, plan_of
+from tests.helpers import assert_same_rows, plan_of, setting
 from tests.llm import brute_force
 from tests.llm.corpus import documents
 from textinfer.llm import mixing, queries
@@ -67,6 +68,11 @@ def test_blocks_hold_the_words_that_were_counted(mixture, usage):
     assert "Python" not in plan_of(mixture.blocks())
 
 
+def test_the_slots_are_never_broadcast(spark, mixture):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1g"):
+        assert re.search(r"SortMergeJoin \[source_no#\d+, block", plan_of(mixture.usage()))
+
+
 def test_a_rerun_on_other_partitions_agrees(spark, mixture):
     docs = documents(spark, reversed(ROWS), SCHEMA).repartition(3)
     assert_same_rows(mix_sources(docs, weights_in_turn(5, 2, 1), **SETTINGS).pieces, mixture.pieces)

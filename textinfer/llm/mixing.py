@@ -230,7 +230,8 @@ def mix_sources(
         raise ValueError(f"a mix has at most {MAX_SOURCES} sources")
     sources = keep(_targets(totals, weight, volume, max_epochs), "mix-sources")
 
-    slots = _slots(sources, block_words, shard_blocks, seed)
+    # Spark would take the slots to be as small as the sources they grow from, and broadcast them.
+    slots = _slots(sources, block_words, shard_blocks, seed).hint("merge")
     opens = f"block * {block_words}"
     first, end = f"greatest(start, {opens})", f"least(start + size, {opens} + length)"
     pieces = slots.join(_packed(sizes, sources, block_words, seed), ["source_no", "block"])
