@@ -2,7 +2,8 @@
 
 1. Recompression gives each window of words a high-level symbol that all its copies share. About one
    symbol for every five words is shuffled, to find the ones that occur more than once.
-2. Only the windows around those symbols are verified, by a 128-bit hash of their words.
+2. Only the passages around those symbols are verified: equal ones as a whole, by their SHA-256, and
+   the distinct ones window by window, by a 128-bit hash of the words.
 3. The windows that have an earlier copy are merged into spans, and cut from their texts.
 """
 
@@ -15,11 +16,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textinfer.functions.text import digest
 from textinfer.llm import repeats
 from textinfer.llm.recompression import anchors
 from textinfer.llm.tables import (
     Columns,
     identified_texts,
+    join_groups,
     join_narrow,
     keep,
     map_slices,
@@ -33,6 +36,7 @@ FIELDS = """doc_id bigint, n_words bigint, n_removed bigint, text string,
     spans array<struct<first: int, end: int>>"""
 
 _ANCHORS = f"{repeats.FIELDS}, doc_id bigint, first int, n_windows int"
+_PASSAGES = "doc_id bigint, first int, end int, text string"
 _WINDOWS = "high bigint, low bigint, salt int, doc_id bigint, first int"
 
 
@@ -52,23 +56,36 @@ def _anchor_slice(batch: pa.RecordBatch, window: int, memory: repeats.TaskMemory
     ]
 
 
-def _covered(spans: pa.ListArray, words: Words, limits: np.ndarray) -> np.ndarray:
-    """The words of a slice that lie in their text's spans and before its limit."""
+def _word_ranges(spans: pa.ListArray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The text, first word and length of each span, as far as it lies before its text's limit."""
     texts = np.repeat(np.arange(len(spans)), list_sizes(spans))
     first, end = (field.to_numpy() for field in spans.flatten().flatten())
-    return ranges(words.bounds[texts] + first, np.maximum(np.minimum(end, limits[texts]) - first, 0))
+    lengths = np.minimum(end, limits[texts]) - first
+    return texts[lengths > 0], first[lengths > 0], lengths[lengths > 0]
+
+
+def _joined(words: pa.Array, counts: np.ndarray) -> pa.Array:
+    return pc.binary_join(as_lists(words.cast(pa.binary()), counts), b" ").view(pa.string())
+
+
+def _passage_slice(batch: pa.RecordBatch, window: int) -> Columns:
+    """One row for each stretch of suspected windows, with all their words."""
+    words = Words.of(batch["text"])
+    texts, first, n_windows = _word_ranges(batch["spans"], words.counts - window + 1)
+    lengths = n_windows + window - 1
+    spelled = words.to_arrow().take(ranges(words.bounds[texts] + first, lengths))
+    return [batch["doc_id"].take(texts), first, first + lengths, _joined(spelled, lengths)]
 
 
 def _fingerprint_slice(batch: pa.RecordBatch, window: int, memory: repeats.TaskMemory) -> Columns:
-    """One row for each suspected window. Those with an earlier copy in the task are salted."""
+    """One row for each window of some passages. One with an earlier copy in the task is salted."""
     words = Words.of(batch["text"])
-    starts = _covered(batch["spans"], words, words.counts - window + 1)
-    spaced = b" ".join(words.data.split())
-    offsets = bounds_of(words.ends - words.starts + 1)
-    extents = zip(offsets[starts].tolist(), (offsets[starts + window] - 1).tolist())
-    digests = [xxhash.xxh3_128_digest(spaced[start:end]) for start, end in extents]
-    texts = words.text_of(starts)
-    doc_ids, firsts = batch["doc_id"].to_numpy()[texts], starts - words.bounds[texts]
+    counts = words.counts - window + 1
+    starts = ranges(words.bounds[:-1], counts)
+    extents = zip(words.starts[starts].tolist(), words.ends[starts + window - 1].tolist())
+    digests = [xxhash.xxh3_128_digest(words.data[start:end]) for start, end in extents]
+    doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+    firsts = ranges(batch["first"].to_numpy(), counts)
     rows = {"key": pa.array(digests, pa.binary(16)), "doc_id": doc_ids, "first": firsts}
     _, earliest = memory.first_occurrences(pa.record_batch(rows))
     is_later = (doc_ids > earliest["doc_id"].to_numpy()) | (firsts > earliest["first"].to_numpy())
@@ -79,11 +96,11 @@ def _fingerprint_slice(batch: pa.RecordBatch, window: int, memory: repeats.TaskM
 def _cut_slice(batch: pa.RecordBatch) -> Columns:
     words = Words.of(batch["text"])
     stays = np.ones(len(words), bool)
-    stays[_covered(batch["spans"], words, words.counts)] = False
+    texts, first, lengths = _word_ranges(batch["spans"], words.counts)
+    stays[ranges(words.bounds[texts] + first, lengths)] = False
     n_kept = np.diff(bounds_of(stays)[words.bounds])
-    kept = as_lists(words.to_arrow().filter(stays).cast(pa.binary()), n_kept)
-    texts = pc.binary_join(kept, b" ").view(pa.string())
-    return [batch["doc_id"], words.counts, words.counts - n_kept, texts, batch["spans"]]
+    kept = _joined(words.to_arrow().filter(stays), n_kept)
+    return [batch["doc_id"], words.counts, words.counts - n_kept, kept, batch["spans"]]
 
 
 def _merged_spans(pieces: DataFrame) -> DataFrame:
@@ -98,6 +115,22 @@ def _merged_spans(pieces: DataFrame) -> DataFrame:
     return edges.groupBy("doc_id").agg(*lists).selectExpr("doc_id", "arrays_zip(first, end) spans")
 
 
+def _verified(passages: DataFrame, window: int) -> DataFrame:
+    """``doc_id, first, end`` of later copies: whole passages, and windows of the other passages."""
+    earliest = passages.groupBy("digest").agg(F.min(F.struct("doc_id", "first")).alias("earliest"))
+    compared = join_groups(passages, earliest, "digest")
+    is_copy = F.struct("doc_id", "first") > F.col("earliest")
+    distinct = repeats.in_fixed_order(compared.where(~is_copy).select("doc_id", "first", "text"))
+    fingerprint = partial(_fingerprint_slice, window=window, memory=repeats.TaskMemory())
+    windows = map_slices(distinct, fingerprint, _WINDOWS).selectExpr(
+        "*",
+        f"first + {window} AS end",
+        "rank() OVER (PARTITION BY high, low, salt ORDER BY doc_id, first) AS occurrence",
+    )
+    later = windows.where("salt != 0 OR occurrence > 1").select("doc_id", "first", "end")
+    return later.union(compared.where(is_copy).select(later.columns))
+
+
 def find_repeated_spans(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", window: int = 20
 ) -> DataFrame:
@@ -114,13 +147,9 @@ def find_repeated_spans(
         symbols = map_slices(repeats.in_fixed_order(spread(texts)), choose, _ANCHORS)
         shared = repeats.where_repeated(symbols).withColumn("end", F.expr("first + n_windows"))
         suspects = join_narrow(texts, work.store(_merged_spans(shared)), "doc_id", "inner")
-        verify = partial(_fingerprint_slice, window=window, memory=repeats.TaskMemory())
-        windows = map_slices(repeats.in_fixed_order(suspects), verify, _WINDOWS).selectExpr(
-            "*",
-            f"first + {window} AS end",
-            "rank() OVER (PARTITION BY high, low, salt ORDER BY doc_id, first) AS occurrence",
-        )
-        return keep(_merged_spans(windows.where("salt != 0 OR occurrence > 1")), "repeated-spans")
+        passages = map_slices(suspects, partial(_passage_slice, window=window), _PASSAGES)
+        passages = work.store(passages.withColumn("digest", F.expr(digest("text"))))
+        return keep(_merged_spans(_verified(passages, window)), "repeated-spans")
 
 
 def remove_repeats(
