@@ -121,12 +121,12 @@ def _near_repeats(lines: DataFrame, edits: int, work: Workspace) -> DataFrame:
     return spelled.where(_within("line", "earlier_line", edits)).select("place")
 
 
-def _lines_with_neighbours(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+def _lines_with_neighbours(texts: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
     """``place, line`` of the distinct lines that share a segment with another one."""
     keyed = distinct.selectExpr("first AS place", "explode(segments) AS segment")
     shared = keyed.groupBy("segment").count().where("count > 1")
     numbers = join_groups(keyed, shared, "segment", "place").groupBy("place.doc_id")
-    wanted = numbers.agg(F.collect_set("place").alias("places"))
+    wanted = work.store(numbers.agg(F.collect_set("place").alias("places")))
     picked = "transform(places, p -> struct(p AS place, get(lines, p.line_no) AS line))"
     lines = join_narrow(texts, wanted, "doc_id", "inner").selectExpr(
         f"inline({let('lines', _LINES, picked)})"
@@ -161,7 +161,7 @@ def find_repeated_lines(
         copies = join_groups(places, copied, "digest", "place")
         later = copies.where("place > first").select("place")
         if max_edits:
-            suspects = work.store(_lines_with_neighbours(texts, distinct))
+            suspects = work.store(_lines_with_neighbours(texts, distinct, work))
             later = later.unionByName(_near_repeats(suspects, max_edits, work))
         numbers = F.sort_array(F.collect_set("place.line_no")).alias("removed_lines")
         return keep(later.groupBy("place.doc_id").agg(numbers), "repeated-lines")
