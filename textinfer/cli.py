@@ -60,17 +60,21 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         options.update(default=parameter.default, help="default: %(default)s")
     if parameter.annotation is bool:
         options["action"] = argparse.BooleanOptionalAction
-    elif parameter.annotation is int:
-        options["type"] = int
+    elif parameter.annotation in (int, float):
+        options["type"] = parameter.annotation
     elif parameter.annotation in _READ_FROM_PATH:
         options["metavar"] = "PATH"
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("textinfer", description="Text inference jobs on Spark.")
+def build_parser(
+    jobs: Sequence[Callable] = JOBS,
+    program: str = "textinfer",
+    description: str = "Text inference jobs on Spark.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=description)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in JOBS:
+    for job in jobs:
         name, text = job.__name__.replace("_", "-"), inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -88,8 +92,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     return read(spark, value) if read else value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def run_job(options: argparse.Namespace) -> None:
     logging.basicConfig()
     logging.getLogger("textinfer").setLevel(logging.INFO)
     spark = build_session()
@@ -97,3 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = options.job(**{name: _argument(spark, p, options) for name, p in parameters.items()})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    run_job(build_parser().parse_args(argv))
