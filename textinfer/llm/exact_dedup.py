@@ -123,10 +123,10 @@ class DigestIndex:
         return cls(work or Workspace(work_folder(spark, "digest-index")), 1, *tables)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
+    def load(cls, spark: SparkSession, path: str, work: Workspace | None = None) -> Self:
         ship_package(spark)
         return cls(
-            Workspace(work_folder(spark, "digest-index")),
+            work or Workspace(work_folder(spark, "digest-index")),
             spark.read.parquet(f"{path}/layout").first().shards,
             spark.read.schema(_MEMBERS).parquet(f"{path}/members"),
             spark.read.schema(_ENTRIES).parquet(f"{path}/entries"),

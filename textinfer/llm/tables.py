@@ -37,6 +37,11 @@ def column(name: str) -> Column:
     return F.col(identifier(name))
 
 
+def unused_name() -> str:
+    """A name for a working column that no column of the caller has."""
+    return f"verdict_{uuid.uuid4().hex}"
+
+
 def identified_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id; nothing could refer to the others."""
     return docs.select(
