@@ -9,7 +9,7 @@ called. Every stage accepts an empty table, and texts of any length.
 """
 
 import argparse
-import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,20 +18,16 @@ from textinfer.llm.exact_dedup import find_exact_copies
 from textinfer.llm.jaccard_join import find_near_duplicates
 from textinfer.llm.language_id import fit_language_model, identify_language
 from textinfer.llm.queries import read, training_mix
-from textinfer.llm.tables import keep, survivors
+from textinfer.llm.tables import keep, scratch_space, survivors, unused_name
 from textinfer.session import build_session
 
 
-def _unused_name() -> str:
-    return f"verdict_{uuid.uuid4().hex}"
-
-
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter, null included, and those that fit no labelled language.
 
     A row with a null ``lang`` teaches nothing but is judged like any other. Repeated rows stay.
     """
-    name = _unused_name()
+    name = unused_name()
     judged = identify_language(docs, fit_language_model(docs), output=name)
     return judged.where(f"NOT {name}.rejected").drop(name)
 
@@ -57,7 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Each row is judged on its own, and null and empty texts stay.
     """
-    name = _unused_name()
+    name = unused_name()
     judged = find_contamination(docs, read(spark, sf_dir, "benchmark"), output=name)
     return judged.where(f"NOT {name}.contaminated").drop(name)
 
@@ -80,11 +76,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder.
+
+    A stage's copy of the corpus is removed once the next one is written, so there are at most two.
+    """
     docs = read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with ExitStack() as previous:
+        for _, stage in filters:
+            with ExitStack() as current:
+                work = current.enter_context(scratch_space(spark))
+                docs = work.store(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.push(current.pop_all())
+        return keep(last_stage(spark, docs, sf_dir), last_name)
 
 
 if __name__ == "__main__":
