@@ -1,10 +1,13 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.helpers import arrow_table
+from tests.helpers import arrow_table, data_files
 from tests.llm.corpus import documents, edited, prose
 from textinfer.llm.tables import keep
+from textinfer.session import shared_folder
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose("question", 20)
@@ -49,6 +52,17 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
     assert abs(sum(p.n_words for p in pieces) - 1.5 * sum(map(len, words.values()))) < 2
 
 
+def test_a_run_leaves_no_copy_of_the_corpus_but_its_result(spark, data_dir):
+    rows = [(n, " ".join(prose(n, 100)), "xx", "a", None) for n in range(20)]
+    pq.write_table(arrow_table(rows, SCHEMA), f"{data_dir}/documents.parquet")
+    shared = Path(shared_folder(spark))
+    before = data_files(shared)
+    pieces = corpus_pipeline.run(spark, data_dir).collect()
+    left = data_files(shared).keys() - before
+    assert sum(piece.n_words for piece in pieces) == 3000
+    assert len({path.parent for path in left if "text" in pq.read_schema(path).names}) == 1
+
+
 def test_an_empty_corpus_runs_through(spark, data_dir):
     pq.write_table(arrow_table([], SCHEMA), f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
