@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import assert_same_rows, expressions_of, plan_of, setting
+from tests.helpers import assert_same_rows, expressions_of, plan_of, records_read, setting
 from textinfer import partitioning
 from textinfer.operators.inference import score_topics
 from textinfer.partitioning import Reach, fits_in, lookup_join, spread, without_keys
@@ -141,6 +141,11 @@ def test_building_batches_scans_the_tweets_once(spark, awkward_dir, monkeypatch)
     assert "".join(written).count("/tweets.parquet") == 1
 
 
+def test_a_sample_and_its_population_share_a_scan(spark, awkward, awkward_dir):
+    shares = topic_reports.estimate_topic_shares(spark, awkward_dir)
+    assert 0 < records_read(spark, shares.collect) <= 2 * awkward.table("tweets").count()
+
+
 def test_sizes_are_measured_after_decoding(spark):
     rows = spark.range(10).selectExpr("array_repeat(0F, 100)", "array(struct(repeat('é', 50)))")
     assert fits_in(rows, 10_000) and not fits_in(rows, 9000)
