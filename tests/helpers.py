@@ -82,9 +82,13 @@ def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    completed = sum(store.job(job).numCompletedStages() for job in jobs)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first, however recent. They read nothing.
+    ran = [info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    assert len(ran) >= completed, "a stage that ran is no longer on record"
+    return sum(store.lastStageAttempt(info.stageId).inputRecords() for info in ran)
 
 
 def plan_of(df: DataFrame) -> str:
